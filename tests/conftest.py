@@ -1,9 +1,12 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
+from tests.messy_tables import write_messy_tables
 from weekwave.session import get_session
+from weekwave.sources import file_system, stored_table
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +26,18 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("messy")
+    write_messy_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["data_dir", "messy_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change SQL settings for one test."""
@@ -45,3 +60,22 @@ def configure(spark):
 def like_a_cluster(configure):
     """Keep small data in many partitions and shuffle every join, as happens to large data."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make the n-th table commit from now raise, with its files written, before or after it takes effect."""
+
+    def arrange(n, takes_effect):
+        commits = itertools.count(1)
+
+        def create_marker(spark, path):
+            is_fatal = next(commits) == n
+            if takes_effect or not is_fatal:
+                file_system.create_marker(spark, path)
+            if is_fatal:
+                raise RuntimeError("planned stop")
+
+        monkeypatch.setattr(stored_table, "create_marker", create_marker)
+
+    return arrange

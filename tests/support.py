@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weekwave.operators.totals import with_calendar
+from weekwave.queries.sql_parts import TOTALS
 from weekwave.sources.tables import SCHEMAS
 
 START = datetime(2021, 1, 1)
@@ -54,10 +56,15 @@ def rows(df):
     return sorted((tuple(row) for row in df.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def arrow_table(schema, records):
+    """Tuples as an Arrow table; ``schema`` is DDL or the name of a table of the data folder."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, record)) for record in records], fields)
+
+
 def table(spark, schema, records):
     """A small DataFrame, built through Arrow so that no Python worker has to start for it."""
-    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, r)) for r in records], fields))
+    return spark.createDataFrame(arrow_table(schema, records))
 
 
 def cell(cell_id, deaths, country="AA", week="2021-W01", sex="T", day=None):
@@ -90,3 +97,10 @@ def written_lines(folder):
     """The lines of a folder's part files, in name order."""
     parts = sorted(Path(folder).glob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
+@cache
+def totals_frame(data_dir):
+    """The weekly totals of a data folder in pandas, computed by DuckDB."""
+    sql = f"SELECT country, week_label, year, week_num, month, date, deaths::BIGINT AS deaths FROM {TOTALS}"
+    return run_sql(sql, data_dir).to_pandas()

@@ -8,24 +8,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # In Java patterns \s and \d match ASCII only, so a no-break space is not padding.
-_PLAIN_INTEGER = r"\A\d{1,9}\z"
 _SIGNED_DECIMAL = r"\A\s*+[+-]?(?:\d++\.?|\.)\d*+\s*+\z"
 _WHOLE_PART = r"(?s)\A\s*(?<sign>[+-]?)(?<digits>\d*).*"
 _MARKER = r"\A\s*+:"
 _FLAGGED = r"\A\s*+\d++ [a-z]++\s*+\z"
 
 
+def _bare_integer(text: Column) -> Column:
+    """Text made of digits alone as an int, else null.
+
+    Once both ends are known to be digits the cast has no sign or padding to forgive, so it is exact, at half
+    the cost of a regular expression. Markers and fractions are kept from it because a cast is slow to fail.
+    """
+    starts_with_digit = (text >= "0") & (text < ":")
+    ends_with_digit = F.lit("0123456789").contains(F.substring(text, -1, 1))
+    return F.when(starts_with_digit & ends_with_digit & ~text.contains("."), text.try_cast("int"))
+
+
 def count_of(cell: Column) -> Column:
     """The cell as an int: a plain signed decimal, padding ignored, truncated toward zero.
 
-    Any other text, and a number beyond 32 bits, gives null. Nine cells in ten are bare digits and
-    take the first branch; the second guard keeps markers away from the cast, which is slow to fail.
+    Any other text, and a number beyond 32 bits, gives null.
     """
-    return (
-        F.when(cell.rlike(_PLAIN_INTEGER), cell)
-        .when(cell.rlike(_SIGNED_DECIMAL), F.regexp_replace(cell, _WHOLE_PART, "${sign}0${digits}"))
-        .try_cast("int")
-    )
+    whole_part = F.when(cell.rlike(_SIGNED_DECIMAL), F.regexp_replace(cell, _WHOLE_PART, "${sign}0${digits}"))
+    return F.coalesce(_bare_integer(cell), whole_part.try_cast("int"))
 
 
 def empty_as_null(text: Column) -> Column:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from weekwave.functions.cells import count_of
 
 WEEKS_PER_YEAR = 365.25 / 7
+WEEK_NUMBERS = range(1, 54)
+
+# One set lookup spares nearly every label the general conversion.
+_USUAL_WEEK_TEXTS = [f"{week:02d}" for week in WEEK_NUMBERS]
 
 _WELL_FORMED = r"\A\d{4}-W\d\d\z"
 _WEEK_1_TO_52 = r"\A\d{4}-W(?:[1-4]\d|0[1-9]|5[0-2])\z"
@@ -23,7 +27,8 @@ def year_text(label: Column) -> Column:
 
 def week_number(label: Column) -> Column:
     """Characters 7-8 of a label, read like a count; ``2020W12`` is therefore week 2."""
-    return count_of(F.substring(label, 7, 2))
+    text = F.substring(label, 7, 2)
+    return F.when(text.isin(_USUAL_WEEK_TEXTS), text.try_cast("int")).otherwise(count_of(text))
 
 
 def year_and_week(label: Column) -> tuple[Column, Column]:
@@ -38,10 +43,8 @@ def week_start(year: Column, week: Column) -> Column:
 
 def week_date(label: Column) -> Column:
     """The default date of any label; null without a four-digit year and a readable week number."""
-    year, week = year_and_week(label)
-    return F.when(is_well_formed(label), week_start(year, week)).when(
-        label.rlike(r"\A\d{4}"), week_start(year, week_number(label))
-    )
+    # The only four characters that cast to a date are four digits, which give 1 January of that year.
+    return F.date_add(year_text(label).try_cast("date"), (week_number(label) - 1) * 7)
 
 
 def is_well_formed(label: Column) -> Column:

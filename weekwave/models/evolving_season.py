@@ -5,6 +5,7 @@ remainder and repeat. The smoothers are weighted convolutions over the ISO week
 years of 53 weeks need no special case.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,9 @@ MIN_SEASONAL_WEEKS = 104
 _PHASE_REACH = 4
 _HALF_YEAR = 26
 
+# Takes values and their weights on the week grid and returns smoothed values.
+Smoother = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def _tricube(distance: np.ndarray) -> np.ndarray:
     return np.clip(1 - np.abs(distance) ** 3, 0, None) ** 3
@@ -32,27 +36,31 @@ def _window_sums(values: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     return np.convolve(values, kernel[::-1])[reach : reach + len(values)]
 
 
-def _local_mean(values: np.ndarray, weights: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    """The weighted mean around each week; zero where nothing is in reach."""
-    return _window_sums(weights * values, kernel) / np.maximum(_window_sums(weights, kernel), 1e-300)
-
+def _loess(
+    values: np.ndarray, weights: np.ndarray, offset: np.ndarray, kernel: np.ndarray, damping: float
+) -> np.ndarray:
+    """A weighted line in ``offset`` around each week, taken at that week; zero where nothing is in reach.
 
-def _local_line(values: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarray:
-    """Loess of degree one. The slope is slightly damped, so that a lone point gets a level line."""
-    offset = np.arange(-reach, reach + 1) / (reach + 1)
-    kernel = _tricube(offset)
+    ``damping`` shrinks the slope, so that one or two points give a level line instead of a wild one.
+    """
     s0, s1, s2 = (_window_sums(weights, kernel * offset**power) for power in range(3))
     t0, t1 = (_window_sums(weights * values, kernel * offset**power) for power in range(2))
-    s2 = s2 + 1e-4 * s0
+    s2 = s2 + damping * s0
     return (s2 * t0 - s1 * t1) / np.maximum(s0 * s2 - s1 * s1, 1e-300)
 
 
-def _same_season_kernel(years: int) -> np.ndarray:
+def _trend_smoother(weeks: int) -> Smoother:
+    offset = np.arange(-weeks, weeks + 1) / (weeks + 1)
+    return partial(_loess, offset=offset, kernel=_tricube(offset), damping=1e-4)
+
+
+def _season_smoother(years: int) -> Smoother:
     """A comb with one tooth per year: weeks count by how near they are in time of year, and in years."""
     reach = int(years * WEEKS_PER_YEAR) + _PHASE_REACH
     lag = np.arange(-reach, reach + 1)
     years_apart = np.rint(lag / WEEKS_PER_YEAR)
-    return _tricube(years_apart / (years + 1)) * _tricube((lag - years_apart * WEEKS_PER_YEAR) / _PHASE_REACH)
+    offset, phase = years_apart / (years + 1), (lag - years_apart * WEEKS_PER_YEAR) / _PHASE_REACH
+    return partial(_loess, offset=offset, kernel=_tricube(offset) * _tricube(phase), damping=0.05)
 
 
 def _robustness(remainder: np.ndarray) -> np.ndarray:
@@ -66,16 +74,17 @@ def _decompose(series: Columns, trend_weeks: int, season_years: int, passes: int
     at = series["week_index"] - series["week_index"].min() + _HALF_YEAR
     level = np.median(series["deaths"])
     values, weights, seasonal = np.zeros((3, at.max() + 1 + _HALF_YEAR))
-    values[at], weights[at] = series["deaths"] - level, 1.0
-    comb = _same_season_kernel(season_years)
+    values[at] = series["deaths"] - level
+    weights[at] = _robustness(values[at])
+    smooth_trend, smooth_season = _trend_smoother(trend_weeks), _season_smoother(season_years)
     one_year = np.clip((WEEKS_PER_YEAR + 1) / 2 - np.abs(np.arange(-_HALF_YEAR, _HALF_YEAR + 1)), 0, 1)
 
-    trend = _local_line(values, weights, trend_weeks)
+    trend = smooth_trend(values, weights)
     for _ in range(passes):
         if len(at) >= MIN_SEASONAL_WEEKS:
-            cycle = _local_mean(values - trend, weights, comb)
+            cycle = smooth_season(values - trend, weights)
             seasonal = cycle - _window_sums(cycle, one_year) / one_year.sum()
-        trend = _local_line(values - seasonal, weights, trend_weeks)
+        trend = smooth_trend(values - seasonal, weights)
         weights[at] = _robustness((values - trend - seasonal)[at])
     return {**series, "trend": trend[at] + level, "seasonal": seasonal[at], "weight": weights[at]}
 

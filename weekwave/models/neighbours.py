@@ -72,9 +72,13 @@ def _descend_within_reach(visits: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _as_matrix(points: pa.ChunkedArray) -> np.ndarray:
+    return points.combine_chunks().flatten().to_numpy().reshape(-1, _AXES)
+
+
 def _search_cell(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Each visitor's ``k`` nearest members within its ``radius``; one more is sought in case it meets itself."""
-    seekers, targets = (t["point"].combine_chunks().flatten().to_numpy().reshape(-1, _AXES) for t in (visitors, members))
+    seekers, targets = _as_matrix(visitors["point"]), _as_matrix(members["neighbour_point"])
     wanted = min(k + 1, len(targets))
     nearest = np.zeros((len(seekers), wanted), dtype=np.int64)
     if wanted:
@@ -85,17 +89,19 @@ def _search_cell(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
             nearest[start : start + rows] = np.argpartition(ranking, wanted - 1, axis=1)[:, :wanted]
     distance = np.linalg.norm(seekers[:, None] - targets[nearest], axis=2)
     seeker, slot = np.nonzero(distance < visitors["radius"].to_numpy()[:, None])
-    found = [visitors["country"].take(seeker), members["country"].take(nearest[seeker, slot]), distance[seeker, slot]]
+    found = [visitors["country"].take(seeker), members["neighbour"].take(nearest[seeker, slot]), distance[seeker, slot]]
     return pa.table(found, names=["country", "neighbour", "distance"])
 
 
 def _search(visits: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    visitors = spread_by(visits.select("cell", "country", "point", "radius"), "cell").groupBy("cell")
-    members = spread_by(points.select(F.col("cell").alias("home"), "country", "point"), "home").groupBy("home")
-    found = visitors.cogroup(members).applyInArrow(
-        partial(_search_cell, k=k), "country string, neighbour string, distance double"
+    visitors = spread_by(visits.select("cell", "country", "point", "radius"), "cell")
+    members = spread_by(points.select("cell", "country", "point").toDF("home", "neighbour", "neighbour_point"), "home")
+    return (
+        visitors.groupBy("cell")
+        .cogroup(members.groupBy("home"))
+        .applyInArrow(partial(_search_cell, k=k), "country string, neighbour string, distance double")
+        .where(F.col("country") != F.col("neighbour"))
     )
-    return found.where(F.col("country") != F.col("neighbour"))
 
 
 def _top(candidates: DataFrame, k: int) -> DataFrame:
@@ -127,7 +133,8 @@ def _nearest_among(shapes: DataFrame, k: int, cell_size: int, slack: float) -> D
     )
     for splits in levels:
         visits = _descend_within_reach(visits, splits)
-    return _top(at_home.unionByName(_search(visits.where("cell != own_cell"), points, k)), k)
+    elsewhere = _search(visits.where("cell != own_cell"), points, k)
+    return _top(at_home.drop("position").unionByName(elsewhere), k)
 
 
 def nearest_shapes(shapes: DataFrame, k: int = 5, cell_size: int = 2048, slack: float = 1.5) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weekwave.functions.cells import cell_class, count_of
 from weekwave.functions.weeks import is_iso_week
+from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, latest
 from weekwave.operators.reshape import unpivot_weeks
 from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK, readable
@@ -48,7 +49,7 @@ def quality_profile(feed: DataFrame) -> DataFrame:
 
 def sex_mismatches(feed: DataFrame) -> DataFrame:
     """The weeks whose latest female and male counts do not add up to the latest total."""
-    counts = readable(feed.where(F.col("sex").isin(*SEXES)).dropna(subset=list(COUNTRY_WEEK)))
+    counts = readable(having(feed, *COUNTRY_WEEK).where(F.col("sex").isin(*SEXES)))
     latest_by_sex = (
         F.max_by("deaths", F.when(F.col("sex") == code, F.struct(*PUBLICATION_ORDER))).alias(name)
         for code, name in SEXES.items()
@@ -65,11 +66,11 @@ def snapshot_mismatches(wide: DataFrame, feed: DataFrame) -> DataFrame:
     """The cells whose largest count in the wide snapshot is not their latest count in the feed."""
     key = list(CELL_KEY)
     in_snapshot = (
-        readable(unpivot_weeks(wide, keys=("country", "sex")).dropna(subset=key))
+        readable(having(unpivot_weeks(wide, keys=("country", "sex")), *key))
         .groupBy(*key)
         .agg(F.max("deaths").alias("snapshot_deaths"))
     )
-    in_feed = latest(readable(feed.dropna(subset=key)), key, ["deaths"]).withColumnRenamed("deaths", "feed_deaths")
+    in_feed = latest(readable(having(feed, *key)), key, ["deaths"]).withColumnRenamed("deaths", "feed_deaths")
     snapshot, fed = F.col("snapshot_deaths"), F.col("feed_deaths")
     status = F.when(fed.isNull(), "snapshot_only").when(snapshot.isNull(), "feed_only").otherwise("differs")
     return in_snapshot.join(in_feed, key, "full").where(~snapshot.eqNullSafe(fed)).withColumn("status", status)

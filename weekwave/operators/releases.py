@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from weekwave.functions.cells import empty_as_null, split_fields
 from weekwave.functions.weeks import is_well_formed
-from weekwave.operators.ordering import with_neighbour, with_position
+from weekwave.operators.ordering import latest, matching, with_neighbour, with_position
 from weekwave.operators.reshape import COUNTRY_HEADER, IDENTIFIERS
-from weekwave.operators.totals import CELL_KEY
+from weekwave.workspace import checkpointed
 
 # Of two releases the one that sorts last by these columns is newer; of two cells in a release, likewise.
 RELEASE_ORDER = ("published_at", "file_id")
@@ -64,30 +64,44 @@ def usable_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.join(usable_headers(lines), "file_id", "left_semi")
 
 
-def release_cells(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """One row per non-empty week field, labelled by its own file's header; unusable files give none.
-
-    Fields that a line lacks are empty and surplus ones are ignored. With ``files``, only those files are
-    read and their columns are added to each cell.
-    """
+def _split_lines(lines: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Each data line with its sex, its country and ``cells``: its fields paired with the header's labels."""
     headers = usable_headers(lines) if files is None else usable_headers(lines).join(files, "file_id")
-    origin = ["file_id"] if files is None else files.columns
     return (
         _join_per_file(lines.where(F.col("line_no") != 1), headers)
         .withColumn("fields", split_fields(F.col("line_text")))
         .select(
-            *origin,
+            *(["file_id"] if files is None else files.columns),
             "line_no",
             empty_as_null(F.get("fields", "sex_at")).alias("sex"),
             empty_as_null(F.get("fields", "country_at")).alias("country"),
             F.arrays_zip(F.col("labels").alias("week_label"), F.col("fields").alias("deaths")).alias("cells"),
         )
-        .select(*origin, "line_no", "sex", "country", F.posexplode_outer("cells").alias("index", "cell"))
-        .select(*origin, "line_no", (F.col("index") + 1).alias("field_no"), "sex", "country", "cell.*")
-        .where(F.col("week_label").isNotNull() & (F.col("deaths") != ""))
     )
 
 
+def _is_filled(cell: Column) -> Column:
+    return cell["week_label"].isNotNull() & (cell["deaths"] != "")
+
+
+def _explode_cells(split: DataFrame) -> DataFrame:
+    origin = [name for name in split.columns if name not in ("sex", "country", "cells")]
+    return (
+        split.select(*origin, "sex", "country", F.posexplode_outer("cells").alias("index", "cell"))
+        .where(_is_filled(F.col("cell")))
+        .select(*origin, (F.col("index") + 1).alias("field_no"), "sex", "country", "cell.*")
+    )
+
+
+def release_cells(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """One row per non-empty week field, labelled by its own file's header; unusable files give none.
+
+    Fields that a line lacks are empty and surplus ones are ignored. With ``files``, only those files are
+    read and their columns are added to each cell.
+    """
+    return _explode_cells(_split_lines(lines, files))
+
+
 def with_previous_release(files: DataFrame) -> DataFrame:
     """Add ``previous_file_id``, the provider's release just before; one provider may own most releases."""
     numbered = with_position(files, ["provider", *RELEASE_ORDER])
@@ -118,28 +132,57 @@ def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _one_line_per_series(split: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key``, the filled ``cells`` with each label once; the last line, then the last field, wins.
+
+    Nearly every series has one line and stays an array. Only the others are taken apart cell by cell.
+    """
+    series = (
+        split.groupBy(*key)
+        .agg(F.count("*").alias("n_lines"), F.first(F.filter("cells", _is_filled)).alias("cells"))
+        .withColumn("n_labels", F.size(F.array_distinct("cells.week_label")))
+    )
+    is_unambiguous = (F.col("n_lines") == 1) & (F.col("n_labels") == F.size("cells"))
+    contested = _explode_cells(matching(split, series.where(~is_unambiguous).select(*key)))
+    settled = (
+        latest(contested, [*key, "week_label"], ["deaths"], PLACE_IN_FILE)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("week_label", "deaths")).alias("cells"))
+    )
+    return series.where(is_unambiguous).select(settled.columns).unionByName(settled)
+
+
 def release_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """How many cells each usable release adds, removes, changes and keeps against the provider's previous one."""
+    """How many cells each usable release adds, removes, changes and keeps against the provider's previous one.
+
+    Series are compared whole, as arrays, so the shuffles carry a row per line rather than a row per cell.
+    """
     chain = with_previous_release(usable_files(files.select("provider", *RELEASE_ORDER), lines))
-    chain = chain.select("file_id", "previous_file_id")
-    successors = chain.dropna().toDF("next_file_id", "file_id")
-    cells = release_cells(lines, chain.select("file_id").join(successors, "file_id", "left"))
-    is_own = F.col("compared_id") == F.col("file_id")
-    sides = (
-        cells.withColumn("compared_id", F.explode(F.array("file_id", "next_file_id")))
-        .where(F.col("compared_id").isNotNull())
-        .groupBy("compared_id", *CELL_KEY)
-        .agg(
-            F.max_by("deaths", F.when(is_own, F.struct(*PLACE_IN_FILE))).alias("new"),
-            F.max_by("deaths", F.when(~is_own, F.struct(*PLACE_IN_FILE))).alias("old"),
-        )
+    chain = checkpointed(chain.select("file_id", "previous_file_id"))
+    successors = chain.select("file_id").join(chain.dropna().toDF("next_file_id", "file_id"), "file_id", "left")
+    # Neither a label nor a cell can hold a quote, so it joins the two without ambiguity.
+    entries = F.transform("cells", lambda cell: F.concat_ws('"', cell["week_label"], cell["deaths"]))
+    version, is_own = F.col("version"), F.col("compared_id") == F.col("file_id")
+    pairs = (
+        _one_line_per_series(_split_lines(lines, successors), [*successors.columns, "country", "sex"])
+        .withColumn("version", F.struct(F.col("cells.week_label").alias("labels"), entries.alias("entries")))
+        .withColumn("compared_id", F.explode(F.array_compact(F.array("file_id", "next_file_id"))))
+        .groupBy("compared_id", "country", "sex")
+        .agg(F.max(F.when(is_own, version)).alias("new"), F.max(F.when(~is_own, version)).alias("old"))
     )
-    new, old = F.col("new"), F.col("old")
-    outcomes = {"n_added": old.isNull(), "n_removed": new.isNull(), "n_changed": new != old, "n_same": new == old}
-    counts = sides.groupBy(F.col("compared_id").alias("file_id")).agg(
-        *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items())
+
+    def total_size(arrays: Column) -> Column:
+        return F.coalesce(F.sum(F.array_size(arrays)), F.lit(0))
+
+    n_shared = total_size(F.array_intersect("new.labels", "old.labels"))
+    n_same = total_size(F.array_intersect("new.entries", "old.entries"))
+    counts = pairs.groupBy(F.col("compared_id").alias("file_id")).agg(
+        (total_size(F.col("new.labels")) - n_shared).alias("n_added"),
+        (total_size(F.col("old.labels")) - n_shared).alias("n_removed"),
+        (n_shared - n_same).alias("n_changed"),
+        n_same.alias("n_same"),
     )
-    return chain.join(counts, "file_id", "left").fillna(0, list(outcomes))
+    return chain.join(counts, "file_id", "left").fillna(0, counts.columns)
 
 
 def _header_checks(files: DataFrame, lines: DataFrame) -> DataFrame:

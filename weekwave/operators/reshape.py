@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of, empty_as_null
 from weekwave.functions.weeks import week_date, week_number, year_text
+from weekwave.operators.filtering import having
 
 # The columns of a wide table that describe its row. Every other column is a week.
 IDENTIFIERS = ("freq", "sex", "unit", "country")
@@ -23,49 +24,63 @@ def _quoted_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _explode_weeks(wide: DataFrame, keys: Sequence[str], identifiers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The non-empty cells with their ``column_no``, and a table of each week column's ``week_label``."""
+    types = dict(wide.dtypes)
+    weeks = [name for name in types if name not in (*identifiers, *keys)]
+    if not weeks:
+        raise ValueError(f"No week column: the table has only the identifiers {wide.columns}")
+    # With hundreds of columns, exploding one array is about twice as fast as stack() and far faster than
+    # unpivot(). It is written as SQL because each Column object costs a call into the JVM.
+    texts = (_quoted_name(name) if types[name] == "string" else f"string({_quoted_name(name)})" for name in weeks)
+    packed = wide.select(
+        *(empty_as_null(F.col(key)).alias(key) if types.get(key) == "string" else key for key in keys),
+        F.expr(f"array({', '.join(texts)})").alias("cells"),
+    )
+    cells = packed.select(*keys, F.posexplode_outer("cells").alias("column_no", "deaths")).where("deaths != ''")
+    labels = wide.sparkSession.sql(
+        f"SELECT posexplode(array({', '.join(map(_quoted_text, weeks))})) AS (column_no, week_label)"
+    )
+    return cells, labels
+
+
 def unpivot_weeks(
     wide: DataFrame, keys: Sequence[str] = ("country",), identifiers: Sequence[str] = IDENTIFIERS
 ) -> DataFrame:
     """One ``(*keys, week_label, deaths)`` row per non-empty week cell, with the cell as text.
 
     Identifiers outside ``keys`` are dropped, not filtered on: by default the female, male and total rows
-    of a country are pooled. Week columns may have any mix of types.
+    of a country are pooled. Week columns may have any mix of types. What is broadcast is one row per column.
     """
-    weeks = [(name, kind) for name, kind in wide.dtypes if name not in (*identifiers, *keys)]
-    if not weeks:
-        raise ValueError(f"No week column: the table has only the identifiers {wide.columns}")
-    # With hundreds of columns, exploding one array is about twice as fast as stack() and far faster than
-    # unpivot(). It is written as SQL because each Column object costs a call into the JVM.
-    cells = (_quoted_name(name) if kind == "string" else f"string({_quoted_name(name)})" for name, kind in weeks)
-    labels = F.expr(f"array({', '.join(_quoted_text(name) for name, _ in weeks)})")
-    text_keys = {name for name, kind in wide.dtypes if kind == "string"}
-    return (
-        wide.select(
-            *(empty_as_null(F.col(key)).alias(key) if key in text_keys else key for key in keys),
-            F.expr(f"array({', '.join(cells)})").alias("cells"),
-        )
-        .select(*keys, F.posexplode_outer("cells").alias("week_no", "deaths"))
-        .where(F.col("deaths") != "")
-        .select(*keys, labels[F.col("week_no")].alias("week_label"), "deaths")
-    )
+    cells, labels = _explode_weeks(wide, keys, identifiers)
+    return cells.join(F.broadcast(labels), "column_no").select(*keys, "week_label", "deaths")
 
 
 def drop_missing(cells: DataFrame) -> DataFrame:
     """Drop the cells that hold nothing at all. Markers such as ``:`` stay."""
-    return cells.where(F.col("deaths").isNotNull())
+    return having(cells, "deaths")
+
+
+def with_week_parts(df: DataFrame) -> DataFrame:
+    """Add the ``year`` (as text), ``week_num``, ``date`` and ``month`` of ``week_label``."""
+    label = F.col("week_label")
+    parts = {"year": year_text(label), "week_num": week_number(label), "date": week_date(label)}
+    return df.withColumns(parts).withColumn("month", F.month("date"))
 
 
 def parse_cells(cells: DataFrame) -> DataFrame:
-    """Turn ``deaths`` into a count and add ``year``, ``week_num``, ``date`` and ``month``.
+    """Turn the ``deaths`` of long cells into a count and date each cell by its label.
 
     Missing cells go before the conversion, so an unreadable cell survives with a null count and a country
     that only ever sent markers still shows up in every result.
     """
-    label = F.col("week_label")
-    typed = {
-        "deaths": count_of(F.col("deaths")),
-        "year": year_text(label),
-        "week_num": week_number(label),
-        "date": week_date(label),
-    }
-    return drop_missing(cells).withColumns(typed).withColumn("month", F.month("date"))
+    return with_week_parts(drop_missing(cells).withColumn("deaths", count_of(F.col("deaths"))))
+
+
+def parse_wide(
+    wide: DataFrame, keys: Sequence[str] = ("country",), identifiers: Sequence[str] = IDENTIFIERS
+) -> DataFrame:
+    """``parse_cells`` of ``unpivot_weeks``, with each label read once per column instead of once per cell."""
+    cells, labels = _explode_weeks(wide, keys, identifiers)
+    dated = cells.join(F.broadcast(with_week_parts(labels)), "column_no").drop("column_no")
+    return dated.withColumn("deaths", count_of(F.col("deaths")))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, matching, with_neighbour, with_position
-from weekwave.operators.totals import CELL_KEY
+from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK
 from weekwave.workspace import checkpointed
 
 # A cell is too hot for a window when it has this many rows and this share of the feed.
@@ -55,7 +56,7 @@ def revision_history(feed: DataFrame, hot_cell_rows: int = HOT_CELL_ROWS) -> Dat
     Repeated deliveries and unchanged resends start none. Hot cells are found on a sample and kept out of the
     window; at most about ``1 / HOT_CELL_SHARE`` cells can be hot, which bounds what is broadcast.
     """
-    rows = feed.dropna(subset=["country", "week_label"]).select(*CELL_KEY, *PUBLICATION_ORDER, "deaths")
+    rows = having(feed, *COUNTRY_WEEK).select(*CELL_KEY, *PUBLICATION_ORDER, "deaths")
     hot = _hot_cells(rows, max(hot_cell_rows, feed.count() * HOT_CELL_SHARE))
     if hot.isEmpty():
         versions = _versions_by_window(rows)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.functions.panels import DEFAULT_LAYOUT, PanelLayout
+from weekwave.operators.filtering import computed_once, having
 from weekwave.operators.ordering import latest
 
 
 def plottable(parsed: DataFrame) -> DataFrame:
     """The observations that have a country, a date and a count."""
-    return parsed.dropna(subset=["country", "date", "deaths"])
+    return having(computed_once(parsed, date=F.col("date"), deaths=F.col("deaths")), "country", "date", "deaths")
 
 
 def with_series(points: DataFrame, layout: PanelLayout = DEFAULT_LAYOUT) -> DataFrame:

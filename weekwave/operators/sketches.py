@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.functions.panels import DEFAULT_LAYOUT, PanelLayout
+from weekwave.operators.filtering import computed_once, having
 from weekwave.operators.series import chart_points, plottable
 from weekwave.operators.totals import CELL_KEY
 
@@ -32,7 +33,7 @@ def _with_quantiles(
 def monthly_quantiles(parsed: DataFrame) -> DataFrame:
     """The median and the outer deciles of weekly deaths per country and calendar month."""
     return _with_quantiles(
-        parsed.dropna(subset=["deaths", "date"]),
+        having(computed_once(parsed, month=F.col("month"), deaths=F.col("deaths")), "month", "deaths"),
         ["country", "month"],
         [F.count("*").alias("n_counts")],
         {"p10": 0.1, "p50": 0.5, "p90": 0.9},
@@ -58,7 +59,7 @@ def reporting_coverage(parsed: DataFrame) -> DataFrame:
     cell = F.xxhash64(*CELL_KEY, F.col("sex").isNull())
     months = (
         plottable(parsed)
-        .groupBy(F.year("date").alias("year"), "month")
+        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64("country"), REGISTER_BITS).alias("countries"),

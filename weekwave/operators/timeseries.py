@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weekwave.functions.seasons import comparable
 from weekwave.functions.weeks import iso_label
+from weekwave.operators.filtering import computed_once
 
 EU_AGGREGATE = "EU27_2020"
 
@@ -60,13 +61,14 @@ def local_outliers(totals: DataFrame, reach: int = 6, min_totals: int = 7, toler
     """
     nearby, median = F.col("nearby"), F.col("local_median")
     distance = F.abs(F.col("deaths") - median)
-    return (
-        totals.withColumn("nearby", F.collect_list("deaths").over(_in_week_order().rangeBetween(-reach, reach)))
-        .where(F.size(nearby) >= min_totals)
-        .withColumn("nearby", F.sort_array(nearby))
+    windows = totals.withColumn("nearby", F.collect_list("deaths").over(_in_week_order().rangeBetween(-reach, reach)))
+    suspects = (
+        computed_once(windows.where(F.size(nearby) >= min_totals), nearby=F.sort_array(nearby))
         .withColumn("local_median", _median_of_sorted(nearby))
         .where(distance > tolerance)
-        .withColumn("deviations", F.sort_array(F.transform(nearby, lambda total: F.abs(total - median))))
+    )
+    return (
+        computed_once(suspects, deviations=F.sort_array(F.transform(nearby, lambda total: F.abs(total - median))))
         .withColumn("local_mad", _median_of_sorted(F.col("deviations")))
         .where(distance > tolerance * F.col("local_mad"))
         .select("country", "week_label", "deaths", "local_median", "local_mad")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of
 from weekwave.functions.weeks import is_iso_week, iso_week_index, week_start, year_and_week
+from weekwave.operators.filtering import computed_once, having
 from weekwave.operators.ordering import latest
 
 COUNTRY_WEEK = ("country", "week_label")
@@ -17,12 +18,12 @@ CELL_KEY = ("country", "sex", "week_label")
 
 def readable(cells: DataFrame) -> DataFrame:
     """The rows whose cell is a number, with ``deaths`` as that number."""
-    return cells.withColumn("deaths", count_of(F.col("deaths"))).where(F.col("deaths").isNotNull())
+    return having(computed_once(cells, deaths=count_of(F.col("deaths"))), "deaths")
 
 
 def total_rows(feed: DataFrame) -> DataFrame:
     """The publications for both sexes together that name a country and a real ISO week."""
-    return feed.where((F.col("sex") == "T") & F.col("country").isNotNull() & is_iso_week(F.col("week_label")))
+    return having(feed, *COUNTRY_WEEK).where((F.col("sex") == "T") & is_iso_week(F.col("week_label")))
 
 
 def with_calendar(weeks: DataFrame) -> DataFrame:

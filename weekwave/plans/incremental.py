@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of
 from weekwave.functions.weeks import week_date
+from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, latest
 from weekwave.operators.releases import PLACE_IN_FILE, RELEASE_ORDER, release_cells
-from weekwave.operators.totals import CELL_KEY
+from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK
 from weekwave.sources.stored_table import StoredTable, keep_latest
 
 _CELL_SCHEMA = "country string, sex string, week_label string, deaths string"
@@ -34,7 +35,7 @@ class CurrentCells:
         self._cells = StoredTable(spark, folder, _PUBLISHED_CELL_SCHEMA, keep_latest(CELL_KEY, PUBLICATION_ORDER))
 
     def apply(self, batch: DataFrame) -> None:
-        self._cells.commit(_latest_cells(batch.dropna(subset=["country", "week_label"])))
+        self._cells.commit(_latest_cells(having(batch, *COUNTRY_WEEK)))
 
     def read(self) -> DataFrame:
         return self._cells.read().where(F.col("deaths").isNotNull())

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of, empty_as_null
-from weekwave.functions.weeks import is_numbered_week, year_and_week
+from weekwave.functions.weeks import WEEK_NUMBERS, is_numbered_week, year_and_week
+from weekwave.operators.filtering import having
 from weekwave.operators.ordering import latest
 from weekwave.operators.profiles import monthly_means, season_summary
 from weekwave.operators.quality import refusal_reason
@@ -14,8 +15,6 @@ from weekwave.operators.revisions import revision_history
 from weekwave.operators.totals import CELL_KEY
 from weekwave.sources.csv_files import csv_reader, csv_writer
 
-WEEK_NUMBERS = range(1, 54)
-
 
 def _replace(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path, mode="overwrite")
@@ -63,7 +62,7 @@ def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
     row. All years are then written by one job, each by all tasks.
     """
     year, week = year_and_week(F.col("week_label"))
-    cells = latest(feed.where(F.col("country").isNotNull() & is_numbered_week(F.col("week_label"))), CELL_KEY, ["deaths"])
+    cells = latest(having(feed, "country").where(is_numbered_week(F.col("week_label"))), CELL_KEY, ["deaths"])
     by_week = F.map_from_entries(F.collect_list(F.struct(week, empty_as_null(F.col("deaths")))))
     rows = cells.groupBy(year.alias("ref_year"), "country", "sex").agg(by_week.alias("by_week"))
 

@@ -1,15 +1,17 @@
 """The whole analysis: one wide CSV input to monthly means, season summary, report and chart data."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwave.functions.panels import DEFAULT_LAYOUT, PanelLayout
 from weekwave.functions.seasons import ANOMALY_THRESHOLD, SEASONS, SeasonCalendar
 from weekwave.operators.profiles import monthly_means, season_summary
 from weekwave.operators.report import POLISH, Wording
-from weekwave.operators.reshape import parse_cells, unpivot_weeks
+from weekwave.operators.reshape import parse_wide
 from weekwave.operators.series import chart_points
 from weekwave.plans.results import ResultFolder
 from weekwave.sources.country_names import european_names
@@ -29,6 +31,14 @@ class RunSettings:
     csv_options: Mapping[str, str | bool] = field(default_factory=dict)
 
 
+def _side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent writes at once, so that their small last stages do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 def run_seasonality(
     spark: SparkSession,
     input_path: str,
@@ -43,14 +53,18 @@ def run_seasonality(
     holding all of its cells.
     """
     results = ResultFolder(spark, output_dir, settings.panel_format, settings.single_report_file)
-    cells = parse_cells(unpivot_weeks(read_wide_csv(spark, input_path, **settings.csv_options)))
+    names = european_names(spark) if names is None else names
+    cells = parse_wide(read_wide_csv(spark, input_path, **settings.csv_options))
     monthly = monthly_means(cells).persist()
+    summary = season_summary(monthly, seasons=settings.seasons, threshold=settings.threshold)
     try:
-        summary = season_summary(monthly, seasons=settings.seasons, threshold=settings.threshold)
-        results.write_monthly(monthly)
-        results.write_summary(summary)
-        results.write_report(summary, european_names(spark) if names is None else names, settings.wording)
+        _side_by_side(
+            spark,
+            lambda: results.write_monthly(monthly),
+            lambda: results.write_summary(summary),
+            lambda: results.write_report(summary, names, settings.wording),
+            lambda: results.write_panels(chart_points(cells, layout=settings.layout)),
+        )
     finally:
         monthly.unpersist()
-    results.write_panels(chart_points(cells, layout=settings.layout))
     return results

@@ -60,7 +60,8 @@ def week_label_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEK_LABEL_DATES_SQL = f"""
     SELECT *, month(date)::INT AS month FROM (
-        SELECT week_label, count(*) AS n_rows, {date_sql("week_label")} AS date FROM weekly_cells GROUP BY week_label)"""
+        SELECT week_label, count(*) AS n_rows, {date_sql("week_label")} AS date
+        FROM weekly_cells GROUP BY week_label)"""
 
 
 def cell_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:

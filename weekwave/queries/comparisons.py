@@ -62,7 +62,8 @@ def monthly_totals_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_TOTALS_PRORATED_SQL = f"""
     SELECT country, month_start, sum(deaths) / 7 AS deaths, count(*)::INT AS days_covered,
         count(*) = day(last_day(month_start)) AS is_complete
-    FROM (SELECT country, deaths, date_trunc('month', monday + unnest(range(7))::INT)::DATE AS month_start FROM {TOTALS})
+    FROM (
+        SELECT country, deaths, date_trunc('month', monday + unnest(range(7))::INT)::DATE AS month_start FROM {TOTALS})
     GROUP BY country, month_start"""
 
 

@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekwave.functions.weeks import WEEK_NUMBERS
 from weekwave.plans.incremental import CurrentCells, CurrentMonthlyMeans
-from weekwave.plans.publishing import (
-    WEEK_NUMBERS,
-    publish_yearly_extracts,
-    read_yearly_extracts,
-    split_feed,
-    store_revision_history,
-)
+from weekwave.plans.publishing import publish_yearly_extracts, read_yearly_extracts, split_feed, store_revision_history
 from weekwave.queries.sql_parts import IS_ISO_WEEK, count_sql, latest_sql, monthly_sql, parsed_sql
 from weekwave.sources.replay import arrival_batches
 from weekwave.sources.tables import load_feed

@@ -70,7 +70,8 @@ def extract_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTRACT_HEADER_DRIFT_SQL = f"""
     WITH heads AS (
-            SELECT file_id, [name FOR name, place IN names IF list_position(names, name) = place] AS own FROM {HEADERS}),
+            SELECT file_id, [name FOR name, place IN names IF list_position(names, name) = place] AS own
+            FROM {HEADERS}),
         pairs AS (
             SELECT *, lag(file_id) OVER releases AS previous_file_id, lag(own) OVER releases AS earlier
             FROM extract_files JOIN heads USING (file_id)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekwave.operators.reshape import parse_cells, unpivot_weeks
+from weekwave.operators.reshape import parse_cells, parse_wide
 from weekwave.operators.sketches import monthly_quantiles, reporting_coverage, shared_panel_bands
 from weekwave.sources.tables import load_feed, load_wide
 
@@ -14,7 +14,7 @@ def monthly_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_panel_bands_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared chart panel, too crowded to draw, reduced to quantile bands across its series."""
-    return shared_panel_bands(parse_cells(unpivot_weeks(load_wide(spark, data_dir))))
+    return shared_panel_bands(parse_wide(load_wide(spark, data_dir)))
 
 
 def reporting_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekwave.operators.ordering import latest, matching
+from weekwave.sources.file_system import create_marker, find_paths
 
 # Reduces the rows of all commits to the table's rows. Its input has a ``commit`` column that sorts by age.
 Merge = Callable[[DataFrame], DataFrame]
@@ -73,12 +74,12 @@ class StoredTable:
         name = f"{len(self._commits()):08d}-{label}-{uuid.uuid4().hex[:8]}"
         stamped = rows.select(*self._columns(), F.lit(name).alias("commit"))
         stamped.write.partitionBy(*self.partition_by, "commit").parquet(self.path, mode="append")
-        file_system, marker = self._locate(f"_commits/{name}")
-        file_system.create(marker, False).close()
+        create_marker(self.spark, f"{self.path}/_commits/{name}")
         return name
 
     def _rows_of(self, commits: Sequence[str]) -> DataFrame:
-        folders = self._glob("*/" * len(self.partition_by) + "commit={" + ",".join(commits) + "}")
+        any_partition = "/*" * len(self.partition_by)
+        folders = find_paths(self.spark, f"{self.path}{any_partition}/commit={{{','.join(commits)}}}")
         reader = self.spark.read.schema(f"{self.schema}, commit string")
         return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
 
@@ -86,17 +87,8 @@ class StoredTable:
         return StructType.fromDDL(self.schema).names
 
     def _commits(self) -> list[str]:
-        return sorted(path.rpartition("/")[2] for path in self._glob("_commits/[0-9]*"))
+        return sorted(path.rpartition("/")[2] for path in find_paths(self.spark, f"{self.path}/_commits/[0-9]*"))
 
     def _live_commits(self) -> list[str]:
         commits = self._commits()
         return commits[max((i for i, name in enumerate(commits) if name.split("-")[1] == _BASE), default=0) :]
-
-    def _glob(self, pattern: str) -> list[str]:
-        file_system, path = self._locate(pattern)
-        return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-
-    def _locate(self, relative: str):
-        """The Hadoop file system and path of an entry, so that any storage Spark can write to will do."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{relative}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

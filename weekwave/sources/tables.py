@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekwave.sources.file_system import size_in_bytes
+
 SCHEMAS = {
     "weekly_cells": (
         "cell_id bigint, freq string, sex string, unit string, country string, week_label string, "
@@ -17,6 +19,7 @@ SCHEMAS = {
 }
 
 _STORED_WEEK = re.compile(r"\Aw(\d{4})_(\d\d)\Z")
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,8 +37,15 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide snapshot, with ``geo_time_period`` named ``country`` and ``w2015_01`` named ``2015-W01``."""
-    stored = spark.read.parquet(table_path(data_dir, "weekly_wide"))
+    """The wide snapshot, with ``geo_time_period`` named ``country`` and ``w2015_01`` named ``2015-W01``.
+
+    One row holds hundreds of cells and a Parquet row group cannot be split, so a snapshot too small to give
+    each core a row group is dealt out to the cores first. A large one is never shuffled.
+    """
+    path, cores = table_path(data_dir, "weekly_wide"), spark.sparkContext.defaultParallelism
+    stored = spark.read.parquet(path)
+    if len(stored.inputFiles()) < cores and size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
+        stored = stored.repartition(cores)
     return stored.toDF(
         *("country" if name == "geo_time_period" else _STORED_WEEK.sub(r"\1-W\2", name) for name in stored.columns)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER
 from weekwave.operators.totals import CELL_KEY, readable
 from weekwave.sources.stored_table import StoredTable, keep_latest
@@ -32,7 +33,7 @@ class RevisionAlerts(StreamJob):
         first = F.col("first.deaths").cast("long")
         change = F.col("latest.deaths") - first
         return (
-            readable(stream.dropna(subset=list(CELL_KEY)))
+            readable(having(stream, *CELL_KEY))
             .groupBy(*CELL_KEY)
             .agg(F.min(publication).alias("first"), F.max(publication).alias("latest"))
             .where(F.col("first.cell_id") != F.col("latest.cell_id"))

@@ -2,22 +2,28 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _in_any_case(code: str) -> list[str]:
+    return ["".join(letters) for letters in product(*(sorted({char.upper(), char.lower()}) for char in code))]
+
+
 @dataclass(frozen=True)
 class PanelLayout:
-    """``featured`` maps upper-case codes to the series with a panel of their own; the rest share one."""
+    """``featured`` maps short codes to the series with a panel of their own; all other series share one."""
 
     featured: Mapping[str, str]
     shared_panel: str
 
     def series_of(self, country: Column) -> Column:
         """The featured series of a code in any letter case, else the code unchanged."""
-        code = F.upper(country)
-        return F.coalesce(*(F.when(code == spelling, name) for spelling, name in self.featured.items()), country)
+        # The few spellings are listed because the first upper() in a JVM spends seconds on its case tables.
+        matches = (F.when(country.isin(_in_any_case(code)), name) for code, name in self.featured.items())
+        return F.coalesce(*matches, country)
 
     def panel_of(self, series: Column) -> Column:
         """A featured series' own panel, else the shared one."""

@@ -41,10 +41,16 @@ def week_start(year: Column, week: Column) -> Column:
     return F.date_add(F.make_date(year, F.lit(1), F.lit(1)), (week - 1) * 7)
 
 
+def week_parts(label: Column) -> dict[str, Column]:
+    """The ``year`` text, ``week_num`` and default ``date`` of any label; what cannot be read is null."""
+    year, week = year_text(label), week_number(label)
+    # The only four characters that cast to a date are four digits, which give 1 January of that year.
+    return {"year": year, "week_num": week, "date": F.date_add(year.try_cast("date"), (week - 1) * 7)}
+
+
 def week_date(label: Column) -> Column:
     """The default date of any label; null without a four-digit year and a readable week number."""
-    # The only four characters that cast to a date are four digits, which give 1 January of that year.
-    return F.date_add(year_text(label).try_cast("date"), (week_number(label) - 1) * 7)
+    return week_parts(label)["date"]
 
 
 def is_well_formed(label: Column) -> Column:

@@ -137,7 +137,7 @@ def _nearest_among(shapes: DataFrame, k: int, cell_size: int, slack: float) -> D
     return _top(at_home.drop("position").unionByName(elsewhere), k)
 
 
-def nearest_shapes(shapes: DataFrame, k: int = 5, cell_size: int = 2048, slack: float = 1.5) -> DataFrame:
+def nearest_shapes(shapes: DataFrame, k: int = 5, cell_size: int = 2048, slack: float = 2.0) -> DataFrame:
     """Each country's ``k`` nearest others: ``(country, position, neighbour, distance)``.
 
     Distances are exact. A cell is skipped when it could bring the k-th distance down by no more than the

@@ -2,7 +2,8 @@
 
 The method is that of Farrington et al. (1996) as revised by Noufaily et al. (2013), with harmonic seasons:
 a log-linear fit that is repeated with past outbreaks weighted down, and limits on the 2/3-power scale, where
-counts are nearly symmetric. Each year is judged by a model that has seen none of it.
+counts are nearly symmetric. Once a country has enough history, each year is judged by a model that has seen
+none of it.
 """
 
 from functools import partial
@@ -55,23 +56,21 @@ def _fit(design: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _expect(series: Columns, history_years: int, min_history: int) -> Columns:
     order = np.argsort(series["week_index"])
-    week_index, year, deaths = (series[name][order] for name in ("week_index", "year", "deaths"))
-    design = _design(week_index)
+    weeks = {name: column[order] for name, column in series.items()}
+    year, deaths, design = weeks["year"], weeks["deaths"].astype(float), _design(weeks["week_index"])
     expected, variance, dispersion = np.full((3, len(deaths)), np.nan)
+    in_sample = np.zeros(len(deaths), dtype=bool)
     for target in np.unique(year):
-        past, present = (year < target) & (year >= target - history_years) & (deaths >= 0), year == target
-        if past.sum() >= min_history:
-            coefficients, covariance, dispersion[present] = _fit(design[past], deaths[past].astype(float))
-            expected[present] = mean = np.exp(design[present] @ coefficients)
-            fit_error = np.sum(design[present] @ covariance * design[present], axis=1)
-            variance[present] = dispersion[present] * mean + mean**2 * fit_error
-    return {
-        "week_index": week_index,
-        "deaths": deaths,
-        "expected": expected,
-        "variance": variance,
-        "dispersion": dispersion,
-    }
+        judged, nearby = year == target, (np.abs(year - target) <= history_years) & (deaths >= 0)
+        past = nearby & (year < target)
+        training = past if past.sum() >= min_history else nearby
+        if training.sum() >= min_history:
+            coefficients, covariance, dispersion[judged] = _fit(design[training], deaths[training])
+            expected[judged] = mean = np.exp(design[judged] @ coefficients)
+            fit_error = np.sum(design[judged] @ covariance * design[judged], axis=1)
+            variance[judged] = dispersion[judged] * mean + mean**2 * fit_error
+            in_sample[judged] = training[judged]
+    return {**weeks, "expected": expected, "variance": variance, "dispersion": dispersion, "in_sample": in_sample}
 
 
 def expected_deaths(
@@ -79,13 +78,14 @@ def expected_deaths(
 ) -> DataFrame:
     """Each total with its ``expected`` value, limits ``z_limit`` standard errors away, and ``is_alarm``.
 
-    The limits follow each country's own size, season and noise. The model's columns are null in years with
-    fewer than ``min_history`` totals in the ``history_years`` before.
+    The limits follow each country's own size, season and noise. A year with fewer than ``min_history``
+    totals in the ``history_years`` before it is fitted from the years around it and marked ``in_sample``;
+    if those have too few as well, the model's columns are null.
     """
     fitted = fit_per_country(
         spread_by(totals.select("country", "week_index", "year", "deaths"), "country"),
         partial(_expect, history_years=history_years, min_history=min_history),
-        "week_index int, deaths int, expected double, variance double, dispersion double",
+        "week_index int, deaths int, expected double, variance double, dispersion double, in_sample boolean",
     )
     centre = F.pow("expected", 2 / 3)
     spread = 2 / 3 * F.sqrt("variance") / F.cbrt("expected")
@@ -98,5 +98,6 @@ def expected_deaths(
         F.when(lower < 0, 0.0).otherwise(F.pow(lower, 1.5)).alias("lower_limit"),
         F.pow(upper, 1.5).alias("upper_limit"),
         "dispersion",
+        "in_sample",
         F.try_divide(F.pow(F.greatest("deaths", F.lit(0)), 2 / 3) - centre, spread).alias("z_score"),
     ).withColumn("is_alarm", F.col("deaths") > F.col("upper_limit"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of, empty_as_null
-from weekwave.functions.weeks import week_date, week_number, year_text
+from weekwave.functions.weeks import week_parts
 from weekwave.operators.filtering import having
 
 # The columns of a wide table that describe its row. Every other column is a week.
@@ -63,9 +63,7 @@ def drop_missing(cells: DataFrame) -> DataFrame:
 
 def with_week_parts(df: DataFrame) -> DataFrame:
     """Add the ``year`` (as text), ``week_num``, ``date`` and ``month`` of ``week_label``."""
-    label = F.col("week_label")
-    parts = {"year": year_text(label), "week_num": week_number(label), "date": week_date(label)}
-    return df.withColumns(parts).withColumn("month", F.month("date"))
+    return df.withColumns(week_parts(F.col("week_label"))).withColumn("month", F.month("date"))
 
 
 def parse_cells(cells: DataFrame) -> DataFrame:

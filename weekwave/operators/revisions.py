@@ -9,7 +9,7 @@ from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK
 from weekwave.workspace import checkpointed
 
 # A cell is too hot for a window when it has this many rows and this share of the feed.
-HOT_CELL_ROWS = 1_000_000
+HOT_CELL_ROWS = 100_000
 HOT_CELL_SHARE = 1e-5
 
 # The sample is sized so that a cell on the limit is drawn this often on average.

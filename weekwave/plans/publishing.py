@@ -79,7 +79,7 @@ def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
     row_no = F.row_number().over(Window.partitionBy("task", "ref_year").orderBy("country", "sex"))
     with_header = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
     lines = (
-        rows.withColumn("task", F.pmod(F.hash("country"), F.lit(n_tasks)))
+        rows.withColumn("task", F.pmod(F.hash("country", "sex"), F.lit(n_tasks)))
         .repartitionById(n_tasks, "task")
         .withColumn("row_no", row_no)
         .select("ref_year", "row_no", F.posexplode(with_header).alias("place", "fields"))

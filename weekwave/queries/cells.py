@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of
 from weekwave.functions.seasons import season_of
-from weekwave.functions.weeks import week_date, week_number, year_text
 from weekwave.operators import reshape
 from weekwave.operators.report import with_country_name
 from weekwave.queries.sql_parts import PARSED_FEED, SEASON, WIDE_CELLS, count_sql, date_sql
@@ -42,9 +41,7 @@ def _occurrences(feed: DataFrame, column: str) -> DataFrame:
 
 def week_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week label in the feed, how often it occurs, and the year and week number read from it."""
-    label = F.col("week_label")
-    labels = _occurrences(load_feed(spark, data_dir), "week_label")
-    return labels.withColumns({"year": year_text(label), "week_num": week_number(label)})
+    return reshape.with_week_parts(_occurrences(load_feed(spark, data_dir), "week_label")).drop("date", "month")
 
 
 WEEK_LABEL_PARTS_SQL = f"""
@@ -54,8 +51,7 @@ WEEK_LABEL_PARTS_SQL = f"""
 
 def week_label_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week label in the feed, how often it occurs, and the date and month that stand for it."""
-    date = week_date(F.col("week_label"))
-    return _occurrences(load_feed(spark, data_dir), "week_label").withColumns({"date": date, "month": F.month(date)})
+    return reshape.with_week_parts(_occurrences(load_feed(spark, data_dir), "week_label")).drop("year", "week_num")
 
 
 WEEK_LABEL_DATES_SQL = f"""

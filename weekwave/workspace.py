@@ -1,5 +1,7 @@
 """The shared folder for checkpoints and intermediate files, which must outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -11,7 +13,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, registered for ``DataFrame.checkpoint``.
 
-    Only a session that runs on one machine may go without the setting; it gets a temporary folder.
+    Only a session that runs on one machine may go without the setting; it gets a temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     registered = context.getCheckpointDir()
@@ -20,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="weekwave-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not registered:
         context.setCheckpointDir(folder)
     return folder

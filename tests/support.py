@@ -1,11 +1,11 @@
 """Building small inputs and comparing results."""
 
-import math
 from datetime import date, datetime, timedelta
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,30 +25,33 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def _sort_key(value):
-    if isinstance(value, dict):
-        value = list(value.values())
-    if isinstance(value, list):
-        return repr([_sort_key(item) for item in value])
-    return "" if value is None or isinstance(value, float) else repr(value)
+def _sorted(result):
+    exact = [field.name for field in result.schema if not pa.types.is_floating(field.type)]
+    return result.sort_by([(name, "ascending") for name in exact if not pa.types.is_nested(result[name].type)])
 
 
-def _close(left, right):
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)
-    if isinstance(left, dict) and isinstance(right, dict):
-        return list(left) == list(right) and _close(list(left.values()), list(right.values()))
-    if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(map(_close, left, right))
-    return left == right
+def _assert_same_values(actual, expected, name):
+    assert actual.is_null().equals(expected.is_null()), f"{name} is null in other rows"
+    if pa.types.is_list(actual.type):
+        assert actual.value_lengths().equals(expected.value_lengths()), f"{name} has other lengths"
+        _assert_same_values(actual.flatten(), expected.flatten(), name)
+    elif pa.types.is_struct(actual.type):
+        assert actual.type.names == expected.type.names
+        for field in actual.type.names:
+            _assert_same_values(actual.field(field), expected.field(field), f"{name}.{field}")
+    elif pa.types.is_floating(actual.type):
+        np.testing.assert_allclose(actual.drop_null(), expected.drop_null(), 1e-9, 1e-7, equal_nan=False, err_msg=name)
+    else:
+        assert actual.equals(expected), f"{name}: {actual.diff(expected)[:500]}"
 
 
 def assert_same_rows(actual, expected):
-    """Two Arrow tables hold the same columns and rows, in any row order and up to floating-point noise."""
+    """Two Arrow tables hold the same columns, types and rows, in any row order and up to floating-point noise."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    for left, right in zip(sorted(actual.to_pylist(), key=_sort_key), sorted(expected.to_pylist(), key=_sort_key)):
-        assert left == right or _close(left, right), f"{left} != {right}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name)
 
 
 def rows(df):

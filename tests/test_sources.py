@@ -81,16 +81,19 @@ def test_stored_table_upserts_and_compacts(spark, tmp_path):
     assert rows(pinned) == [(None, 2), ("a", 9)]
 
 
-def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
+def test_a_batch_is_committed_whole_and_at_most_once(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), PAIR)
-    stored.commit(table(spark, PAIR, [("a", 1)]), "first")
+    stored.commit(table(spark, PAIR, [("a", 1)]), batch_id=0)
     failing = spark.range(8, numPartitions=8).select(
         F.lit("a").alias("key"), F.when(F.col("id") < 7, 2).otherwise(F.raise_error("lost")).alias("value")
     )
     with pytest.raises((Py4JJavaError, PySparkException)):
-        stored.commit(failing, "second")
+        stored.commit(failing, batch_id=1)
     assert rows(stored.read()) == [("a", 1)]
-    assert (stored.has_commit("first"), stored.has_commit("second")) == (True, False)
+
+    assert rows(stored.commit(table(spark, PAIR, [("a", 2)]), batch_id=1)) == [("a", 2)]
+    assert rows(stored.commit(table(spark, PAIR, [("a", 3)]), batch_id=1)) == [("a", 2)]
+    assert rows(stored.read()) == [("a", 1), ("a", 2)]
 
 
 def test_new_folders_lie_in_the_configured_shared_folder(spark):

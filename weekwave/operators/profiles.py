@@ -144,5 +144,6 @@ def by_seasonality() -> list[Column]:
 
 def preview(df: DataFrame, order: Sequence[Column], rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` rows with their ``position``. Each task keeps only its own top rows."""
-    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    # A sorted limit ends in a single partition, where these ids count up from 0.
+    position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
     return df.orderBy(*order).limit(rows).select(position, "*")

@@ -38,6 +38,15 @@ def _index_of(names: Column, name: str) -> Column:
     return F.when(position > 0, position - 1)
 
 
+def lines_near(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines within the id range of a batch of ``files``.
+
+    Ids are given on arrival, so the range is narrow, and the scan skips the rest of the archive.
+    """
+    lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.where(F.col("file_id").between(lowest, highest))
+
+
 def release_headers(lines: DataFrame) -> DataFrame:
     """Per file: its column ``names``, the indexes of country and sex, and ``labels``, null at identifiers."""
     names = F.col("names")

@@ -12,7 +12,7 @@ from weekwave.functions.cells import count_of
 from weekwave.functions.weeks import week_date
 from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, latest
-from weekwave.operators.releases import PLACE_IN_FILE, RELEASE_ORDER, release_cells
+from weekwave.operators.releases import PLACE_IN_FILE, RELEASE_ORDER, lines_near, release_cells
 from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK
 from weekwave.sources.stored_table import StoredTable, keep_latest
 
@@ -38,7 +38,7 @@ class CurrentCells:
         self._cells.commit(_latest_cells(having(batch, *COUNTRY_WEEK)))
 
     def read(self) -> DataFrame:
-        return self._cells.read().where(F.col("deaths").isNotNull())
+        return having(self._cells.read(), "deaths")
 
 
 class CurrentMonthlyMeans:
@@ -88,7 +88,7 @@ class ReleasedCells:
     def apply(self, files: DataFrame, lines: DataFrame) -> None:
         """Load the ``files`` that the ledger lacks. Cells go first, so a stop in between only repeats work."""
         pending = files.select(*RELEASE_ORDER).join(self.loaded_files(), "file_id", "left_anti")
-        cells = release_cells(lines, pending).where(F.col("country").isNotNull())
+        cells = having(release_cells(lines_near(pending, lines), pending), "country")
         self._cells.commit(latest(cells, CELL_KEY, ["deaths", *self._ORDER], self._ORDER))
         self._ledger.commit(pending)
 

@@ -51,7 +51,7 @@ def summarise_releases(lines: DataFrame, path: str) -> DataFrame:
     keys = ("file_id", "country")
     summaries = season_summary(monthly_means(parse_cells(release_cells(lines)), keys), keys)
     csv_writer(summaries).save(path)
-    return csv_reader(lines.sparkSession, summaries.schema.toNullable().toDDL()).load(path)
+    return csv_reader(lines.sparkSession, summaries.schema).load(path)
 
 
 def publish_yearly_extracts(feed: DataFrame, path: str) -> None:

@@ -11,6 +11,7 @@ read and can be left to the storage's retention rules.
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ Merge = Callable[[DataFrame], DataFrame]
 _BASE = "base"
 
 
+def _kind_of(commit: str) -> str:
+    """The middle part of a commit's name, which is ``<number>-<kind>-<attempt>``."""
+    return commit.split("-")[1]
+
+
 def keep_latest(keys: Sequence[str], order: Sequence[str] = ("commit",)) -> Merge:
     """One row per key: the last by ``order``, which by default is the one written last."""
     return lambda rows: latest(rows, keys, [name for name in rows.columns if name not in (*keys, "commit")], order)
@@ -46,33 +52,39 @@ class StoredTable:
 
         ``within`` holds values of key columns. Only the rows that match are merged and returned.
         """
-        rows = self._rows_of(self._live_commits())
+        commits = self._live_commits()
+        rows = self._rows_of(commits)
         if within is not None:
             rows = matching(rows, within)
-        merged = self.merge(rows) if self.merge else rows
-        return merged.select(self._columns())
+        if self.merge and any(_kind_of(name) != _BASE for name in commits):
+            rows = self.merge(rows)
+        return rows.select(self._columns)
 
-    def commit(self, rows: DataFrame, label: str = "delta") -> DataFrame:
+    def commit(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored, so that a next step need not compute them again.
 
-        ``label`` (letters and digits) lets ``has_commit`` recognise a batch that comes a second time.
+        Nothing is added if the table already has a commit with this ``batch_id``.
         """
-        name = self._write(rows, label)
+        kind = "delta" if batch_id is None else f"batch{batch_id}"
+        earlier = [name for name in self._commits() if batch_id is not None and _kind_of(name) == kind]
+        stored = self._rows_of(earlier or [self._write(rows, kind)])
         if self.merge and len(self._live_commits()) > self.compact_after:
             self.compact()
-        return self._rows_of([name]).select(self._columns())
+        return stored.select(self._columns)
 
     def compact(self) -> None:
         """Write the merged rows as a new base, so that reads no longer open the folders before it."""
         self._write(self.read(), _BASE)
 
-    def has_commit(self, label: str) -> bool:
-        return any(name.split("-")[1] == label for name in self._commits())
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
-    def _write(self, rows: DataFrame, label: str) -> str:
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        number = max((int(name.partition("-")[0]) + 1 for name in self._commits()), default=0)
         # The random part keeps the files of a failed attempt apart from those of its retry.
-        name = f"{len(self._commits()):08d}-{label}-{uuid.uuid4().hex[:8]}"
-        stamped = rows.select(*self._columns(), F.lit(name).alias("commit"))
+        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        stamped = rows.select(*self._columns, F.lit(name).alias("commit"))
         stamped.write.partitionBy(*self.partition_by, "commit").parquet(self.path, mode="append")
         create_marker(self.spark, f"{self.path}/_commits/{name}")
         return name
@@ -83,12 +95,9 @@ class StoredTable:
         reader = self.spark.read.schema(f"{self.schema}, commit string")
         return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
     def _commits(self) -> list[str]:
         return sorted(path.rpartition("/")[2] for path in find_paths(self.spark, f"{self.path}/_commits/[0-9]*"))
 
     def _live_commits(self) -> list[str]:
         commits = self._commits()
-        return commits[max((i for i, name in enumerate(commits) if name.split("-")[1] == _BASE), default=0) :]
+        return commits[max((i for i, name in enumerate(commits) if _kind_of(name) == _BASE), default=0) :]

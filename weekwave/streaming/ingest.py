@@ -46,14 +46,11 @@ class CellIngest(StreamJob):
         return stream.select("cell_id", "country", "sex", "week_label", "published_at", "deaths", _id_word())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Rows are stored before their ids, and a batch that comes again skips the rows and redoes the ids.
-        words = batch.groupBy("word").agg(F.bit_or(_id_bit()).alias("bits"))
-        label = f"batch{batch_id}"
-        if not self._cells.has_commit(label):
-            is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(_id_bit()) == 0
-            arrivals = batch.distinct().join(self._seen.read(within=words.select("word")), "word", "left")
-            self._cells.commit(parse_cells(arrivals.where(is_new)), label)
-        self._seen.commit(words)
+        # Rows are stored before their ids. A batch that comes again finds its rows and only redoes the ids.
+        is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(_id_bit()) == 0
+        seen = self._seen.read(within=batch.select("word").distinct())
+        stored = self._cells.commit(parse_cells(batch.distinct().join(seen, "word", "left").where(is_new)), batch_id)
+        self._seen.commit(_merge_words(stored.select(_id_word(), _id_bit().alias("bits"))))
 
     def read(self) -> DataFrame:
         return self._cells.read()

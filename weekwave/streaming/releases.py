@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from weekwave.operators.ordering import latest
 from weekwave.operators.profiles import monthly_means
-from weekwave.operators.releases import RELEASE_ORDER, release_cells, usable_files
+from weekwave.operators.releases import RELEASE_ORDER, lines_near, release_cells, usable_files
 from weekwave.operators.reshape import parse_cells
 from weekwave.sources.stored_table import StoredTable
 from weekwave.sources.tables import SCHEMAS
 from weekwave.streaming.job import StreamJob
-from weekwave.workspace import checkpointed
 
 
 def _keep_newest_release(rows: DataFrame) -> DataFrame:
@@ -39,8 +38,8 @@ class ProviderMonthlyMeans(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.spark.read.schema(SCHEMAS["extract_lines"]).parquet(self._lines_path)
-        releases = checkpointed(latest(usable_files(batch, lines), ["provider"], RELEASE_ORDER, RELEASE_ORDER))
+        lines = lines_near(batch, self.spark.read.schema(SCHEMAS["extract_lines"]).parquet(self._lines_path))
+        releases = latest(usable_files(batch, lines), ["provider"], RELEASE_ORDER, RELEASE_ORDER)
         means = monthly_means(parse_cells(release_cells(lines, releases)), [*releases.columns, "country"])
         self._means.commit(means.unionByName(releases, allowMissingColumns=True))
 

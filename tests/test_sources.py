@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.messy_tables import ODD_CELLS, ODD_CODES
 from tests.support import cell, feed, rows, table
-from weekwave.operators.releases import release_cells, validate_releases
+from weekwave.operators.release_checks import validate_releases
+from weekwave.operators.releases import release_cells
 from weekwave.sources.csv_files import csv_reader, csv_writer
 from weekwave.sources.replay import arrival_batches, replay_table
 from weekwave.sources.stored_table import StoredTable, keep_latest

@@ -2,11 +2,12 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
 from tests.support import rows, table, totals
 from weekwave.operators import timeseries
-from weekwave.operators.comparisons import prorated_monthly_totals
+from weekwave.operators.comparisons import prorated_monthly_totals, season_consistency
 from weekwave.operators.excess import excess_episodes, weekly_excess
 from weekwave.operators.hierarchy import current_codes, roll_up
 
@@ -32,6 +33,16 @@ def test_a_week_is_shared_between_its_months(spark):
     ]
 
 
+def test_consistency_tells_a_season_from_noise(spark):
+    rng = np.random.default_rng(0)
+    wave = 1 + 0.2 * np.cos(2 * np.pi * np.arange(417) / 52.18)
+    series = {"WAVE": rng.poisson(500 * wave), "NOISE": rng.poisson(3, 417), "FLAT": [9] * 417, "SHORT": wave[:140]}
+    found = {row.country: row for row in season_consistency(totals(spark, series)).collect()}
+    assert {country: row.is_seasonal for country, row in found.items()} == {"WAVE": True, "NOISE": False, "FLAT": False}
+    assert found["WAVE"].concordance > 0.9
+    assert found["FLAT"].concordance is None
+
+
 def test_an_outlier_must_be_strictly_beyond_the_limit(spark):
     series = {"AT": [10] * 6 + [15] + [10] * 6, "OVER": [10] * 6 + [16] + [10] * 6, "SHORT": [10, 10, 99, 10, 10, 10]}
     assert rows(timeseries.local_outliers(totals(spark, series))) == [("OVER", "2015-W07", 16, 10.0, 0.0)]

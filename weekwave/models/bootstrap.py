@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekwave.functions.seasons import SEASONS
-from weekwave.models.per_series import Columns, fit_per_country, spread_by
+from weekwave.models.per_series import Columns, fit_per_country
+from weekwave.operators.partitioning import spread_by
 
 
 def _indexes(year_weights: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.functions.weeks import WEEKS_PER_YEAR, iso_label
-from weekwave.models.per_series import Columns, fit_per_country, spread_by
+from weekwave.models.per_series import Columns, fit_per_country
+from weekwave.operators.partitioning import spread_by
 
 # With fewer totals than this a season cannot be told from noise, and the seasonal part is zero.
 MIN_SEASONAL_WEEKS = 104

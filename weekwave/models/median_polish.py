@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekwave.models.per_series import spread_by
+from weekwave.operators.partitioning import spread_by
 from weekwave.operators.profiles import monthly_means
 
 

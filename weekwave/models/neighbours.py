@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekwave.models.per_series import ship_with_tasks, spread_by
+from weekwave.models.per_series import ship_with_tasks
+from weekwave.operators.partitioning import spread_by
 from weekwave.workspace import checkpointed
 
 _AXES = 11

@@ -7,39 +7,13 @@ provisional, and on how soon after its week it came out.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekwave.functions.weeks import iso_monday
-from weekwave.operators.ordering import PUBLICATION_ORDER
-from weekwave.operators.totals import COUNTRY_WEEK, readable, total_rows, with_calendar
-
-PROVISIONAL_FLAG = " p"
+from weekwave.operators.revisions import first_and_final
+from weekwave.operators.totals import COUNTRY_WEEK
 
 # A country's own history is trusted from this many comparable weeks on.
 MIN_EXAMPLES = 3
 
 
-def first_and_final(feed: DataFrame) -> DataFrame:
-    """Per country and ISO week: the earliest and the latest total, and what was known of the earliest."""
-    cell, is_provisional = F.col("deaths"), F.col("is_provisional")
-    unflagged = F.when(is_provisional, F.left(cell, F.length(cell) - len(PROVISIONAL_FLAG))).otherwise(cell)
-    publications = total_rows(feed).withColumn("is_provisional", cell.endswith(PROVISIONAL_FLAG))
-    weeks = (
-        readable(publications.withColumn("deaths", unflagged))
-        .groupBy(*COUNTRY_WEEK)
-        .agg(
-            F.min(F.struct(*PUBLICATION_ORDER, "deaths", "is_provisional")).alias("first"),
-            F.max_by("deaths", F.struct(*PUBLICATION_ORDER)).alias("final_deaths"),
-        )
-    )
-    return with_calendar(weeks).select(
-        *COUNTRY_WEEK,
-        "year",
-        F.col("first.deaths").alias("first_deaths"),
-        "final_deaths",
-        "first.is_provisional",
-        F.datediff(F.to_date("first.published_at"), iso_monday(F.col("year"), F.col("week_num"))).alias("delay_days"),
-    )
-
-
 def nowcast_year(feed: DataFrame, year: int) -> DataFrame:
     """Scale each first figure of ``year`` by the median final-to-first ratio of comparable earlier weeks.
 

@@ -19,15 +19,6 @@ def ship_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(weekwave)
 
 
-def spread_by(df: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` over all shuffle partitions.
-
-    Spark merges partitions by their size in bytes, which says little about the cost of fitting a model;
-    an explicit partition count switches that off.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def fit_per_country(df: DataFrame, fit: Callable[[Columns], Columns], schema: str) -> DataFrame:
     """Apply ``fit`` to the columns of each country, rows in any order; it returns the columns of ``schema``.
 

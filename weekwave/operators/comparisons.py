@@ -10,6 +10,9 @@ from weekwave.operators.totals import COUNTRY_WEEK, readable, total_rows, with_c
 
 RATE_BASE = 100_000
 
+# The chi-squared value with eleven degrees of freedom that chance exceeds once in a hundred times.
+FRIEDMAN_LIMIT = 24.725
+
 
 def with_population(totals: DataFrame, populations: DataFrame) -> DataFrame:
     """Add the latest positive population known for each total's year; totals without one are dropped.
@@ -106,3 +109,30 @@ def week_of_year_profile(totals: DataFrame) -> DataFrame:
             F.max_by("year", F.struct("deaths", -F.col("year"))).alias("max_year"),
         )
     )
+
+
+def season_consistency(totals: DataFrame, min_years: int = 3) -> DataFrame:
+    """Whether a country's months come in the same order every year, by Friedman's test on its full years.
+
+    Noise alone gives a small area a sizeable index, but not the same ranking year after year. ``concordance``
+    is Kendall's W, from 0 for unrelated rankings to 1 for equal ones, and null for a constant series.
+    """
+    year = Window.partitionBy("country", "year")
+    by_mean = year.orderBy("avg_deaths")
+    # Tied months share the mean of their ranks, and ranks are counted from the middle one, 6.5.
+    rank = (F.rank().over(by_mean) + F.count("*").over(by_mean)) / 2 - 6.5
+    months = (
+        monthly_means(totals.repartition("country"), ("country", "year"))
+        .withColumns({"n_months": F.count("*").over(year), "rank": rank})
+        .where(F.col("n_months") == 12)
+        .groupBy("country", "month")
+        .agg(F.count("*").alias("n_years"), F.sum("rank").alias("total"), F.sum(F.col("rank") ** 2).alias("squares"))
+    )
+    concordance = F.try_divide(F.sum(F.col("total") ** 2), F.sum(F.col("n_years") * F.col("squares")))
+    return (
+        months.groupBy("country")
+        .agg(F.max("n_years").cast("int").alias("n_years"), concordance.alias("concordance"))
+        .where(F.col("n_years") >= min_years)
+        .withColumn("chi_squared", 11 * F.col("n_years") * F.col("concordance"))
+        .withColumn("is_seasonal", F.coalesce(F.col("chi_squared") > FRIEDMAN_LIMIT, F.lit(False)))
+    )

@@ -1,4 +1,4 @@
-"""Raw wide CSV releases, each with a header of its own.
+"""Reading raw wide CSV releases, each with a header of its own.
 
 ``lines`` is ``(file_id, line_no, line_text)`` with the header on line 1, and ``files`` lists each release's
 ``provider`` and ``published_at``. Headers are data here, so any number of layouts is read in one job.
@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import empty_as_null, split_fields
-from weekwave.functions.weeks import is_well_formed
-from weekwave.operators.ordering import latest, matching, with_neighbour, with_position
+from weekwave.operators.partitioning import spread_by
 from weekwave.operators.reshape import COUNTRY_HEADER, IDENTIFIERS
-from weekwave.workspace import checkpointed
 
 # Of two releases the one that sorts last by these columns is newer; of two cells in a release, likewise.
 RELEASE_ORDER = ("published_at", "file_id")
@@ -22,7 +20,7 @@ LINES_PER_SHARD = 1024
 MAX_SHARDS = 8192
 
 
-def _join_per_file(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+def join_per_file(lines: DataFrame, per_file: DataFrame) -> DataFrame:
     """Give each line its file's row of ``per_file``, which grows with the data and is never broadcast.
 
     The join key is salted by line number, so a huge file spreads over many tasks, and a file's row is
@@ -30,7 +28,7 @@ def _join_per_file(lines: DataFrame, per_file: DataFrame) -> DataFrame:
     """
     sharded = lines.withColumn("shard", F.pmod(F.floor(F.col("line_no") / LINES_PER_SHARD), F.lit(MAX_SHARDS)))
     copies = per_file.join(sharded.select("file_id", "shard").distinct(), "file_id")
-    return sharded.join(copies.hint("merge"), ["file_id", "shard"]).drop("shard")
+    return spread_by(sharded, "file_id", "shard").join(copies.hint("merge"), ["file_id", "shard"]).drop("shard")
 
 
 def _index_of(names: Column, name: str) -> Column:
@@ -73,11 +71,11 @@ def usable_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.join(usable_headers(lines), "file_id", "left_semi")
 
 
-def _split_lines(lines: DataFrame, files: DataFrame | None) -> DataFrame:
+def split_lines(lines: DataFrame, files: DataFrame | None) -> DataFrame:
     """Each data line with its sex, its country and ``cells``: its fields paired with the header's labels."""
     headers = usable_headers(lines) if files is None else usable_headers(lines).join(files, "file_id")
     return (
-        _join_per_file(lines.where(F.col("line_no") != 1), headers)
+        join_per_file(lines.where(F.col("line_no") != 1), headers)
         .withColumn("fields", split_fields(F.col("line_text")))
         .select(
             *(["file_id"] if files is None else files.columns),
@@ -89,15 +87,17 @@ def _split_lines(lines: DataFrame, files: DataFrame | None) -> DataFrame:
     )
 
 
-def _is_filled(cell: Column) -> Column:
+def is_filled(cell: Column) -> Column:
+    """Whether an element of ``cells`` stands under a week label and holds text."""
     return cell["week_label"].isNotNull() & (cell["deaths"] != "")
 
 
-def _explode_cells(split: DataFrame) -> DataFrame:
+def explode_cells(split: DataFrame) -> DataFrame:
+    """One row per filled cell of ``split_lines``, with its ``field_no``."""
     origin = [name for name in split.columns if name not in ("sex", "country", "cells")]
     return (
         split.select(*origin, "sex", "country", F.posexplode_outer("cells").alias("index", "cell"))
-        .where(_is_filled(F.col("cell")))
+        .where(is_filled(F.col("cell")))
         .select(*origin, (F.col("index") + 1).alias("field_no"), "sex", "country", "cell.*")
     )
 
@@ -108,151 +108,4 @@ def release_cells(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
     Fields that a line lacks are empty and surplus ones are ignored. With ``files``, only those files are
     read and their columns are added to each cell.
     """
-    return _explode_cells(_split_lines(lines, files))
-
-
-def with_previous_release(files: DataFrame) -> DataFrame:
-    """Add ``previous_file_id``, the provider's release just before; one provider may own most releases."""
-    numbered = with_position(files, ["provider", *RELEASE_ORDER])
-    return with_neighbour(numbered, ["provider"], -1, F.col("file_id"), "previous_file_id").drop("position")
-
-
-def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The columns that each release adds, drops and reorders against the provider's previous one."""
-    headers = release_headers(lines).select("file_id", F.array_distinct("names").alias("names"))
-    listed = files.select("provider", *RELEASE_ORDER).join(headers, "file_id", "left_semi")
-    names, previous = F.col("names"), F.col("previous_names")
-    # A first release is paired with itself and blanked afterwards: null join keys would all meet in one task.
-    return (
-        with_previous_release(listed)
-        .withColumn("compared_id", F.coalesce("previous_file_id", "file_id"))
-        .join(headers, "file_id")
-        .join(headers.toDF("compared_id", "previous_names"), "compared_id")
-        .withColumn("previous_names", F.when(F.col("previous_file_id").isNotNull(), previous))
-        .select(
-            "file_id",
-            "provider",
-            "previous_file_id",
-            F.array_size(names).alias("n_columns"),
-            F.array_size(F.array_except(names, previous)).alias("n_added"),
-            F.array_size(F.array_except(previous, names)).alias("n_dropped"),
-            (F.array_intersect(names, previous) != F.array_intersect(previous, names)).alias("is_reordered"),
-        )
-    )
-
-
-def _one_line_per_series(split: DataFrame, key: list[str]) -> DataFrame:
-    """Per ``key``, the filled ``cells`` with each label once; the last line, then the last field, wins.
-
-    Nearly every series has one line and stays an array. Only the others are taken apart cell by cell.
-    """
-    series = (
-        split.groupBy(*key)
-        .agg(F.count("*").alias("n_lines"), F.first(F.filter("cells", _is_filled)).alias("cells"))
-        .withColumn("n_labels", F.size(F.array_distinct("cells.week_label")))
-    )
-    is_unambiguous = (F.col("n_lines") == 1) & (F.col("n_labels") == F.size("cells"))
-    contested = _explode_cells(matching(split, series.where(~is_unambiguous).select(*key)))
-    settled = (
-        latest(contested, [*key, "week_label"], ["deaths"], PLACE_IN_FILE)
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("week_label", "deaths")).alias("cells"))
-    )
-    return series.where(is_unambiguous).select(settled.columns).unionByName(settled)
-
-
-def release_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """How many cells each usable release adds, removes, changes and keeps against the provider's previous one.
-
-    Series are compared whole, as arrays, so the shuffles carry a row per line rather than a row per cell.
-    """
-    chain = with_previous_release(usable_files(files.select("provider", *RELEASE_ORDER), lines))
-    chain = checkpointed(chain.select("file_id", "previous_file_id"))
-    successors = chain.select("file_id").join(chain.dropna().toDF("next_file_id", "file_id"), "file_id", "left")
-    # Neither a label nor a cell can hold a quote, so it joins the two without ambiguity.
-    entries = F.transform("cells", lambda cell: F.concat_ws('"', cell["week_label"], cell["deaths"]))
-    version, is_own = F.col("version"), F.col("compared_id") == F.col("file_id")
-    pairs = (
-        _one_line_per_series(_split_lines(lines, successors), [*successors.columns, "country", "sex"])
-        .withColumn("version", F.struct(F.col("cells.week_label").alias("labels"), entries.alias("entries")))
-        .withColumn("compared_id", F.explode(F.array_compact(F.array("file_id", "next_file_id"))))
-        .groupBy("compared_id", "country", "sex")
-        .agg(F.max(F.when(is_own, version)).alias("new"), F.max(F.when(~is_own, version)).alias("old"))
-    )
-
-    def total_size(arrays: Column) -> Column:
-        return F.coalesce(F.sum(F.array_size(arrays)), F.lit(0))
-
-    n_shared = total_size(F.array_intersect("new.labels", "old.labels"))
-    n_same = total_size(F.array_intersect("new.entries", "old.entries"))
-    counts = pairs.groupBy(F.col("compared_id").alias("file_id")).agg(
-        (total_size(F.col("new.labels")) - n_shared).alias("n_added"),
-        (total_size(F.col("old.labels")) - n_shared).alias("n_removed"),
-        (n_shared - n_same).alias("n_changed"),
-        n_same.alias("n_same"),
-    )
-    return chain.join(counts, "file_id", "left").fillna(0, counts.columns)
-
-
-def _header_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per listed file: its ``status``, the header's ``width``, and its week and malformed week columns."""
-    weeks = F.array_compact("labels")
-    status = (
-        F.when(F.col("names").isNull(), "empty")
-        .when(F.col("country_at").isNull(), "no_key")
-        .when(F.array_size(weeks) == 0, "no_weeks")
-        .otherwise("ok")
-    )
-    return files.join(release_headers(lines), "file_id", "left").select(
-        "file_id",
-        status.alias("status"),
-        F.array_size("names").alias("width"),
-        F.array_size(weeks).alias("week_columns"),
-        F.array_size(F.filter(weeks, lambda label: ~is_well_formed(label))).alias("bad_labels"),
-    )
-
-
-def _field_count() -> Column:
-    return F.array_size(split_fields(F.col("line_text")))
-
-
-def _is_data_line() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
-
-
-def validate_releases(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per listed file: whether the analysis can read it, and how many lines are short, long or repeated."""
-    # Repeats are found by SHA-256, so 32 bytes per line are shuffled instead of its text.
-    digest = F.unhex(F.sha2("line_text", 256))
-    shapes = (
-        lines.where(_is_data_line())
-        .groupBy("file_id", _field_count().alias("n_fields"))
-        .agg(F.count("*").alias("n_lines"), F.count_distinct(digest).alias("n_texts"))
-    )
-    n_lines, n_fields, width = F.col("n_lines"), F.col("n_fields"), F.col("width")
-    tallies = {
-        "data_lines": F.when(width.isNotNull(), n_lines),
-        "short_lines": F.when(n_fields < width, n_lines),
-        "long_lines": F.when(n_fields > width, n_lines),
-        "repeated_lines": F.when(width.isNotNull(), n_lines - F.col("n_texts")),
-    }
-    return (
-        _header_checks(files, lines)
-        .join(shapes, "file_id", "left")
-        .groupBy("file_id", "status", "week_columns", "bad_labels")
-        .agg(*(F.sum(tally).alias(name) for name, tally in tallies.items()))
-        .fillna(0)
-    )
-
-
-def refused_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line of a rejected file and every short or long line, with the ``reason``."""
-    surplus = F.when(_is_data_line(), _field_count() - F.col("width"))
-    reason = (
-        F.when(F.col("status") != "ok", F.col("status")).when(surplus < 0, "short_line").when(surplus > 0, "long_line")
-    )
-    return (
-        _join_per_file(lines, _header_checks(files, lines))
-        .select("file_id", "line_no", "line_text", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return explode_cells(split_lines(lines, files))

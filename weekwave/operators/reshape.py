@@ -1,5 +1,6 @@
 """From a wide table to long cells, and from cell text to typed observations."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,6 @@ def _quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _quoted_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _explode_weeks(wide: DataFrame, keys: Sequence[str], identifiers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The non-empty cells with their ``column_no``, and a table of each week column's ``week_label``."""
     types = dict(wide.dtypes)
@@ -31,16 +28,15 @@ def _explode_weeks(wide: DataFrame, keys: Sequence[str], identifiers: Sequence[s
     if not weeks:
         raise ValueError(f"No week column: the table has only the identifiers {wide.columns}")
     # With hundreds of columns, exploding one array is about twice as fast as stack() and far faster than
-    # unpivot(). It is written as SQL because each Column object costs a call into the JVM.
+    # unpivot(). Both arrays are passed as one text because each Column object costs a call into the JVM.
     texts = (_quoted_name(name) if types[name] == "string" else f"string({_quoted_name(name)})" for name in weeks)
     packed = wide.select(
         *(empty_as_null(F.col(key)).alias(key) if types.get(key) == "string" else key for key in keys),
         F.expr(f"array({', '.join(texts)})").alias("cells"),
     )
     cells = packed.select(*keys, F.posexplode_outer("cells").alias("column_no", "deaths")).where("deaths != ''")
-    labels = wide.sparkSession.sql(
-        f"SELECT posexplode(array({', '.join(map(_quoted_text, weeks))})) AS (column_no, week_label)"
-    )
+    names = F.from_json(F.lit(json.dumps(weeks)), "array<string>")
+    labels = wide.sparkSession.range(1, numPartitions=1).select(F.posexplode(names).alias("column_no", "week_label"))
     return cells, labels
 
 

@@ -1,13 +1,16 @@
-"""The version history of each cell: which text it held, from when to when."""
+"""How published figures change: the versions of each cell, and how first totals compare with final ones."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekwave.functions.weeks import iso_monday
 from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, matching, with_neighbour, with_position
-from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK
+from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK, readable, total_rows, with_calendar
 from weekwave.workspace import checkpointed
 
+PROVISIONAL_FLAG = " p"
+
 # A cell is too hot for a window when it has this many rows and this share of the feed.
 HOT_CELL_ROWS = 100_000
 HOT_CELL_SHARE = 1e-5
@@ -65,3 +68,46 @@ def revision_history(feed: DataFrame, hot_cell_rows: int = HOT_CELL_ROWS) -> Dat
         versions = ordinary.unionByName(_versions_by_position(matching(rows, F.broadcast(hot))))
     valid_from = F.col("published_at").alias("valid_from")
     return versions.select("cell_id", *CELL_KEY, "version_no", "deaths", valid_from, "valid_to")
+
+
+def first_and_final(feed: DataFrame) -> DataFrame:
+    """Per country and ISO week: the earliest and the latest total, and what was known of the earliest."""
+    cell, is_provisional = F.col("deaths"), F.col("is_provisional")
+    unflagged = F.when(is_provisional, F.left(cell, F.length(cell) - len(PROVISIONAL_FLAG))).otherwise(cell)
+    publications = total_rows(feed).withColumn("is_provisional", cell.endswith(PROVISIONAL_FLAG))
+    weeks = (
+        readable(publications.withColumn("deaths", unflagged))
+        .groupBy(*COUNTRY_WEEK)
+        .agg(
+            F.min(F.struct(*PUBLICATION_ORDER, "deaths", "is_provisional")).alias("first"),
+            F.max_by("deaths", F.struct(*PUBLICATION_ORDER)).alias("final_deaths"),
+        )
+    )
+    return with_calendar(weeks).select(
+        *COUNTRY_WEEK,
+        "year",
+        F.col("first.deaths").alias("first_deaths"),
+        "final_deaths",
+        "first.is_provisional",
+        F.datediff(F.to_date("first.published_at"), iso_monday(F.col("year"), F.col("week_num"))).alias("delay_days"),
+    )
+
+
+def timeliness(feed: DataFrame) -> DataFrame:
+    """Per country and year: how many days after its Monday a week is first reported, and how well that holds.
+
+    ``completeness`` is the share of the final deaths that the first figures already had.
+    """
+    final_sum = F.sum("final_deaths")
+    return (
+        first_and_final(feed)
+        .repartition("country", "year")
+        .groupBy("country", "year")
+        .agg(
+            F.count("*").alias("n_weeks"),
+            F.median("delay_days").alias("median_delay_days"),
+            F.count_if("is_provisional").alias("n_provisional"),
+            F.count_if(F.col("first_deaths") != F.col("final_deaths")).alias("n_revised"),
+            F.when(final_sum > 0, F.sum("first_deaths") / final_sum).alias("completeness"),
+        )
+    )

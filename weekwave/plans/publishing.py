@@ -7,9 +7,11 @@ from weekwave.functions.cells import count_of, empty_as_null
 from weekwave.functions.weeks import WEEK_NUMBERS, is_numbered_week, year_and_week
 from weekwave.operators.filtering import having
 from weekwave.operators.ordering import latest
+from weekwave.operators.partitioning import shuffle_partitions
 from weekwave.operators.profiles import monthly_means, season_summary
 from weekwave.operators.quality import refusal_reason
-from weekwave.operators.releases import refused_lines, release_cells, validate_releases
+from weekwave.operators.release_checks import refused_lines, validate_releases
+from weekwave.operators.releases import release_cells
 from weekwave.operators.reshape import COUNTRY_HEADER, parse_cells
 from weekwave.operators.revisions import revision_history
 from weekwave.operators.totals import CELL_KEY
@@ -75,7 +77,7 @@ def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
         F.array(F.lit("W"), "sex", F.lit("NR"), "country"),
         F.transform(weeks, lambda n: F.try_element_at(F.col("by_week"), n)),
     )
-    n_tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(feed.sparkSession)
     row_no = F.row_number().over(Window.partitionBy("task", "ref_year").orderBy("country", "sex"))
     with_header = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
     lines = (

@@ -77,3 +77,22 @@ WEEK_OF_YEAR_PROFILE_SQL = f"""
         median(deaths::DOUBLE) AS median_deaths, min(deaths) AS min_deaths, max(deaths) AS max_deaths,
         stddev_samp(deaths) AS stddev_deaths, first(year ORDER BY deaths DESC, year) AS max_year
     FROM {TOTALS} GROUP BY ALL"""
+
+
+def seasonality_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each country's monthly pattern repeats from year to year more than chance would have it."""
+    return comparisons.season_consistency(weekly_totals(load_feed(spark, data_dir)))
+
+
+SEASONALITY_CONSISTENCY_SQL = f"""
+    WITH ranked AS (
+            SELECT *, count(*) OVER (PARTITION BY country, year, avg_deaths) AS tied,
+                rank() OVER (PARTITION BY country, year ORDER BY avg_deaths) + (tied - 1) / 2 AS place
+            FROM {monthly_sql(TOTALS, "country, year")} QUALIFY count(*) OVER (PARTITION BY country, year) = 12),
+        months AS (
+            SELECT country, count(*)::INT AS n_years, sum(place) AS total, sum(tied * tied - 1) AS ties
+            FROM ranked GROUP BY country, month)
+    SELECT country, n_years,
+        144 * var_pop(total) / nullif(n_years * n_years * (12 * 12 * 12 - 12) - n_years * sum(ties), 0) AS concordance,
+        11 * n_years * concordance AS chi_squared, coalesce(chi_squared > 24.725, false) AS is_seasonal
+    FROM months WHERE n_years >= 3 GROUP BY country, n_years"""

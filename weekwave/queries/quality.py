@@ -1,9 +1,10 @@
-"""What the feed loses in conversion, and where its figures contradict each other."""
+"""What the feed loses in conversion, where its figures contradict each other, and how promptly they come."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwave.operators.quality import quality_profile, sex_mismatches, snapshot_mismatches
-from weekwave.queries.sql_parts import PARSED_FEED, PARSED_WIDE, count_sql, latest_sql
+from weekwave.operators.revisions import timeliness
+from weekwave.queries.sql_parts import IS_ISO_WEEK, PARSED_FEED, PARSED_WIDE, count_sql, latest_sql
 from weekwave.sources.tables import load_feed, load_wide
 
 _IS_KEYED_COUNT = "country IS NOT NULL AND sex IS NOT NULL AND week_label IS NOT NULL AND deaths IS NOT NULL"
@@ -56,3 +57,22 @@ SNAPSHOT_FEED_RECONCILIATION_SQL = f"""
             ELSE 'differs' END AS status
     FROM snapshot FULL JOIN {_LATEST_COUNTS} USING (country, sex, week_label)
     WHERE snapshot_deaths IS DISTINCT FROM deaths"""
+
+
+def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each country first reports a week and how complete that figure is, year by year."""
+    return timeliness(load_feed(spark, data_dir))
+
+
+REPORTING_TIMELINESS_SQL = f"""
+    WITH weeks AS (
+        SELECT country, TRY_CAST(week_label[1:4] AS INT) AS year, TRY_CAST(week_label[7:8] AS INT) AS week_num,
+            list(n ORDER BY published_at, cell_id) AS counts, min(published_at)::DATE AS first_day,
+            first(deaths ORDER BY published_at, cell_id) LIKE '% p' AS provisional
+        FROM (SELECT *, {count_sql("regexp_replace(deaths, ' p$', '')")} AS n FROM weekly_cells)
+        WHERE sex = 'T' AND country IS NOT NULL AND {IS_ISO_WEEK} AND n IS NOT NULL GROUP BY country, week_label)
+    SELECT country, year, count(*) AS n_weeks,
+        median(first_day - date_trunc('week', make_date(year, 1, 4))::DATE - 7 * (week_num - 1)) AS median_delay_days,
+        count(*) FILTER (provisional) AS n_provisional, count(*) FILTER (counts[1] <> counts[-1]) AS n_revised,
+        CASE WHEN sum(counts[-1]) > 0 THEN sum(counts[1]) / sum(counts[-1]) END AS completeness
+    FROM weeks GROUP BY country, year"""

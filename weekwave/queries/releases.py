@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekwave.operators.releases import header_drift, release_cells, release_diff
+from weekwave.operators.release_changes import header_drift, release_diff
+from weekwave.operators.releases import release_cells
 from weekwave.plans.incremental import ReleasedCells
 from weekwave.plans.publishing import screen_releases, summarise_releases
 from weekwave.queries.sql_parts import (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import cell, feed, rows, table
+from tests.support import assert_same_rows, cell, feed, rows, table
 from weekwave.operators import profiles
 from weekwave.operators.ordering import PUBLICATION_ORDER
 from weekwave.operators.report import ENGLISH, report_lines
@@ -67,6 +67,11 @@ def test_parsing_by_column_equals_parsing_by_cell(spark, messy_dir):
     assert rows(parse_wide(wide).select(by_cell.columns)) == rows(by_cell)
 
 
+def test_scanning_in_column_groups_gives_the_same_cells(spark, data_dir):
+    wide = load_wide(spark, data_dir)
+    assert_same_rows(unpivot_weeks(wide, columnar=True).toArrow(), unpivot_weeks(wide).toArrow())
+
+
 def test_summary_of_real_monthly_means(real_monthly):
     assert rows(profiles.season_summary(real_monthly)) == close_to(
         ("EL", "Winter", 1803.290196078431, "Autumn", 1526.701087891297, 276.5891081871341, False),

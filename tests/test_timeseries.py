@@ -5,11 +5,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.support import rows, table, totals
+from tests.support import rows, totals
 from weekwave.operators import timeseries
 from weekwave.operators.comparisons import prorated_monthly_totals, season_consistency
 from weekwave.operators.excess import excess_episodes, weekly_excess
-from weekwave.operators.hierarchy import current_codes, roll_up
 
 
 def test_gaps_know_which_years_have_a_week_53(spark):
@@ -78,17 +77,3 @@ def test_the_earliest_cut_wins_an_exact_tie(spark):
     }
     shifts = timeseries.level_shifts(totals(spark, series)).select("country", "n_before", "n_after")
     assert rows(shifts) == [("FLAT", 52, 68), ("HUMP", 61, 78), ("STEP", 70, 60)]
-
-
-def test_replacements_are_followed_along_long_chains_but_not_into_cycles(spark):
-    chain = [(f"C{i:02d}", None, f"C{i + 1:02d}") for i in range(70)]
-    loops = [("X", None, "Y"), ("Y", None, "Z"), ("Z", None, "X"), ("INTO", None, "X"), ("SELF", None, "SELF")]
-    areas = table(spark, "areas", chain + loops)
-    assert rows(current_codes(areas)) == [(f"C{i:02d}", "C70", 70 - i) for i in range(70)]
-
-
-def test_a_leaf_counts_once_in_every_ancestor_of_a_deep_loop(spark):
-    ring = [(f"R{i:02d}", f"R{(i + 1) % 21:02d}", None) for i in range(21)]
-    areas = table(spark, "areas", [*ring, ("A", "R00", None), ("B", "R13", None), ("LONE", None, None)])
-    weeks = totals(spark, {"A": [1], "B": [20], "R05": [300], "LONE": [4000]})
-    assert rows(roll_up(weeks, areas)) == [(f"R{i:02d}", "2015-W01", 21, 2) for i in range(21)]

@@ -12,18 +12,24 @@ from weekwave.workspace import checkpointed
 
 
 def reachable(links: DataFrame) -> DataFrame:
-    """Every ``(code, target, steps)`` that one or more links lead to; ``links`` has one row per code.
+    """Every ``(code, target)`` that one or more links lead to from a start.
 
-    Once all paths of up to n steps are known, those of up to 2n start with a path of exactly n. A walk that
-    has ended or come full circle has no such path and drops out.
+    ``links`` is ``(code, target, is_start)`` with one row per code. Once the paths of up to n steps are known,
+    those of up to 2n end with a leap of exactly n; of codes that are no start only that leap is kept. A walk
+    that has ended or come full circle reaches nothing new after n steps and drops out.
     """
-    paths, reach = checkpointed(links.select("code", "target", F.lit(1).alias("steps"))), 1
-    while not (longest := paths.where(F.col("steps") == reach)).isEmpty():
-        onward = paths.select(F.col("code").alias("via"), "target", (F.col("steps") + reach).alias("steps"))
-        longer = longest.select("code", F.col("target").alias("via")).join(onward, "via").drop("via")
-        paths = checkpointed(paths.unionByName(longer).groupBy("code", "target").agg(F.min("steps").alias("steps")))
-        reach *= 2
-    return paths
+    paths, leap = checkpointed(links.withColumn("steps", F.lit(1))), 1
+    while not paths.where(F.col("is_start") & (F.col("steps") == leap)).isEmpty():
+        leaps = paths.where(F.col("steps") == leap).select(F.col("code").alias("via"), "target")
+        longer = paths.withColumnRenamed("target", "via").join(leaps, "via").withColumn("steps", F.col("steps") + leap)
+        paths = checkpointed(
+            paths.where("is_start")
+            .unionByName(longer.drop("via"))
+            .groupBy("code", "target", "is_start")
+            .agg(F.min("steps").alias("steps"))
+        )
+        leap *= 2
+    return paths.where("is_start").select("code", "target")
 
 
 def current_codes(areas: DataFrame) -> DataFrame:
@@ -83,15 +89,22 @@ def roll_up(totals: DataFrame, areas: DataFrame) -> DataFrame:
     """
     children = areas.where(F.col("parent_code").isNotNull())
     parents = children.select(F.col("parent_code").alias("country")).distinct()
-    upward = children.join(parents, "country", "left_semi").select("country", "parent_code").toDF("code", "target")
+    leaves = children.join(parents, "country", "left_anti")
+    starts = leaves.select(F.col("parent_code").alias("code")).distinct()
+    upward = (
+        children.join(parents, "country", "left_semi")
+        .select(F.col("country").alias("code"), F.col("parent_code").alias("target"))
+        .join(starts.withColumn("is_start", F.lit(True)), "code", "left")
+        .fillna(False, "is_start")
+    )
     receivers = (
         reachable(upward)
         .where(F.col("code") != F.col("target"))
-        .select(F.col("code").alias("country"), "target")
-        .unionByName(parents.withColumn("target", F.col("country")))
+        .unionByName(starts.withColumn("target", F.col("code")))
+        .withColumnRenamed("code", "country")
     )
     return (
-        _sum_by_parent(totals, children.join(parents, "country", "left_anti"))
+        _sum_by_parent(totals, leaves)
         .join(receivers, "country")
         .groupBy(F.col("target").alias("country"), "week_label")
         .agg(F.sum("member_sum").alias("deaths"), F.sum("n_reporting").alias("n_leaves"))

@@ -7,7 +7,6 @@ from weekwave.functions.cells import cell_class, count_of
 from weekwave.functions.weeks import is_iso_week
 from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, latest
-from weekwave.operators.reshape import unpivot_weeks
 from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK, readable
 
 SEXES = {"F": "female", "M": "male", "T": "total"}
@@ -62,14 +61,10 @@ def sex_mismatches(feed: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_mismatches(wide: DataFrame, feed: DataFrame) -> DataFrame:
-    """The cells whose largest count in the wide snapshot is not their latest count in the feed."""
+def snapshot_mismatches(snapshot_cells: DataFrame, feed: DataFrame) -> DataFrame:
+    """The cells whose largest count in the unpivoted snapshot is not their latest count in the feed."""
     key = list(CELL_KEY)
-    in_snapshot = (
-        readable(having(unpivot_weeks(wide, keys=("country", "sex")), *key))
-        .groupBy(*key)
-        .agg(F.max("deaths").alias("snapshot_deaths"))
-    )
+    in_snapshot = readable(having(snapshot_cells, *key)).groupBy(*key).agg(F.max("deaths").alias("snapshot_deaths"))
     in_feed = latest(readable(having(feed, *key)), key, ["deaths"]).withColumnRenamed("deaths", "feed_deaths")
     snapshot, fed = F.col("snapshot_deaths"), F.col("feed_deaths")
     status = F.when(fed.isNull(), "snapshot_only").when(snapshot.isNull(), "feed_only").otherwise("differs")

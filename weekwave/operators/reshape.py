@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +17,60 @@ IDENTIFIERS = ("freq", "sex", "unit", "country")
 # The header that statistical offices give the country column of a wide file.
 COUNTRY_HEADER = "geo\\TIME_PERIOD"
 
+# Spark generates code for a scan, and reads it in column batches, only up to 100 columns.
+_WEEKS_PER_SCAN = 90
 
-def _quoted_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
 
+def _text_array(columns: Sequence[tuple[str, str]]) -> str:
+    """SQL for an array of ``(name, type)`` columns as text; Column objects would cost a JVM call each."""
+    quoted = (("`" + name.replace("`", "``") + "`", kind) for name, kind in columns)
+    return f"array({', '.join(name if kind == 'string' else f'string({name})' for name, kind in quoted)})"
 
-def _explode_weeks(wide: DataFrame, keys: Sequence[str], identifiers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The non-empty cells with their ``column_no``, and a table of each week column's ``week_label``."""
+
+def _explode_weeks(
+    wide: DataFrame, keys: Sequence[str], identifiers: Sequence[str], columnar: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The non-empty cells with their ``column_no``, and a table of each week column's ``week_label``.
+
+    With hundreds of columns, exploding an array is nearly twice as fast as ``stack``, which beats ``unpivot``.
+    """
     types = dict(wide.dtypes)
-    weeks = [name for name in types if name not in (*identifiers, *keys)]
+    weeks = [(name, kind) for name, kind in types.items() if name not in (*identifiers, *keys)]
     if not weeks:
         raise ValueError(f"No week column: the table has only the identifiers {wide.columns}")
-    # With hundreds of columns, exploding one array is about twice as fast as stack() and far faster than
-    # unpivot(). Both arrays are passed as one text because each Column object costs a call into the JVM.
-    texts = (_quoted_name(name) if types[name] == "string" else f"string({_quoted_name(name)})" for name in weeks)
-    packed = wide.select(
-        *(empty_as_null(F.col(key)).alias(key) if types.get(key) == "string" else key for key in keys),
-        F.expr(f"array({', '.join(texts)})").alias("cells"),
+    step = _WEEKS_PER_SCAN if columnar else len(weeks)
+    scans = (
+        wide.select(*keys, F.lit(start).alias("start"), F.expr(_text_array(weeks[start : start + step])).alias("cells"))
+        for start in range(0, len(weeks), step)
     )
-    cells = packed.select(*keys, F.posexplode_outer("cells").alias("column_no", "deaths")).where("deaths != ''")
-    names = F.from_json(F.lit(json.dumps(weeks)), "array<string>")
+    clean_keys = (empty_as_null(F.col(key)).alias(key) if types.get(key) == "string" else key for key in keys)
+    cells = (
+        reduce(DataFrame.union, scans)
+        .select(*clean_keys, "start", "cells")
+        .select(*keys, "start", F.posexplode_outer("cells").alias("offset", "deaths"))
+        .where(F.col("deaths") != "")
+        .select(*keys, (F.col("start") + F.col("offset")).alias("column_no"), "deaths")
+    )
+    names = F.from_json(F.lit(json.dumps([name for name, _ in weeks])), "array<string>")
     labels = wide.sparkSession.range(1, numPartitions=1).select(F.posexplode(names).alias("column_no", "week_label"))
     return cells, labels
 
 
 def unpivot_weeks(
-    wide: DataFrame, keys: Sequence[str] = ("country",), identifiers: Sequence[str] = IDENTIFIERS
+    wide: DataFrame,
+    keys: Sequence[str] = ("country",),
+    identifiers: Sequence[str] = IDENTIFIERS,
+    columnar: bool = False,
 ) -> DataFrame:
     """One ``(*keys, week_label, deaths)`` row per non-empty week cell, with the cell as text.
 
     Identifiers outside ``keys`` are dropped, not filtered on: by default the female, male and total rows
     of a country are pooled. Week columns may have any mix of types. What is broadcast is one row per column.
+
+    Set ``columnar`` when ``wide`` is read straight from Parquet or ORC. Its weeks are then scanned in groups,
+    which is faster there, but would parse a CSV once per group.
     """
-    cells, labels = _explode_weeks(wide, keys, identifiers)
+    cells, labels = _explode_weeks(wide, keys, identifiers, columnar)
     return cells.join(F.broadcast(labels), "column_no").select(*keys, "week_label", "deaths")
 
 
@@ -72,9 +94,12 @@ def parse_cells(cells: DataFrame) -> DataFrame:
 
 
 def parse_wide(
-    wide: DataFrame, keys: Sequence[str] = ("country",), identifiers: Sequence[str] = IDENTIFIERS
+    wide: DataFrame,
+    keys: Sequence[str] = ("country",),
+    identifiers: Sequence[str] = IDENTIFIERS,
+    columnar: bool = False,
 ) -> DataFrame:
     """``parse_cells`` of ``unpivot_weeks``, with each label read once per column instead of once per cell."""
-    cells, labels = _explode_weeks(wide, keys, identifiers)
+    cells, labels = _explode_weeks(wide, keys, identifiers, columnar)
     dated = cells.join(F.broadcast(with_week_parts(labels)), "column_no").drop("column_no")
     return dated.withColumn("deaths", count_of(F.col("deaths")))

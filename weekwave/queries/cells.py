@@ -21,7 +21,7 @@ WIDE_ROW_KEYS_SQL = "SELECT freq, sex, unit, geo_time_period AS country FROM wee
 
 def unpivot_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table as one ``(country, week, deaths)`` row per non-empty cell, text unchanged."""
-    return reshape.unpivot_weeks(load_wide(spark, data_dir)).withColumnRenamed("week_label", "week")
+    return reshape.unpivot_weeks(load_wide(spark, data_dir), columnar=True).withColumnRenamed("week_label", "week")
 
 
 UNPIVOT_WEEKS_SQL = f"SELECT country, week_label AS week, deaths FROM {WIDE_CELLS}"

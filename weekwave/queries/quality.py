@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwave.operators.quality import quality_profile, sex_mismatches, snapshot_mismatches
+from weekwave.operators.reshape import unpivot_weeks
 from weekwave.operators.revisions import timeliness
 from weekwave.queries.sql_parts import IS_ISO_WEEK, PARSED_FEED, PARSED_WIDE, count_sql, latest_sql
 from weekwave.sources.tables import load_feed, load_wide
@@ -45,7 +46,8 @@ SEX_TOTAL_RECONCILIATION_SQL = f"""
 
 def snapshot_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell on which the wide snapshot and the long feed disagree."""
-    return snapshot_mismatches(load_wide(spark, data_dir), load_feed(spark, data_dir))
+    snapshot_cells = unpivot_weeks(load_wide(spark, data_dir), ("country", "sex"), columnar=True)
+    return snapshot_mismatches(snapshot_cells, load_feed(spark, data_dir))
 
 
 SNAPSHOT_FEED_RECONCILIATION_SQL = f"""

@@ -24,7 +24,7 @@ from weekwave.sources.tables import load_feed, load_wide
 
 
 def _wide_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.monthly_means(parse_wide(load_wide(spark, data_dir))).drop("n_counts")
+    return profiles.monthly_means(parse_wide(load_wide(spark, data_dir), columnar=True)).drop("n_counts")
 
 
 def _pivot_sql(monthly: str) -> str:
@@ -176,7 +176,7 @@ PREVIEW_MONTHLY_SQL = f"""
 def seasonality_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season summary of the wide table for females, males and totals separately."""
     keys = ("country", "sex")
-    cells = parse_wide(load_wide(spark, data_dir), keys)
+    cells = parse_wide(load_wide(spark, data_dir), keys, columnar=True)
     return profiles.season_summary(profiles.monthly_means(cells, keys), keys)
 
 
@@ -185,7 +185,7 @@ SEASONALITY_BY_SEX_SQL = f"SELECT * FROM {summary_sql(monthly_sql(PARSED_WIDE, '
 
 def seasonality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season summary of the wide table for each calendar year, showing when a peak moves."""
-    return profiles.yearly_summary(parse_wide(load_wide(spark, data_dir)))
+    return profiles.yearly_summary(parse_wide(load_wide(spark, data_dir), columnar=True))
 
 
 SEASONALITY_BY_YEAR_SQL = f"""

@@ -14,7 +14,7 @@ def monthly_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_panel_bands_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared chart panel, too crowded to draw, reduced to quantile bands across its series."""
-    return shared_panel_bands(parse_wide(load_wide(spark, data_dir)))
+    return shared_panel_bands(parse_wide(load_wide(spark, data_dir), columnar=True))
 
 
 def reporting_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any storage that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -15,10 +15,9 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
+def count_files(df: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names from the JVM one by one."""
+    return len(df._jdf.inputFiles())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -82,6 +82,16 @@ def test_stored_table_upserts_and_compacts(spark, tmp_path):
     assert rows(pinned) == [(None, 2), ("a", 9)]
 
 
+def test_a_narrow_read_skips_the_rest_of_a_stored_table(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    stored = StoredTable(spark, str(tmp_path), "key bigint, value bigint", keep_latest(["key"]))
+    stored.commit(spark.range(400_000, numPartitions=1).selectExpr("id * 7919 % 400000 AS key", "id AS value"))
+    narrow = stored.read(within=spark.range(500, 510).toDF("key"))
+    assert len(narrow.collect()) == 10
+    scan = narrow._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_batch_is_committed_whole_and_at_most_once(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), PAIR)
     stored.commit(table(spark, PAIR, [("a", 1)]), batch_id=0)

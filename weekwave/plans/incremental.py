@@ -62,7 +62,7 @@ class CurrentMonthlyMeans:
         written = self._cells.commit(_latest_cells(batch).withColumn("month", month))
         count = count_of(F.col("deaths"))
         self._means.commit(
-            self._cells.read(within=written.select(*self._KEY).distinct())
+            self._cells.read(within=written.select(*self._KEY))
             .groupBy(*self._KEY)
             .agg(F.count("deaths").alias("n_cells"), F.count(count).alias("n_counts"), F.avg(count).alias("avg_deaths"))
         )

@@ -1,6 +1,6 @@
 """Batch jobs that rebuild a stored output from the feed or the releases. A rerun replaces the output."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of, empty_as_null
@@ -17,6 +17,9 @@ from weekwave.operators.revisions import revision_history
 from weekwave.operators.totals import CELL_KEY
 from weekwave.sources.csv_files import csv_reader, csv_writer
 
+_WEEK_COLUMNS = [f"w{week:02d}" for week in WEEK_NUMBERS]
+_EXTRACT_COLUMNS = ["freq", "sex", "unit", "country", *_WEEK_COLUMNS]
+
 
 def _replace(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path, mode="overwrite")
@@ -56,18 +59,8 @@ def summarise_releases(lines: DataFrame, path: str) -> DataFrame:
     return csv_reader(lines.sparkSession, summaries.schema).load(path)
 
 
-def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
-    """Write the latest cells as wide CSV, one ``ref_year=YYYY`` folder per year, ready for ``read_wide_csv``.
-
-    Every year has its own header, which Spark's writer cannot produce. So rows are dealt to tasks by an
-    explicit number, and each task's first row of a year is preceded by that year's header as one more
-    row. All years are then written by one job, each by all tasks.
-    """
-    year, week = year_and_week(F.col("week_label"))
-    cells = latest(having(feed, "country").where(is_numbered_week(F.col("week_label"))), CELL_KEY, ["deaths"])
-    by_week = F.map_from_entries(F.collect_list(F.struct(week, empty_as_null(F.col("deaths")))))
-    rows = cells.groupBy(year.alias("ref_year"), "country", "sex").agg(by_week.alias("by_week"))
-
+def _extract_lines() -> Column:
+    """The fields of a series' line, after those of its year's header if the line opens a file."""
     weeks = F.sequence(F.lit(WEEK_NUMBERS[0]), F.lit(WEEK_NUMBERS[-1]))
     header = F.concat(
         F.lit(["freq", "sex", "unit", COUNTRY_HEADER]),
@@ -77,23 +70,34 @@ def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
         F.array(F.lit("W"), "sex", F.lit("NR"), "country"),
         F.transform(weeks, lambda n: F.try_element_at(F.col("by_week"), n)),
     )
+    return F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
+
+
+def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
+    """Write the latest cells as wide CSV, one ``ref_year=YYYY`` folder per year, ready for ``read_wide_csv``.
+
+    Every year has its own header, which Spark's writer cannot produce. So series are dealt to tasks by an
+    explicit number, and each task's first row of a year is preceded by that year's header as one more
+    row. All years are then written by one job, each by all tasks.
+    """
     n_tasks = shuffle_partitions(feed.sparkSession)
-    row_no = F.row_number().over(Window.partitionBy("task", "ref_year").orderBy("country", "sex"))
-    with_header = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
+    year, week = year_and_week(F.col("week_label"))
+    cells = latest(having(feed, "country").where(is_numbered_week(F.col("week_label"))), CELL_KEY, ["deaths"])
     lines = (
-        rows.withColumn("task", F.pmod(F.hash("country", "sex"), F.lit(n_tasks)))
+        cells.withColumn("task", F.pmod(F.hash("country", "sex"), F.lit(n_tasks)))
         .repartitionById(n_tasks, "task")
-        .withColumn("row_no", row_no)
-        .select("ref_year", "row_no", F.posexplode(with_header).alias("place", "fields"))
+        .groupBy("task", year.alias("ref_year"), "country", "sex")
+        .agg(F.map_from_entries(F.collect_list(F.struct(week, empty_as_null(F.col("deaths"))))).alias("by_week"))
+        .withColumn("row_no", F.row_number().over(Window.partitionBy("task", "ref_year").orderBy("country", "sex")))
+        .select("ref_year", "row_no", F.posexplode(_extract_lines()).alias("place", "fields"))
         .sortWithinPartitions("ref_year", "row_no", "place")
-        .selectExpr("ref_year", *(f"fields[{i}] AS field_{i}" for i in range(4 + len(WEEK_NUMBERS))))
+        .selectExpr("ref_year", *(f"fields[{i}] AS {name}" for i, name in enumerate(_EXTRACT_COLUMNS)))
     )
     csv_writer(lines).options(header=False, maxRecordsPerFile=0).partitionBy("ref_year").save(path)
 
 
 def read_yearly_extracts(spark: SparkSession, path: str) -> DataFrame:
     """What ``publish_yearly_extracts`` wrote, as one table with the columns ``w01`` to ``w53``."""
-    weeks = [f"w{week:02d}" for week in WEEK_NUMBERS]
-    schema = ", ".join(f"{name} string" for name in ("freq", "sex", "unit", "country", *weeks)) + ", ref_year int"
+    schema = ", ".join(f"{name} string" for name in _EXTRACT_COLUMNS) + ", ref_year int"
     lines = csv_reader(spark, schema).option("header", False).load(path)
-    return lines.where(F.col("freq") != "freq").select("ref_year", "country", "sex", *weeks)
+    return lines.where(F.col("freq") != "freq").select("ref_year", "country", "sex", *_WEEK_COLUMNS)

@@ -50,12 +50,15 @@ class StoredTable:
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The table as of this call; later commits do not change the returned DataFrame.
 
-        ``within`` holds values of key columns. Only the rows that match are merged and returned.
+        ``within`` holds values of key columns, among them the table's first. Only the rows that match are merged
+        and returned. Files are sorted by that first column, so the scan skips what lies outside its range.
         """
         commits = self._live_commits()
         rows = self._rows_of(commits)
         if within is not None:
-            rows = matching(rows, within)
+            leading = F.col(self._columns[0])
+            lowest, highest = within.agg(F.min(leading), F.max(leading)).first()
+            rows = matching(rows.where(leading.between(lowest, highest) | leading.isNull()), within.distinct())
         if self.merge and any(_kind_of(name) != _BASE for name in commits):
             rows = self.merge(rows)
         return rows.select(self._columns)
@@ -84,6 +87,8 @@ class StoredTable:
         number = max((int(name.partition("-")[0]) + 1 for name in self._commits()), default=0)
         # The random part keeps the files of a failed attempt apart from those of its retry.
         name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        if self.merge:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, self._columns[0]]))
         stamped = rows.select(*self._columns, F.lit(name).alias("commit"))
         stamped.write.partitionBy(*self.partition_by, "commit").parquet(self.path, mode="append")
         create_marker(self.spark, f"{self.path}/_commits/{name}")

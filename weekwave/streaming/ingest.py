@@ -48,7 +48,7 @@ class CellIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Rows are stored before their ids. A batch that comes again finds its rows and only redoes the ids.
         is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(_id_bit()) == 0
-        seen = self._seen.read(within=batch.select("word").distinct())
+        seen = self._seen.read(within=batch.select("word"))
         stored = self._cells.commit(parse_cells(batch.distinct().join(seen, "word", "left").where(is_new)), batch_id)
         self._seen.commit(_merge_words(stored.select(_id_word(), _id_bit().alias("bits"))))
 
@@ -93,7 +93,7 @@ class DailyPublications(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched_days = self._words.commit(batch).select("published_on").distinct()
+        touched_days = self._words.commit(batch).select("published_on")
         self._days.commit(
             self._words.read(within=touched_days)
             .groupBy("published_on")

@@ -54,7 +54,7 @@ class LiveSeasonSummary(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         written = self._totals.commit(latest(batch, COUNTRY_WEEK, ["deaths", *PUBLICATION_ORDER]))
-        totals = with_calendar(self._totals.read(within=written.select("country").distinct()))
+        totals = with_calendar(self._totals.read(within=written.select("country")))
         self._summary.commit(season_summary(monthly_means(totals)))
 
     def read(self) -> DataFrame:

@@ -22,10 +22,10 @@ def test_unloadable_lines_are_quarantined_with_their_reason(spark, tmp_path):
     texts = {1: ["country,2021-W01", 'AA,"1,5"', "AA", "", "AA,1,2"], 2: ["geo,2021-W01", "AA,1"], 3: ["sex,country"]}
     lines = [(file_id, no, text) for file_id, own in texts.items() for no, text in enumerate(own, 1)] + [(4, 2, "AA,1")]
     files = table(spark, "extract_files", [(file_id, "office", "f.csv", START) for file_id in range(1, 6)])
-    verdicts = screen_releases(files, table(spark, "extract_lines", lines), str(tmp_path / "q"))
+    verdicts = screen_releases(files, table(spark, "extract_lines", lines), str(tmp_path))
 
     assert [row[1] for row in rows(verdicts)] == ["ok", "no_key", "no_weeks", "empty", "empty"]
-    assert rows(spark.read.parquet(str(tmp_path / "q")).drop("line_text")) == [
+    assert rows(spark.read.parquet(str(tmp_path / "line_quarantine")).drop("line_text")) == [
         (1, 3, "short_line"),
         (1, 5, "long_line"),
         (2, 1, "no_key"),
@@ -36,10 +36,10 @@ def test_unloadable_lines_are_quarantined_with_their_reason(spark, tmp_path):
 
 
 def test_yearly_extracts_are_valid_input_for_the_analysis(spark, tmp_path):
-    path = tmp_path / "extracts"
-    publish_yearly_extracts(feed(spark, [cell(1, "1", week="2019-W01")]), str(path))
+    path = tmp_path / "yearly_extracts"
+    publish_yearly_extracts(feed(spark, [cell(1, "1", week="2019-W01")]), str(tmp_path))
     cells = [cell(i, f" {i},0", f"C{i:02d}", f"{2020 + i % 2}-W{i:02d}") for i in range(1, 54)]
-    publish_yearly_extracts(feed(spark, cells), str(path))
+    publish_yearly_extracts(feed(spark, cells), str(tmp_path))
 
     assert sorted(folder.name for folder in path.glob("ref_year=*")) == ["ref_year=2020", "ref_year=2021"]
     parts = list(path.glob("ref_year=2021/part-*"))

@@ -3,9 +3,10 @@
 Every ingredient is a median, so neither an epidemic nor a mistyped cell carries into the next year.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekwave.functions.arrays import median_of_sorted
 from weekwave.operators.totals import COUNTRY_WEEK
 from weekwave.workspace import checkpointed
 
@@ -19,7 +20,7 @@ TREND_DAMPING = 0.5
 
 
 def _weekly_profile(history: DataFrame) -> DataFrame:
-    """``factor`` per country and week number: the usual ratio of that week to its year's median."""
+    """Per country, ``factors``: a map from week number to the usual ratio of that week to its year's median."""
     year = Window.partitionBy("country", "year")
     offset = F.col("offset")
     weight = PROFILE_REACH + 1 - F.abs(offset)
@@ -32,23 +33,28 @@ def _weekly_profile(history: DataFrame) -> DataFrame:
         .groupBy("country", (F.pmod(F.col("week_num") + offset - 1, F.lit(FORECAST_WEEKS)) + 1).alias("week_num"))
         .agg((F.sum(F.col("ratio") * weight).cast("double") / F.sum(weight)).alias("factor"))
         .where(F.col("factor") > 0)
+        .groupBy("country")
+        .agg(F.map_from_entries(F.collect_list(F.struct("week_num", "factor"))).alias("factors"))
     )
 
 
-def _level_and_growth(adjusted: DataFrame) -> DataFrame:
-    """Per country: the median of the latest adjusted totals, the time it stands for, and the yearly growth."""
+def _factor(week_num: Column) -> Column:
+    return F.coalesce(F.try_element_at(F.col("factors"), week_num), F.lit(1.0))
+
+
+def _recent_past(history: DataFrame) -> DataFrame:
+    """Per country: its latest year's worth of totals, the time they stand for, and its usual yearly growth."""
     same_week = Window.partitionBy("country", "week_num").orderBy("year")
-    growth = F.log(F.col("adjusted") / F.lag("adjusted").over(same_week)) / (
-        F.col("year") - F.lag("year").over(same_week)
-    )
-    age = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("time")))
+    years_apart = F.col("year") - F.lag("year").over(same_week)
+    growth = F.log(F.col("size") / F.lag("size").over(same_week)) / years_apart
+    age = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("year"), F.desc("week_num")))
     is_recent = F.col("age") <= FORECAST_WEEKS
     return (
-        adjusted.withColumns({"growth": growth, "age": age})
+        history.withColumns({"growth": growth, "age": age})
         .groupBy("country")
         .agg(
-            F.median(F.when(is_recent, F.col("adjusted"))).alias("level"),
-            F.median(F.when(is_recent, F.col("time"))).alias("level_time"),
+            F.collect_list(F.when(is_recent, F.struct("week_num", "size"))).alias("recent"),
+            F.median(F.when(is_recent, F.col("year") + F.col("week_num") / FORECAST_WEEKS)).alias("recent_time"),
             F.coalesce(F.median("growth"), F.lit(0.0)).alias("growth"),
             F.count("*").alias("n_weeks"),
             F.max("year").alias("last_year"),
@@ -58,25 +64,22 @@ def _level_and_growth(adjusted: DataFrame) -> DataFrame:
 
 def forecast_year(totals: DataFrame, year: int, min_weeks: int = 104) -> DataFrame:
     """Weeks 1-52 of ``year`` from earlier weeks only, for the countries that still reported the year before."""
-    week = F.col("week_num")
-    factor = F.coalesce("factor", F.lit(1.0))
     # One is added to every count, and taken off the forecast, so that weeks without deaths have ratios too.
     history = (
         totals.where(F.col("year") < year)
         .select("country", "year", "week_num", (F.greatest("deaths", F.lit(0)) + 1.0).alias("size"))
         .repartition("country")
     )
-    profile = _weekly_profile(history)
-    adjusted = history.join(profile, ["country", "week_num"], "left").withColumns(
-        {"adjusted": F.col("size") / factor, "time": F.col("year") + week / FORECAST_WEEKS}
-    )
-    years_ahead = F.least(year + week / FORECAST_WEEKS - F.col("level_time"), F.lit(2.0))
-    size = F.col("level") * F.exp(TREND_DAMPING * F.col("growth") * years_ahead) * factor
+    week = F.col("week_num")
+    years_ahead = F.least(year + week / FORECAST_WEEKS - F.col("recent_time"), F.lit(2.0))
+    size = F.col("level") * F.exp(TREND_DAMPING * F.col("growth") * years_ahead) * _factor(week)
     return (
-        _level_and_growth(adjusted)
+        _recent_past(history)
         .where((F.col("n_weeks") >= min_weeks) & (F.col("last_year") == year - 1))
+        .join(_weekly_profile(history), "country", "left")
+        .withColumn("adjusted", F.sort_array(F.transform("recent", lambda row: row["size"] / _factor(row["week_num"]))))
+        .withColumn("level", median_of_sorted(F.col("adjusted")))
         .withColumn("week_num", F.explode(F.sequence(F.lit(1), F.lit(FORECAST_WEEKS))))
-        .join(profile, ["country", "week_num"], "left")
         .select(
             "country",
             F.format_string(f"{year:04d}-W%02d", week).alias("week_label"),

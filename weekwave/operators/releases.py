@@ -21,7 +21,7 @@ MAX_SHARDS = 8192
 
 
 def join_per_file(lines: DataFrame, per_file: DataFrame) -> DataFrame:
-    """Give each line its file's row of ``per_file``, which grows with the data and is never broadcast.
+    """Give each line its file's row of ``per_file``, which grows with the data, by a shuffle join.
 
     The join key is salted by line number, so a huge file spreads over many tasks, and a file's row is
     copied only to the shards that it really has.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from weekwave.functions.arrays import median_of_sorted
 from weekwave.functions.seasons import comparable
 from weekwave.functions.weeks import iso_label
 from weekwave.operators.filtering import computed_once
@@ -14,12 +15,6 @@ def _in_week_order() -> WindowSpec:
     return Window.partitionBy("country").orderBy("week_index")
 
 
-def _median_of_sorted(values: Column) -> Column:
-    size = F.size(values)
-    lower, upper = F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
-    return (lower.cast("double") + upper) / 2
-
-
 def reporting_gaps(totals: DataFrame) -> DataFrame:
     """The runs of ISO weeks without a total that lie between two totals of a country."""
     week, following = F.col("week_index"), F.col("next_index")
@@ -64,12 +59,12 @@ def local_outliers(totals: DataFrame, reach: int = 6, min_totals: int = 7, toler
     windows = totals.withColumn("nearby", F.collect_list("deaths").over(_in_week_order().rangeBetween(-reach, reach)))
     suspects = (
         computed_once(windows.where(F.size(nearby) >= min_totals), nearby=F.sort_array(nearby))
-        .withColumn("local_median", _median_of_sorted(nearby))
+        .withColumn("local_median", median_of_sorted(nearby))
         .where(distance > tolerance)
     )
     return (
         computed_once(suspects, deviations=F.sort_array(F.transform(nearby, lambda total: F.abs(total - median))))
-        .withColumn("local_mad", _median_of_sorted(F.col("deviations")))
+        .withColumn("local_mad", median_of_sorted(F.col("deviations")))
         .where(distance > tolerance * F.col("local_mad"))
         .select("country", "week_label", "deaths", "local_median", "local_mad")
     )

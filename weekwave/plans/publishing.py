@@ -1,4 +1,7 @@
-"""Batch jobs that rebuild a stored output from the feed or the releases. A rerun replaces the output."""
+"""Batch jobs that rebuild a stored output from the feed or the releases.
+
+Each writes subfolders of its own in ``output_dir``. A rerun replaces those and touches nothing else there.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,20 +43,20 @@ def split_feed(feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def store_revision_history(feed: DataFrame, path: str) -> DataFrame:
-    """Write the version history of every cell and return the stored table."""
-    return _replace(revision_history(feed), path)
+def store_revision_history(feed: DataFrame, output_dir: str) -> DataFrame:
+    """Write the version history of every cell to ``revision_history/`` and return the stored table."""
+    return _replace(revision_history(feed), f"{output_dir}/revision_history")
 
 
-def screen_releases(files: DataFrame, lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the lines that cannot be loaded to a quarantine and return the verdict on each file."""
-    _replace(refused_lines(files, lines), quarantine_path)
+def screen_releases(files: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
+    """Write the lines that cannot be loaded to ``line_quarantine/`` and return the verdict on each file."""
+    _replace(refused_lines(files, lines), f"{output_dir}/line_quarantine")
     return validate_releases(files, lines)
 
 
-def summarise_releases(lines: DataFrame, path: str) -> DataFrame:
-    """Write a season summary per release and country as CSV and return the stored table."""
-    keys = ("file_id", "country")
+def summarise_releases(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Write a season summary per release and country to ``release_summaries/`` as CSV and return it."""
+    keys, path = ("file_id", "country"), f"{output_dir}/release_summaries"
     summaries = season_summary(monthly_means(parse_cells(release_cells(lines)), keys), keys)
     csv_writer(summaries).save(path)
     return csv_reader(lines.sparkSession, summaries.schema).load(path)
@@ -73,8 +76,8 @@ def _extract_lines() -> Column:
     return F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
 
 
-def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
-    """Write the latest cells as wide CSV, one ``ref_year=YYYY`` folder per year, ready for ``read_wide_csv``.
+def publish_yearly_extracts(feed: DataFrame, output_dir: str) -> None:
+    """Write the latest cells as wide CSV to ``yearly_extracts/ref_year=YYYY/``, each ready for ``read_wide_csv``.
 
     Every year has its own header, which Spark's writer cannot produce. So series are dealt to tasks by an
     explicit number, and each task's first row of a year is preceded by that year's header as one more
@@ -93,11 +96,13 @@ def publish_yearly_extracts(feed: DataFrame, path: str) -> None:
         .sortWithinPartitions("ref_year", "row_no", "place")
         .selectExpr("ref_year", *(f"fields[{i}] AS {name}" for i, name in enumerate(_EXTRACT_COLUMNS)))
     )
-    csv_writer(lines).options(header=False, maxRecordsPerFile=0).partitionBy("ref_year").save(path)
+    csv_writer(lines).options(header=False, maxRecordsPerFile=0).save(
+        f"{output_dir}/yearly_extracts", partitionBy="ref_year"
+    )
 
 
-def read_yearly_extracts(spark: SparkSession, path: str) -> DataFrame:
+def read_yearly_extracts(spark: SparkSession, output_dir: str) -> DataFrame:
     """What ``publish_yearly_extracts`` wrote, as one table with the columns ``w01`` to ``w53``."""
     schema = ", ".join(f"{name} string" for name in _EXTRACT_COLUMNS) + ", ref_year int"
-    lines = csv_reader(spark, schema).option("header", False).load(path)
+    lines = csv_reader(spark, schema).option("header", False).load(f"{output_dir}/yearly_extracts")
     return lines.where(F.col("freq") != "freq").select("ref_year", "country", "sex", *_WEEK_COLUMNS)

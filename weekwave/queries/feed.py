@@ -71,9 +71,9 @@ CELL_REVISION_HISTORY_SQL = """
 
 def wide_extract_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed's latest cells as yearly wide CSV files and return them as read back."""
-    path = new_folder(spark, "yearly-extracts")
-    publish_yearly_extracts(load_feed(spark, data_dir), path)
-    return read_yearly_extracts(spark, path)
+    output_dir = new_folder(spark, "yearly-extracts")
+    publish_yearly_extracts(load_feed(spark, data_dir), output_dir)
+    return read_yearly_extracts(spark, output_dir)
 
 
 _WEEK_COLUMNS = ", ".join(

@@ -5,10 +5,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, cell, feed, rows, run_sql
+from tests.support import START, assert_same_rows, cell, feed, rows, run_sql, table, written_lines
 from weekwave.operators.ordering import sorted_evenly, with_neighbour, with_position
 from weekwave.operators.revisions import revision_history
+from weekwave.plans.results import RANGE_SCHEMA, ResultFolder
 from weekwave.queries.feed import CELL_REVISION_HISTORY_SQL
+from weekwave.queries.series import series_points
 from weekwave.sources.tables import load_feed
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -34,6 +36,18 @@ def test_sorting_spreads_a_hot_value(spark):
     assert ordered.task.value_counts().max() < 20_000
 
 
+def test_points_are_delivered_by_country_then_date(spark, messy_dir):
+    keys = [(row.country, row.date) for row in series_points(spark, messy_dir).collect()]
+    assert keys == sorted(keys)
+
+
+def test_ranges_are_written_widest_first_with_ties_by_country(spark, tmp_path):
+    ranges = [("UK", None, None, None), (None, 3.0, 1.0, 2.0), ("BB", 3.0, 1.0, 2.0 + 1e-9), ("AA", 3.0, 1.0, 2.0)]
+    ResultFolder(spark, str(tmp_path)).write_range(table(spark, RANGE_SCHEMA, [*ranges, ("ZZ", 9.0, 1.0, 8.0)]))
+    countries = [line.split(",")[0] for line in written_lines(tmp_path / "seasonality")]
+    assert [country for country in countries if country != "country"] == ["ZZ", "AA", "BB", "", "UK"]
+
+
 @pytest.mark.parametrize("hot_cell_rows", [1, 1000])
 def test_a_version_starts_only_when_the_text_changes(spark, hot_cell_rows):
     cells = [cell(1, None), cell(2, "5"), cell(2, "5"), cell(3, "5"), cell(5, "5", day=4), cell(4, "5 "), cell(6, None)]

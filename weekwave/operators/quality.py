@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import cell_class, count_of
+from weekwave.functions.id_bits import id_bit, id_word
 from weekwave.functions.weeks import is_iso_week
 from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, latest
@@ -29,13 +30,13 @@ def refusal_reason() -> Column:
 
 def quality_profile(feed: DataFrame) -> DataFrame:
     """Per country: rows, repeated deliveries, rows per ``cell_class`` and the commonest unreadable text."""
-    is_unreadable = F.col("class") != "readable"
     texts = (
-        feed.groupBy("cell_id", "country", "deaths")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("class", cell_class(F.col("deaths")))
-        .groupBy("country", "class", F.when(is_unreadable, F.col("deaths")).alias("text"))
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_cells"))
+        feed.withColumn("class", cell_class(F.col("deaths")))
+        .withColumn("text", F.when(F.col("class") != "readable", F.col("deaths")))
+        .groupBy("country", "class", "text", id_word())
+        .agg(F.count("*").alias("n_rows"), F.bit_count(F.bit_or(id_bit())).alias("n_cells"))
+        .groupBy("country", "class", "text")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_cells").alias("n_cells"))
     )
     n_rows = F.col("n_rows")
     return texts.groupBy("country").agg(

@@ -1,13 +1,13 @@
 """Taking in the feed: each publication once, and what each day brought.
 
-A repeat may arrive years after its original, so no id can be forgotten. Ids are remembered as bits, 64
-neighbouring ids to a word, which is exact and far smaller than a row per id.
+A repeat may arrive years after its original, so no id can be forgotten. Each is remembered as one bit.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of
+from weekwave.functions.id_bits import id_bit, id_word
 from weekwave.functions.weeks import week_date
 from weekwave.operators.reshape import parse_cells
 from weekwave.sources.stored_table import StoredTable, keep_latest
@@ -17,14 +17,6 @@ from weekwave.streaming.job import StreamJob
 LATE_AFTER_DAYS = 60
 
 
-def _id_word() -> Column:
-    return F.shiftright("cell_id", 6).alias("word")
-
-
-def _id_bit() -> Column:
-    return F.expr("shiftleft(1L, int(cell_id & 63))")
-
-
 def _merge_words(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
 
@@ -43,14 +35,14 @@ class CellIngest(StreamJob):
         self._seen = StoredTable(spark, f"{folder}/seen_ids", "word bigint, bits bigint", _merge_words)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.select("cell_id", "country", "sex", "week_label", "published_at", "deaths", _id_word())
+        return stream.select("cell_id", "country", "sex", "week_label", "published_at", "deaths", id_word())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Rows are stored before their ids. A batch that comes again finds its rows and only redoes the ids.
-        is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(_id_bit()) == 0
+        is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(id_bit()) == 0
         seen = self._seen.read(within=batch.select("word"))
         stored = self._cells.commit(parse_cells(batch.distinct().join(seen, "word", "left").where(is_new)), batch_id)
-        self._seen.commit(_merge_words(stored.select(_id_word(), _id_bit().alias("bits"))))
+        self._seen.commit(_merge_words(stored.select(id_word(), id_bit().alias("bits"))))
 
     def read(self) -> DataFrame:
         return self._cells.read()
@@ -84,10 +76,10 @@ class DailyPublications(StreamJob):
         return (
             stream.withColumn("published_on", F.to_date("published_at"))
             .withColumn("delay", F.datediff("published_on", week_date(F.col("week_label"))))
-            .groupBy("published_on", _id_word())
+            .groupBy("published_on", id_word())
             .agg(
                 F.count("*").alias("n_rows"),
-                *(F.bit_or(F.when(c, _id_bit()).otherwise(0)).alias(name) for name, c in zip(self._COUNTED, counted)),
+                *(F.bit_or(F.when(c, id_bit()).otherwise(0)).alias(name) for name, c in zip(self._COUNTED, counted)),
                 F.max(delay).alias("max_delay_days"),
             )
         )

@@ -21,6 +21,9 @@ _AXES = 11
 _QUARTILES = [0.25, 0.5, 0.75]
 _FAN_OUT = len(_QUARTILES) + 1
 
+# A level with at most this many cells is broadcast. Deeper ones have enough cells to shuffle evenly.
+_MAX_BROADCAST_CELLS = 1 << 16
+
 # The distances held in memory at once while a cell is searched.
 _BLOCK_ENTRIES = 1 << 20
 
@@ -110,13 +113,19 @@ def _top(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.select("country", position.alias("position"), "neighbour", "distance").where(f"position <= {k}")
 
 
-def _nearest_among(shapes: DataFrame, k: int, cell_size: int, slack: float) -> DataFrame:
+def _grow_tree(shapes: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Each shape as a point in a cell of about ``cell_size`` or fewer, and the splits of every level."""
     points = shapes.select("country", _in_wave_axes().alias("point"), F.lit(0).cast("long").alias("cell"))
     levels = []
-    for _ in range(math.ceil(math.log(max(shapes.count() / cell_size, 1), _FAN_OUT))):
-        levels.append(checkpointed(_split_cells(points)))
+    for depth in range(math.ceil(math.log(max(shapes.count() / cell_size, 1), _FAN_OUT))):
+        splits = checkpointed(_split_cells(points))
+        levels.append(F.broadcast(splits) if _FAN_OUT**depth <= _MAX_BROADCAST_CELLS else splits)
         points = checkpointed(_descend(points, levels[-1]))
+    return points, levels
 
+
+def _nearest_among(shapes: DataFrame, k: int, cell_size: int, slack: float) -> DataFrame:
+    points, levels = _grow_tree(shapes, cell_size)
     at_home = _top(_search(points.withColumn("radius", F.lit(math.inf)), points, k), k)
     if not levels:
         return at_home
@@ -151,11 +160,10 @@ def nearest_shapes(shapes: DataFrame, k: int = 5, cell_size: int = 2048, slack:
     shapes = checkpointed(shapes)
     copy_no = F.row_number().over(Window.partitionBy("profile").orderBy("country"))
     searched = checkpointed(shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    crowded = searched.where(F.col("copy_no") > k).select("profile")
-    twins = searched.where(F.col("copy_no") <= k).join(crowded, "profile", "left_semi")
+    twins = searched.where(F.col("copy_no") <= k).withColumnsRenamed({"country": "neighbour", "copy_no": "position"})
     copies = (
         shapes.join(searched, "country", "left_anti")
-        .join(twins.withColumnsRenamed({"country": "neighbour", "copy_no": "position"}), "profile")
+        .join(twins, "profile")
         .select("country", "position", "neighbour", F.lit(0.0).alias("distance"))
     )
     return _nearest_among(searched, k, cell_size, slack).unionByName(copies)

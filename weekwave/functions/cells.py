@@ -14,15 +14,19 @@ _MARKER = r"\A\s*+:"
 _FLAGGED = r"\A\s*+\d++ [a-z]++\s*+\z"
 
 
+def starts_with_digit(text: Column) -> Column:
+    """Two comparisons: the colon follows the nine in code-point order."""
+    return (text >= "0") & (text < ":")
+
+
 def _bare_integer(text: Column) -> Column:
     """Text made of digits alone as an int, else null.
 
     Once both ends are known to be digits the cast has no sign or padding to forgive, so it is exact, at half
     the cost of a regular expression. Markers and fractions are kept from it because a cast is slow to fail.
     """
-    starts_with_digit = (text >= "0") & (text < ":")
     ends_with_digit = F.lit("0123456789").contains(F.substring(text, -1, 1))
-    return F.when(starts_with_digit & ends_with_digit & ~text.contains("."), text.try_cast("int"))
+    return F.when(starts_with_digit(text) & ends_with_digit & ~text.contains("."), text.try_cast("int"))
 
 
 def count_of(cell: Column) -> Column:

@@ -7,7 +7,7 @@ so a regular week never leaves its year. Anything that measures distance between
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weekwave.functions.cells import count_of
+from weekwave.functions.cells import count_of, starts_with_digit
 
 WEEKS_PER_YEAR = 365.25 / 7
 WEEK_NUMBERS = range(1, 54)
@@ -45,7 +45,8 @@ def week_parts(label: Column) -> dict[str, Column]:
     """The ``year`` text, ``week_num`` and default ``date`` of any label; what cannot be read is null."""
     year, week = year_text(label), week_number(label)
     # The only four characters that cast to a date are four digits, which give 1 January of that year.
-    return {"year": year, "week_num": week, "date": F.date_add(year.try_cast("date"), (week - 1) * 7)}
+    new_year = F.when(starts_with_digit(label), year.try_cast("date"))
+    return {"year": year, "week_num": week, "date": F.date_add(new_year, (week - 1) * 7)}
 
 
 def week_date(label: Column) -> Column:

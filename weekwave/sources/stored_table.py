@@ -1,11 +1,11 @@
 """A Parquet table that takes upserts, for jobs that run batch after batch.
 
-A batch adds a folder with only the rows that it changes, so its cost does not grow with the table. Reading
-merges those folders, and every so often the merged rows are written as a new base. A folder counts only once
+A batch adds a folder with only the rows that it changes, instead of rewriting the table. Reading merges those
+folders, and after ``compact_after`` of them the merged rows are written as a new base. A folder counts only once
 its marker file exists: a job that dies while writing leaves the table as it was.
 
-One job writes a table at a time. Nothing is ever deleted; folders from before the newest base are no longer
-read and can be left to the storage's retention rules.
+One job writes a table at a time. Nothing is ever deleted here; folders from before the newest base are no
+longer read, and whoever looks after the storage may remove them.
 """
 
 import uuid

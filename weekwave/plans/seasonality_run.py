@@ -16,6 +16,7 @@ from weekwave.operators.series import chart_points
 from weekwave.plans.results import ResultFolder
 from weekwave.sources.country_names import european_names
 from weekwave.sources.csv_files import read_wide_csv
+from weekwave.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -49,22 +50,23 @@ def run_seasonality(
     """Analyse the wide CSV at ``input_path`` and replace every result in ``output_dir``.
 
     ``names`` is a ``(country, country_name)`` table for the report; the built-in one is the default.
-    Only the small monthly table is cached: reading the input again for the charts is cheaper than
+    Only the small monthly table is checkpointed: reading the input again for the charts is cheaper than
     holding all of its cells.
     """
     results = ResultFolder(spark, output_dir, settings.panel_format, settings.single_report_file)
     names = european_names(spark) if names is None else names
     cells = parse_wide(read_wide_csv(spark, input_path, **settings.csv_options))
-    monthly = monthly_means(cells).persist()
-    summary = season_summary(monthly, seasons=settings.seasons, threshold=settings.threshold)
-    try:
+
+    def write_tables_and_report() -> None:
+        monthly = checkpointed(monthly_means(cells))
+        summary = season_summary(monthly, seasons=settings.seasons, threshold=settings.threshold)
         _side_by_side(
             spark,
             lambda: results.write_monthly(monthly),
             lambda: results.write_summary(summary),
             lambda: results.write_report(summary, names, settings.wording),
-            lambda: results.write_panels(chart_points(cells, layout=settings.layout)),
         )
-    finally:
-        monthly.unpersist()
+
+    points = chart_points(cells, layout=settings.layout)
+    _side_by_side(spark, write_tables_and_report, lambda: results.write_panels(points))
     return results

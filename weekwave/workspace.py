@@ -35,6 +35,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
+    """Compute ``df`` once into the shared folder and cut its lineage.
+
+    The shuffle files that led to it are released at once. Left to the garbage collector, those of a job with
+    many steps would pile up on the executors' disks.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    own_run = df.select("*")
+    result = own_run.checkpoint()
+    own_run._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return result
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a compressed table in the shared folder, for readers that need few of its columns."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,11 +1,13 @@
 """Numbering and neighbours across partitions, and the version history built on them."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, cell, feed, rows, run_sql, table, written_lines
+from weekwave.operators.joins import lookup
 from weekwave.operators.ordering import sorted_evenly, with_neighbour, with_position
 from weekwave.operators.revisions import revision_history
 from weekwave.plans.results import RANGE_SCHEMA, ResultFolder
@@ -65,3 +67,12 @@ def test_a_version_starts_only_when_the_text_changes(spark, hot_cell_rows):
 def test_hot_and_ordinary_cells_together_give_the_whole_history(spark, messy_dir):
     history = revision_history(load_feed(spark, messy_dir), hot_cell_rows=3)
     assert_same_rows(history.toArrow(), run_sql(CELL_REVISION_HISTORY_SQL, messy_dir))
+
+
+def test_a_lookup_spreads_a_hot_key_without_adaptive_execution(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    many = spark.range(8000).selectExpr("id", "if(id < 7990, null, id) AS key")
+    joined = lookup(many, table(spark, "key long, value string", [(None, "hot"), (7999, "cold")]), "key", "left")
+    placed = joined.select("value", F.spark_partition_id()).collect()
+    assert Counter(value for value, _ in placed) == {"hot": 7990, "cold": 1, None: 9}
+    assert max(Counter(task for _, task in placed).values()) < 3500

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import rows, table, totals_frame
+from weekwave.models import neighbours
 from weekwave.models.neighbours import nearest_shapes
 from weekwave.models.shapes import cluster_shapes
 from weekwave.queries import models
@@ -42,8 +43,23 @@ def recall(result, shapes):
     return hits / len(found)
 
 
-def test_neighbours_of_the_stored_countries(spark, any_dir):
+def test_neighbours_of_the_stored_countries_come_from_several_cells(spark, any_dir, monkeypatch):
+    cells, search = [], neighbours._search
+
+    def counting_search(visits, points, k):
+        cells.append(points.select("cell").distinct().count())
+        return search(visits, points, k)
+
+    monkeypatch.setattr(neighbours, "_search", counting_search)
     assert recall(models.similar_profiles_approx(spark, any_dir), true_shapes(any_dir)) >= 0.95
+    assert len(cells) == 2 and min(cells) > 1
+
+
+def test_a_crowd_of_equal_shapes_is_spread_over_tasks(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = nearest_shapes(as_table(spark, random_shapes(10, copies=800))).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in found.groupBy("task").count().collect()]
+    assert sum(sizes) == 5 * 810 > 2 * max(sizes)
 
 
 @pytest.mark.parametrize("options, least_recall", [({"slack": 1.0}, 1.0), ({}, 0.95)])

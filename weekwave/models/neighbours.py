@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekwave.models.per_series import ship_with_tasks
+from weekwave.operators.joins import lookup
 from weekwave.operators.partitioning import spread_by
 from weekwave.workspace import checkpointed
 
@@ -114,10 +115,10 @@ def _top(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _grow_tree(shapes: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Each shape as a point in a cell of about ``cell_size`` or fewer, and the splits of every level."""
+    """Each shape as a point in a cell of about ``cell_size`` or fewer, and the splits of one or more levels."""
     points = shapes.select("country", _in_wave_axes().alias("point"), F.lit(0).cast("long").alias("cell"))
     levels = []
-    for depth in range(math.ceil(math.log(max(shapes.count() / cell_size, 1), _FAN_OUT))):
+    for depth in range(math.ceil(math.log(max(shapes.count() / cell_size, _FAN_OUT), _FAN_OUT))):
         splits = checkpointed(_split_cells(points))
         levels.append(F.broadcast(splits) if _FAN_OUT**depth <= _MAX_BROADCAST_CELLS else splits)
         points = checkpointed(_descend(points, levels[-1]))
@@ -126,10 +127,7 @@ def _grow_tree(shapes: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataF
 
 def _nearest_among(shapes: DataFrame, k: int, cell_size: int, slack: float) -> DataFrame:
     points, levels = _grow_tree(shapes, cell_size)
-    at_home = _top(_search(points.withColumn("radius", F.lit(math.inf)), points, k), k)
-    if not levels:
-        return at_home
-    at_home = checkpointed(at_home)
+    at_home = checkpointed(_top(_search(points.withColumn("radius", F.lit(math.inf)), points, k), k))
     radius = F.coalesce("distance", F.lit(math.inf))
     visits = points.join(at_home.where(F.col("position") == k), "country", "left").select(
         "country",
@@ -161,9 +159,7 @@ def nearest_shapes(shapes: DataFrame, k: int = 5, cell_size: int = 2048, slack:
     copy_no = F.row_number().over(Window.partitionBy("profile").orderBy("country"))
     searched = checkpointed(shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     twins = searched.where(F.col("copy_no") <= k).withColumnsRenamed({"country": "neighbour", "copy_no": "position"})
-    copies = (
-        shapes.join(searched, "country", "left_anti")
-        .join(twins, "profile")
-        .select("country", "position", "neighbour", F.lit(0.0).alias("distance"))
+    copies = lookup(shapes.join(searched, "country", "left_anti"), twins, "profile").select(
+        "country", "position", "neighbour", F.lit(0.0).alias("distance")
     )
     return _nearest_among(searched, k, cell_size, slack).unionByName(copies)

@@ -1,12 +1,14 @@
 """Following the code list: areas inside areas, and codes replaced by other codes.
 
 Both link columns may hold chains of any length and cycles. They are followed by doubling, so a chain of
-n links takes about log2(n) passes, each a many-to-one join on the code list alone.
+n links takes about log2(n) passes, each a many-to-one join on the code list alone. The join is salted, since
+most codes may lead to the same one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekwave.operators.joins import lookup
 from weekwave.operators.totals import COUNTRY_WEEK
 from weekwave.workspace import checkpointed
 
@@ -21,10 +23,10 @@ def reachable(links: DataFrame) -> DataFrame:
     paths, leap = checkpointed(links.withColumn("steps", F.lit(1))), 1
     while not paths.where(F.col("is_start") & (F.col("steps") == leap)).isEmpty():
         leaps = paths.where(F.col("steps") == leap).select(F.col("code").alias("via"), "target")
-        longer = paths.withColumnRenamed("target", "via").join(leaps, "via").withColumn("steps", F.col("steps") + leap)
+        longer = lookup(paths.withColumnRenamed("target", "via"), leaps, "via")
         paths = checkpointed(
             paths.where("is_start")
-            .unionByName(longer.drop("via"))
+            .unionByName(longer.drop("via").withColumn("steps", F.col("steps") + leap))
             .groupBy("code", "target", "is_start")
             .agg(F.min("steps").alias("steps"))
         )
@@ -45,7 +47,7 @@ def current_codes(areas: DataFrame) -> DataFrame:
     while True:
         onward = pointers.toDF("target", "next_target", "next_links", "next_ended")
         pointers = checkpointed(
-            pointers.join(onward, "target", "left").select(
+            lookup(pointers, onward, "target", "left").select(
                 "country",
                 F.coalesce("next_target", "target").alias("target"),
                 (F.col("links") + F.coalesce("next_links", F.lit(0))).alias("links"),

@@ -35,9 +35,11 @@ def test_a_week_is_shared_between_its_months(spark):
 def test_consistency_tells_a_season_from_noise(spark):
     rng = np.random.default_rng(0)
     wave = 1 + 0.2 * np.cos(2 * np.pi * np.arange(417) / 52.18)
-    series = {"WAVE": rng.poisson(500 * wave), "NOISE": rng.poisson(3, 417), "FLAT": [9] * 417, "SHORT": wave[:140]}
+    series = {"WAVE": rng.poisson(500 * wave), "NOISE": rng.poisson(3, 417), "FLAT": [9] * 417, "SHORT": range(80)}
+    series["NEW"] = [4]
     found = {row.country: row for row in season_consistency(totals(spark, series)).collect()}
-    assert {country: row.is_seasonal for country, row in found.items()} == {"WAVE": True, "NOISE": False, "FLAT": False}
+    verdicts = {country: (row.n_years, row.is_seasonal) for country, row in found.items()}
+    assert verdicts == {"WAVE": (8, True), "NOISE": (8, False), "FLAT": (8, None), "SHORT": (1, None), "NEW": (0, None)}
     assert found["WAVE"].concordance > 0.9
     assert found["FLAT"].concordance is None
 

@@ -16,8 +16,8 @@ from weekwave.functions.weeks import WEEKS_PER_YEAR, iso_label
 from weekwave.models.per_series import Columns, fit_per_country
 from weekwave.operators.partitioning import spread_by
 
-# With fewer totals than this a season cannot be told from noise, and the seasonal part is zero.
-MIN_SEASONAL_WEEKS = 104
+# Each full year that repeats a time of year leaves this share of the doubt about its season.
+_DOUBT_PER_YEAR = 0.1
 
 # The season at a week borrows from weeks less than this far from the same time of year.
 _PHASE_REACH = 4
@@ -55,13 +55,25 @@ def _trend_smoother(weeks: int) -> Smoother:
     return partial(_loess, offset=offset, kernel=_tricube(offset), damping=1e-4)
 
 
-def _season_smoother(years: int) -> Smoother:
-    """A comb with one tooth per year: weeks count by how near they are in time of year, and in years."""
+def _comb(years: int) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets in years, and a kernel with a tooth per year: weeks count by nearness in time of year and in years."""
     reach = int(years * WEEKS_PER_YEAR) + _PHASE_REACH
     lag = np.arange(-reach, reach + 1)
     years_apart = np.rint(lag / WEEKS_PER_YEAR)
     offset, phase = years_apart / (years + 1), (lag - years_apart * WEEKS_PER_YEAR) / _PHASE_REACH
-    return partial(_loess, offset=offset, kernel=_tricube(offset) * _tricube(phase), damping=0.05)
+    return offset, _tricube(offset) * _tricube(phase)
+
+
+def _season_smoother(years: int) -> Smoother:
+    offset, kernel = _comb(years)
+    return partial(_loess, offset=offset, kernel=kernel, damping=0.05)
+
+
+def _season_support(reported: np.ndarray, years: int) -> np.ndarray:
+    """From 0 to 1, how well other years cover each week's time of year."""
+    offset, kernel = _comb(years)
+    other_years = _window_sums(reported, kernel * (offset != 0)) / kernel[offset == 0].sum()
+    return 1 - _DOUBT_PER_YEAR**other_years
 
 
 def _robustness(remainder: np.ndarray) -> np.ndarray:
@@ -74,20 +86,21 @@ def _decompose(series: Columns, trend_weeks: int, season_years: int, passes: int
     # The grid overhangs the data by half a year, so the yearly mean of the season is known at both ends.
     at = series["week_index"] - series["week_index"].min() + _HALF_YEAR
     level = np.median(series["deaths"])
-    values, weights, seasonal = np.zeros((3, at.max() + 1 + _HALF_YEAR))
-    values[at] = series["deaths"] - level
+    values, weights, seasonal, reported = np.zeros((4, at.max() + 1 + _HALF_YEAR))
+    values[at], reported[at] = series["deaths"] - level, 1
+    support = _season_support(reported, season_years)
     weights[at] = _robustness(values[at])
     smooth_trend, smooth_season = _trend_smoother(trend_weeks), _season_smoother(season_years)
     one_year = np.clip((WEEKS_PER_YEAR + 1) / 2 - np.abs(np.arange(-_HALF_YEAR, _HALF_YEAR + 1)), 0, 1)
 
     trend = smooth_trend(values, weights)
     for _ in range(passes):
-        if len(at) >= MIN_SEASONAL_WEEKS:
-            cycle = smooth_season(values - trend, weights)
-            seasonal = cycle - _window_sums(cycle, one_year) / one_year.sum()
+        cycle = smooth_season(values - trend, weights)
+        seasonal = support * (cycle - _window_sums(cycle, one_year) / one_year.sum())
         trend = smooth_trend(values - seasonal, weights)
         weights[at] = _robustness((values - trend - seasonal)[at])
-    return {**series, "trend": trend[at] + level, "seasonal": seasonal[at], "weight": weights[at]}
+    fitted = {"trend": trend + level, "seasonal": seasonal, "weight": weights, "season_support": support}
+    return {**series, **{name: on_grid[at] for name, on_grid in fitted.items()}}
 
 
 def evolving_decomposition(
@@ -95,14 +108,17 @@ def evolving_decomposition(
 ) -> DataFrame:
     """Split each total into ``trend + seasonal + remainder``; ``weight`` is near 0 for discounted outliers.
 
+    A season shows only by repeating, so it is scaled by ``season_support``: 0 where no other year covers that time
+    of year and nothing can be said, about 0.9 with one other year, and nearly 1 with more.
+
     ``trend_weeks`` and ``season_years`` say how far the two smoothers look each way. Fewer years let the
     seasonal pattern change faster.
     """
     parts = fit_per_country(
         spread_by(totals.select("country", "week_index", "deaths"), "country"),
         partial(_decompose, trend_weeks=trend_weeks, season_years=season_years, passes=passes),
-        "week_index int, deaths int, trend double, seasonal double, weight double",
+        "week_index int, deaths int, trend double, seasonal double, weight double, season_support double",
     )
-    remainder = F.col("deaths") - F.col("trend") - F.col("seasonal")
+    remainder = (F.col("deaths") - F.col("trend") - F.col("seasonal")).alias("remainder")
     week_label = iso_label(F.col("week_index")).alias("week_label")
-    return parts.select("country", week_label, "deaths", "trend", "seasonal", remainder.alias("remainder"), "weight")
+    return parts.select("country", week_label, "deaths", "trend", "seasonal", remainder, "weight", "season_support")

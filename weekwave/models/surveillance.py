@@ -2,11 +2,13 @@
 
 The method is that of Farrington et al. (1996) as revised by Noufaily et al. (2013), with harmonic seasons:
 a log-linear fit that is repeated with past outbreaks weighted down, and limits on the 2/3-power scale, where
-counts are nearly symmetric. Once a country has enough history, each year is judged by a model that has seen
-none of it.
+counts are nearly symmetric. Every week is judged by a model of earlier weeks only. Priors on the trend, the season
+and the dispersion carry a short history, whose limits are wide and narrow as it grows.
 """
 
+import math
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,10 +23,13 @@ HARMONICS = 2
 # Weeks whose standardised Anscombe residual is beyond this are discounted, on either side.
 OUTBREAK_RESIDUAL = 2.58
 
-# The yearly growth rate is shrunk as if it had this prior spread, so a short history cannot run away.
-GROWTH_SPREAD = 0.02
+# Prior spreads on the log scale: of the level, of the yearly growth rate, and of the first harmonic.
+LEVEL_SPREAD, GROWTH_SPREAD, SEASON_SPREAD = 10.0, 0.02, 0.2
 
-_ITERATIONS = 10
+# Beyond Poisson noise, weeks are expected to vary by this share of the level; that belief weighs so many weeks.
+PRIOR_VARIATION, PRIOR_WEEKS = 0.05, 4
+
+_MAX_ITERATIONS = 50
 
 
 def _design(week_index: np.ndarray) -> np.ndarray:
@@ -33,60 +38,70 @@ def _design(week_index: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
 
 
-def _fit(design: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Coefficients, their covariance and the dispersion, by iteratively reweighted least squares."""
-    coefficients = np.zeros(design.shape[1])
-    coefficients[0] = np.log(np.median(deaths) + 0.5)
-    prior = np.diag([1e-2, GROWTH_SPREAD**-2, *[1.0] * (2 * HARMONICS)])
-    start, powered = coefficients, np.cbrt(deaths) ** 2
-    for _ in range(_ITERATIONS):
+def _fit(design: np.ndarray, deaths: np.ndarray, max_iterations: int) -> tuple[np.ndarray, np.ndarray, float, bool]:
+    """Coefficients, their covariance, the dispersion and whether iteratively reweighted least squares converged."""
+    level = np.median(deaths) + 0.5
+    start = coefficients = np.log(level) * np.eye(design.shape[1])[0]
+    harmonic_spreads = np.tile(SEASON_SPREAD / np.arange(1, HARMONICS + 1), 2)
+    prior = np.diag(np.array([LEVEL_SPREAD, GROWTH_SPREAD, *harmonic_spreads]) ** -2)
+    prior_squares, powered = PRIOR_WEEKS * (1 + PRIOR_VARIATION**2 * level), np.cbrt(deaths) ** 2
+    for _ in range(max_iterations):
         mean = np.exp(design @ coefficients)
         residual = np.abs(1.5 * (powered - np.cbrt(mean) ** 2) / np.sqrt(np.cbrt(mean)))
         standardised = residual / max(1.4826 * np.sort(residual)[len(residual) // 2], 1.0)
         weights = np.where(standardised > OUTBREAK_RESIDUAL, np.maximum(standardised, 1) ** -2, 1.0)
-        dispersion = max(weights @ residual**2 / max(weights.sum() - len(coefficients), 1), 1.0)
+        freedom = max(weights.sum() - len(coefficients), 0)
+        dispersion = max((weights @ residual**2 + prior_squares) / (freedom + PRIOR_WEEKS), 1.0)
         information = (design.T * (weights * mean)) @ design / dispersion + prior
         score = design.T @ (weights * (deaths - mean)) / dispersion - prior @ (coefficients - start)
         step = np.linalg.solve(information, score)
         largest_move = np.abs(design @ step).max()
         coefficients = coefficients + step / max(largest_move, 1.0)
-        if largest_move < 1e-3:
+        if converged := largest_move < 1e-3:
             break
-    return coefficients, np.linalg.inv(information), dispersion
+    return coefficients, np.linalg.inv(information), dispersion, converged
+
+
+def _refits(year: np.ndarray) -> list[int]:
+    """The rows at which the model is fitted anew: with each year, and whenever the history has grown by half."""
+    grown = (1.5 ** np.arange(math.log(len(year), 1.5))).astype(int)
+    return sorted({*grown.tolist(), *(np.flatnonzero(np.diff(year)) + 1).tolist(), len(year)})
 
 
-def _expect(series: Columns, history_years: int, min_history: int) -> Columns:
+def _expect(series: Columns, history_years: int, max_iterations: int) -> Columns:
     order = np.argsort(series["week_index"])
     weeks = {name: column[order] for name, column in series.items()}
-    year, deaths, design = weeks["year"], weeks["deaths"].astype(float), _design(weeks["week_index"])
+    deaths, design = weeks["deaths"].astype(float), _design(weeks["week_index"])
     expected, variance, dispersion = np.full((3, len(deaths)), np.nan)
-    in_sample = np.zeros(len(deaths), dtype=bool)
-    for target in np.unique(year):
-        judged, nearby = year == target, (np.abs(year - target) <= history_years) & (deaths >= 0)
-        past = nearby & (year < target)
-        training = past if past.sum() >= min_history else nearby
-        if training.sum() >= min_history:
-            coefficients, covariance, dispersion[judged] = _fit(design[training], deaths[training])
+    n_history, converged = np.zeros(len(deaths), int), np.full(len(deaths), None)
+    for first, stop in pairwise(_refits(weeks["year"])):
+        history = np.flatnonzero(deaths[:first] >= 0)[-round(history_years * WEEKS_PER_YEAR) :]
+        if len(history):
+            judged = slice(first, stop)
+            fit = _fit(design[history], deaths[history], max_iterations)
+            coefficients, covariance, dispersion[judged], converged[judged] = fit
             expected[judged] = mean = np.exp(design[judged] @ coefficients)
             fit_error = np.sum(design[judged] @ covariance * design[judged], axis=1)
             variance[judged] = dispersion[judged] * mean + mean**2 * fit_error
-            in_sample[judged] = training[judged]
-    return {**weeks, "expected": expected, "variance": variance, "dispersion": dispersion, "in_sample": in_sample}
+            n_history[judged] = len(history)
+    model = {"expected": expected, "variance": variance, "dispersion": dispersion}
+    return {**weeks, **model, "n_history": n_history, "converged": converged}
 
 
 def expected_deaths(
-    totals: DataFrame, history_years: int = 5, min_history: int = 104, z_limit: float = 2.58
+    totals: DataFrame, history_years: int = 5, z_limit: float = 2.58, max_iterations: int = _MAX_ITERATIONS
 ) -> DataFrame:
     """Each total with its ``expected`` value, limits ``z_limit`` standard errors away, and ``is_alarm``.
 
-    The limits follow each country's own size, season and noise. A year with fewer than ``min_history``
-    totals in the ``history_years`` before it is fitted from the years around it and marked ``in_sample``;
-    if those have too few as well, the model's columns are null.
+    The limits follow each country's own size, season and noise. They come from its last ``n_history`` earlier
+    totals that are not negative, ``history_years`` years' worth at most. A country's very first total has none, and
+    null in the model's columns. ``converged`` is false where the fit was still moving after ``max_iterations``.
     """
     fitted = fit_per_country(
         spread_by(totals.select("country", "week_index", "year", "deaths"), "country"),
-        partial(_expect, history_years=history_years, min_history=min_history),
-        "week_index int, deaths int, expected double, variance double, dispersion double, in_sample boolean",
+        partial(_expect, history_years=history_years, max_iterations=max_iterations),
+        "week_index int, deaths int, expected double, variance double, dispersion double, n_history int, "
+        "converged boolean",
     )
     centre = F.pow("expected", 2 / 3)
     spread = 2 / 3 * F.sqrt("variance") / F.cbrt("expected")
@@ -99,6 +114,7 @@ def expected_deaths(
         F.when(lower < 0, 0.0).otherwise(F.pow(lower, 1.5)).alias("lower_limit"),
         F.pow(upper, 1.5).alias("upper_limit"),
         "dispersion",
-        "in_sample",
+        "n_history",
+        "converged",
         F.try_divide(F.pow(F.greatest("deaths", F.lit(0)), 2 / 3) - centre, spread).alias("z_score"),
     ).withColumn("is_alarm", F.col("deaths") > F.col("upper_limit"))

@@ -111,11 +111,12 @@ def week_of_year_profile(totals: DataFrame) -> DataFrame:
     )
 
 
-def season_consistency(totals: DataFrame, min_years: int = 3) -> DataFrame:
+def season_consistency(totals: DataFrame) -> DataFrame:
     """Whether a country's months come in the same order every year, by Friedman's test on its full years.
 
     Noise alone gives a small area a sizeable index, but not the same ranking year after year. ``concordance``
-    is Kendall's W, from 0 for unrelated rankings to 1 for equal ones, and null for a constant series.
+    is Kendall's W, from 0 for unrelated rankings to 1 for equal ones. Every country gets a row; with fewer than two
+    full years (``n_years``) or a constant series there is nothing to compare, and the statistics are null.
     """
     year = Window.partitionBy("country", "year")
     by_mean = year.orderBy("avg_deaths")
@@ -123,16 +124,14 @@ def season_consistency(totals: DataFrame, min_years: int = 3) -> DataFrame:
     rank = (F.rank().over(by_mean) + F.count("*").over(by_mean)) / 2 - 6.5
     months = (
         monthly_means(totals.repartition("country"), ("country", "year"))
-        .withColumns({"n_months": F.count("*").over(year), "rank": rank})
-        .where(F.col("n_months") == 12)
+        .withColumn("rank", F.when(F.count("*").over(year) == 12, rank))
         .groupBy("country", "month")
-        .agg(F.count("*").alias("n_years"), F.sum("rank").alias("total"), F.sum(F.col("rank") ** 2).alias("squares"))
+        .agg(F.count("rank").alias("years"), F.sum("rank").alias("total"), F.sum(F.col("rank") ** 2).alias("squares"))
     )
-    concordance = F.try_divide(F.sum(F.col("total") ** 2), F.sum(F.col("n_years") * F.col("squares")))
+    concordance = F.try_divide(F.sum(F.col("total") ** 2), F.sum(F.col("years") * F.col("squares")))
     return (
         months.groupBy("country")
-        .agg(F.max("n_years").cast("int").alias("n_years"), concordance.alias("concordance"))
-        .where(F.col("n_years") >= min_years)
+        .agg(F.max("years").cast("int").alias("n_years"), F.when(F.max("years") > 1, concordance).alias("concordance"))
         .withColumn("chi_squared", 11 * F.col("n_years") * F.col("concordance"))
-        .withColumn("is_seasonal", F.coalesce(F.col("chi_squared") > FRIEDMAN_LIMIT, F.lit(False)))
+        .withColumn("is_seasonal", F.col("chi_squared") > FRIEDMAN_LIMIT)
     )

@@ -91,8 +91,11 @@ SEASONALITY_CONSISTENCY_SQL = f"""
             FROM {monthly_sql(TOTALS, "country, year")} QUALIFY count(*) OVER (PARTITION BY country, year) = 12),
         months AS (
             SELECT country, count(*)::INT AS n_years, sum(place) AS total, sum(tied * tied - 1) AS ties
-            FROM ranked GROUP BY country, month)
-    SELECT country, n_years,
-        144 * var_pop(total) / nullif(n_years * n_years * (12 * 12 * 12 - 12) - n_years * sum(ties), 0) AS concordance,
-        11 * n_years * concordance AS chi_squared, coalesce(chi_squared > 24.725, false) AS is_seasonal
-    FROM months WHERE n_years >= 3 GROUP BY country, n_years"""
+            FROM ranked GROUP BY country, month),
+        scored AS (
+            SELECT country, n_years AS n, CASE WHEN n_years > 1 THEN 144 * var_pop(total)
+                / nullif(n_years * n_years * (12 * 12 * 12 - 12) - n_years * sum(ties), 0) END AS concordance
+            FROM months GROUP BY country, n_years)
+    SELECT country, coalesce(n, 0) AS n_years, concordance, 11 * n * concordance AS chi_squared,
+        chi_squared > 24.725 AS is_seasonal
+    FROM (SELECT DISTINCT country FROM {TOTALS}) LEFT JOIN scored USING (country)"""

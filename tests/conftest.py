@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -73,10 +75,10 @@ def stop_at_commit(monkeypatch):
     def arrange(n, takes_effect):
         commits = itertools.count(1)
 
-        def create_marker(spark, path):
+        def create_marker(spark, path, content):
             is_fatal = next(commits) == n
             if takes_effect or not is_fatal:
-                file_system.create_marker(spark, path)
+                file_system.create_marker(spark, path, content)
             if is_fatal:
                 raise RuntimeError("planned stop")
 

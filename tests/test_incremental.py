@@ -26,7 +26,7 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
     means.apply(feed(spark, [cell(1, "10"), cell(2, "20", week="2021-W20"), cell(3, "5", "BB")]))
     means.apply(feed(spark, [cell(4, "30", week="2021-W02")]))
     last_commit = max(tmp_path.glob("monthly/commit=*"))
-    assert rows(spark.read.parquet(str(last_commit))) == [("AA", 1, 2, 2, 20.0)]
+    assert rows(spark.read.parquet(str(last_commit)).drop("part")) == [("AA", 1, 2, 2, 20.0)]
 
 
 @pytest.mark.parametrize("commit_no", [1, 2])

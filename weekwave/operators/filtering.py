@@ -1,8 +1,12 @@
 """Filters written so that Spark plans them well."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_NAMED_KEYS = 256
+
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for costly expressions that are filtered on next.
@@ -17,3 +21,23 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
 def having(df: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in each of ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
     return df.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
+def _is_any_of(column: Column, values: Sequence[object]) -> Column:
+    """Equalities in a balanced tree. Parquet skips pages by each of them, but by an ``IN`` list only as a range."""
+    if len(values) < 2:
+        return column.eqNullSafe(values[0]) if values else F.lit(False)
+    middle = len(values) // 2
+    return _is_any_of(column, values[:middle]) | _is_any_of(column, values[middle:])
+
+
+def may_be_among(keys: DataFrame) -> Column:
+    """A condition that every value of a one-column table meets, and by which a scan can skip files and pages.
+
+    It names up to a few hundred values one by one, and more by their range. An exact join has to follow.
+    """
+    column = F.col(keys.columns[0])
+    values = [value for (value,) in keys.distinct().take(_MAX_NAMED_KEYS + 1)]
+    if len(values) <= _MAX_NAMED_KEYS:
+        return _is_any_of(column, values)
+    return column.between(*keys.agg(F.min(column), F.max(column)).first()) | column.isNull()

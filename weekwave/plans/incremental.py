@@ -2,7 +2,7 @@
 
 Each class has ``apply`` for a batch and ``read`` for the table. What wins is decided by publication time,
 never by arrival, so batches may come in any order and any number of times. After a stop, apply the
-interrupted batch again.
+interrupted batch again. ``buckets`` is the number of partitions by country and must stay the same for a folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,11 @@ from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER, latest
 from weekwave.operators.releases import PLACE_IN_FILE, RELEASE_ORDER, lines_near, release_cells
 from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK
-from weekwave.sources.stored_table import StoredTable, keep_latest
+from weekwave.sources.stored_table import BUCKETS, StoredTable, bucket_of, keep_latest
 
 _CELL_SCHEMA = "country string, sex string, week_label string, deaths string"
 _PUBLISHED_CELL_SCHEMA = f"{_CELL_SCHEMA}, cell_id bigint, published_at timestamp_ntz"
+_LATEST_WINS = keep_latest(CELL_KEY, PUBLICATION_ORDER)
 
 
 def _latest_cells(batch: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ class CurrentCells:
     publication that arrives later from bringing the cell back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._cells = StoredTable(spark, folder, _PUBLISHED_CELL_SCHEMA, keep_latest(CELL_KEY, PUBLICATION_ORDER))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self._cells = StoredTable(spark, folder, _PUBLISHED_CELL_SCHEMA, _LATEST_WINS, bucket_of("country", buckets))
 
     def apply(self, batch: DataFrame) -> None:
         self._cells.commit(_latest_cells(having(batch, *COUNTRY_WEEK)))
@@ -42,19 +43,23 @@ class CurrentCells:
 
 
 class CurrentMonthlyMeans:
-    """Monthly means over the current cells. A batch recomputes only the country-months that it touches."""
+    """Monthly means over the current cells. A batch recomputes only the country-months that it touches.
+
+    The cells are partitioned by month as well as by bucket, so a batch of recent weeks opens few of them.
+    """
 
     _KEY = ("country", "month")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._cells = StoredTable(
-            spark, f"{folder}/cells", f"{_PUBLISHED_CELL_SCHEMA}, month int", keep_latest(CELL_KEY, PUBLICATION_ORDER)
-        )
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 4):
+        bucket = bucket_of("country", buckets)
+        part = F.zeroifnull("month") * buckets + bucket
+        self._cells = StoredTable(spark, f"{folder}/cells", f"{_PUBLISHED_CELL_SCHEMA}, month int", _LATEST_WINS, part)
         self._means = StoredTable(
             spark,
             f"{folder}/monthly",
             "country string, month int, n_cells bigint, n_counts bigint, avg_deaths double",
             keep_latest(self._KEY),
+            bucket,
         )
 
     def apply(self, batch: DataFrame) -> None:
@@ -76,21 +81,22 @@ class ReleasedCells:
 
     _ORDER = (*RELEASE_ORDER, *PLACE_IN_FILE)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self._cells = StoredTable(
             spark,
             f"{folder}/cells",
             f"{_CELL_SCHEMA}, file_id bigint, published_at timestamp_ntz, line_no bigint, field_no int",
             keep_latest(CELL_KEY, self._ORDER),
+            bucket_of("country", buckets),
         )
-        self._ledger = StoredTable(spark, f"{folder}/loaded_files", "file_id bigint", keep_latest(["file_id"]))
+        self._ledger = StoredTable(spark, f"{folder}/loaded_files", "file_id bigint")
 
     def apply(self, files: DataFrame, lines: DataFrame) -> None:
         """Load the ``files`` that the ledger lacks. Cells go first, so a stop in between only repeats work."""
         pending = files.select(*RELEASE_ORDER).join(self.loaded_files(), "file_id", "left_anti")
         cells = having(release_cells(lines_near(pending, lines), pending), "country")
         self._cells.commit(latest(cells, CELL_KEY, ["deaths", *self._ORDER], self._ORDER))
-        self._ledger.commit(pending)
+        self._ledger.commit(pending.select("file_id").distinct())
 
     def loaded_files(self) -> DataFrame:
         return self._ledger.read()

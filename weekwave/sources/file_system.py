@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any storage that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +12,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a Hadoop glob pattern."""
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a Hadoop glob pattern."""
     file_system, located = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+    return bool(file_system.globStatus(located))
 
 
 def count_files(df: DataFrame) -> int:
@@ -20,7 +23,17 @@ def count_files(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it is an error if there already is one."""
+def create_marker(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small file that appears whole or not at all; it is an error if there already is one."""
+    file_system, located = _locate(spark, path)
+    draft = located.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(content.encode())
+    if file_system.exists(located) or not file_system.rename(draft, located):
+        raise FileExistsError(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
-    file_system.create(located, False).close()
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()

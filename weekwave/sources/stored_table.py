@@ -1,34 +1,64 @@
-"""A Parquet table that takes upserts, for jobs that run batch after batch.
+"""A partitioned Parquet table that takes upserts, for jobs that run batch after batch.
 
-A batch adds a folder with only the rows that it changes, instead of rewriting the table. Reading merges those
-folders, and after ``compact_after`` of them the merged rows are written as a new base. A folder counts only once
-its marker file exists: a job that dies while writing leaves the table as it was.
+A batch adds a folder with only its own rows to each partition that it touches, and reading merges the folders of
+a partition. When a partition has too many, its newest are rewritten as one, together with older ones only as far
+as those are not much larger. A row is thus rewritten a logarithmic number of times, and an untouched partition never.
 
-One job writes a table at a time. Nothing is ever deleted here; folders from before the newest base are no
-longer read, and whoever looks after the storage may remove them.
+A commit counts once its numbered marker exists, which lists the live folders: a job that dies while writing leaves
+the table as it was. One job writes a table at a time. Nothing is deleted here; whoever looks after the storage may
+remove the folders that the newest marker does not list, but must leave the markers.
 """
 
+import json
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekwave.operators.filtering import may_be_among
 from weekwave.operators.ordering import latest, matching
-from weekwave.sources.file_system import create_marker, find_paths
+from weekwave.sources.file_system import create_marker, exists, read_marker
 
-# Reduces the rows of all commits to the table's rows. Its input has a ``commit`` column that sorts by age.
+# Reduces the rows of consecutive commits to what they amount to. Its input has a ``commit`` column that sorts by age.
 Merge = Callable[[DataFrame], DataFrame]
 
-_BASE = "base"
+# The default number of key buckets. Choose more for a large table, and keep the number for the table's life.
+BUCKETS = 16
 
+# Files are sorted by the first column, and small pages let a read of a few keys skip the rest of a file.
+_ROWS_PER_PAGE = 1000
+# An older folder joins a rewrite if it has at most this many times the rows of the newer ones.
+_SIZE_RATIO = 2
 
-def _kind_of(commit: str) -> str:
-    """The middle part of a commit's name, which is ``<number>-<kind>-<attempt>``."""
-    return commit.split("-")[1]
+
+class Folder(NamedTuple):
+    """What one commit wrote to one partition."""
+
+    part: int
+    commit: str
+    n_rows: int
+
+
+class Version(NamedTuple):
+    """The live folders after a commit, oldest first, and the last batch with the folders that it wrote."""
+
+    number: int = 0
+    folders: Sequence[Folder] = ()
+    batch_id: int | None = None
+    batch_folders: Sequence[Folder] = ()
+
+    def partitions(self) -> list[list[Folder]]:
+        by_part = defaultdict(list)
+        for folder in self.folders:
+            by_part[folder.part].append(folder)
+        return list(by_part.values())
 
 
 def keep_latest(keys: Sequence[str], order: Sequence[str] = ("commit",)) -> Merge:
@@ -36,73 +66,125 @@ def keep_latest(keys: Sequence[str], order: Sequence[str] = ("commit",)) -> Merg
     return lambda rows: latest(rows, keys, [name for name in rows.columns if name not in (*keys, "commit")], order)
 
 
-@dataclass(frozen=True)
+def bucket_of(column: str, buckets: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(buckets))
+
+
+def _newest_of_like_size(folders: list[Folder]) -> list[Folder]:
+    first = len(folders) - 2
+    while first and folders[first - 1].n_rows <= _SIZE_RATIO * sum(folder.n_rows for folder in folders[first:]):
+        first -= 1
+    return folders[first:]
+
+
+@dataclass(frozen=True, eq=False)
 class StoredTable:
-    """Rows of ``schema`` under ``path``. Without a ``merge`` rule the table is append-only."""
+    """Rows of ``schema`` under ``path``. Without a ``merge`` rule the table is append-only.
+
+    ``part`` numbers a row's partition from its key columns and has at most a few thousand values.
+    ``folder_per`` names columns that also get a top-level folder for each of their values.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge | None = None
-    partition_by: Sequence[str] = ()
-    compact_after: int = 16
+    part: Column | None = None
+    folder_per: Sequence[str] = ()
+    compact_after: int = 8
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The table as of this call; later commits do not change the returned DataFrame.
 
-        ``within`` holds values of key columns, among them the table's first. Only the rows that match are merged
-        and returned. Files are sorted by that first column, so the scan skips what lies outside its range.
+        ``within`` holds values of key columns, among them the table's first and those that ``part`` uses. Only
+        their partitions are opened, and only the rows that match are merged and returned.
         """
-        commits = self._live_commits()
-        rows = self._rows_of(commits)
-        if within is not None:
-            leading = F.col(self._columns[0])
-            lowest, highest = within.agg(F.min(leading), F.max(leading)).first()
-            rows = matching(rows.where(leading.between(lowest, highest) | leading.isNull()), within.distinct())
-        if self.merge and any(_kind_of(name) != _BASE for name in commits):
-            rows = self.merge(rows)
-        return rows.select(self._columns)
+        partitions, keys = self._current().partitions(), None
+        if within is not None and partitions:
+            keys = within.distinct()
+            touched = {part for (part,) in within.select(self._part).distinct().collect()}
+            partitions = [folders for folders in partitions if folders[0].part in touched]
+            is_near = may_be_among(within.select(self._columns[0]))
+
+        def rows_of(chosen: list[list[Folder]]) -> DataFrame:
+            rows = self._scan([folder for folders in chosen for folder in folders])
+            return rows if keys is None else matching(rows.where(is_near), keys)
+
+        settled = rows_of([folders for folders in partitions if len(folders) == 1]).select(self._columns)
+        layered = [folders for folders in partitions if len(folders) > 1]
+        return settled.union(self._merged(rows_of(layered))) if layered else settled
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored, so that a next step need not compute them again.
 
-        Nothing is added if the table already has a commit with this ``batch_id``.
+        ``rows`` must be merged among themselves. Nothing is added if ``batch_id`` is that of the last commit.
         """
-        kind = "delta" if batch_id is None else f"batch{batch_id}"
-        earlier = [name for name in self._commits() if batch_id is not None and _kind_of(name) == kind]
-        stored = self._rows_of(earlier or [self._write(rows, kind)])
-        if self.merge and len(self._live_commits()) > self.compact_after:
-            self.compact()
-        return stored.select(self._columns)
-
-    def compact(self) -> None:
-        """Write the merged rows as a new base, so that reads no longer open the folders before it."""
-        self._write(self.read(), _BASE)
+        version = self._current()
+        if batch_id is None or batch_id != version.batch_id:
+            added = self._write(rows, version.number + 1)
+            version = self._publish(Version(version.number + 1, [*version.folders, *added], batch_id, added))
+        self._compact(version)
+        return self._scan(version.batch_folders).select(self._columns)
 
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        number = max((int(name.partition("-")[0]) + 1 for name in self._commits()), default=0)
+    @property
+    def _part(self) -> Column:
+        return (F.lit(0) if self.part is None else F.coalesce(self.part, F.lit(-1))).cast("int").alias("part")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return (self.merge(rows) if self.merge else rows).select(self._columns)
+
+    def _compact(self, version: Version) -> None:
+        crowded = [folders for folders in version.partitions() if len(folders) > self.compact_after]
+        replaced = {folder for folders in crowded for folder in _newest_of_like_size(folders)}
+        if replaced:
+            rewritten = self._write(self._merged(self._scan(sorted(replaced))), version.number + 1)
+            untouched = [folder for folder in version.folders if folder not in replaced]
+            self._publish(version._replace(number=version.number + 1, folders=[*untouched, *rewritten]))
+
+    def _write(self, rows: DataFrame, number: int) -> list[Folder]:
         # The random part keeps the files of a failed attempt apart from those of its retry.
-        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        if self.merge:
-            rows = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, self._columns[0]]))
-        stamped = rows.select(*self._columns, F.lit(name).alias("commit"))
-        stamped.write.partitionBy(*self.partition_by, "commit").parquet(self.path, mode="append")
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
-        return name
-
-    def _rows_of(self, commits: Sequence[str]) -> DataFrame:
-        any_partition = "/*" * len(self.partition_by)
-        folders = find_paths(self.spark, f"{self.path}{any_partition}/commit={{{','.join(commits)}}}")
-        reader = self.spark.read.schema(f"{self.schema}, commit string")
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
-
-    def _commits(self) -> list[str]:
-        return sorted(path.rpartition("/")[2] for path in find_paths(self.spark, f"{self.path}/_commits/[0-9]*"))
-
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        return commits[max((i for i, name in enumerate(commits) if _kind_of(name) == _BASE), default=0) :]
+        commit = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        levels = [*self.folder_per, "commit", "part"]
+        stamped = rows.select(*self._columns, F.lit(commit).alias("commit"), self._part)
+        arranged = stamped.hint("rebalance", "part").sortWithinPartitions(*levels, self._columns[0])
+        arranged.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.path, "append", levels)
+        if not exists(self.spark, self._pattern(commit)):
+            return []
+        sizes = self._load([self._pattern(commit)]).groupBy("part").count().collect()
+        return [Folder(part, commit, n_rows) for part, n_rows in sizes]
+
+    def _pattern(self, commit: str) -> str:
+        return f"{self.path}{'/*' * len(self.folder_per)}/commit={commit}"
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, commit string, part int")
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet().limit(0)
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._load([f"{self._pattern(folder.commit)}/part={folder.part}" for folder in folders]).drop("part")
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}"
+
+    def _publish(self, version: Version) -> Version:
+        create_marker(self.spark, self._marker(version.number), json.dumps(version[1:]))
+        return version
+
+    def _current(self) -> Version:
+        """Markers are numbered without gaps, so doubling and bisecting finds the newest without listing them."""
+
+        def is_unused(number: int) -> bool:
+            return not exists(self.spark, self._marker(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        if not newest:
+            return Version()
+        folders, batch_id, batch_folders = json.loads(read_marker(self.spark, self._marker(newest)))
+        return Version(newest, [*map(Folder._make, folders)], batch_id, [*map(Folder._make, batch_folders)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weekwave.operators.filtering import having
 from weekwave.operators.ordering import PUBLICATION_ORDER
 from weekwave.operators.totals import CELL_KEY, readable
-from weekwave.sources.stored_table import StoredTable, keep_latest
+from weekwave.sources.stored_table import BUCKETS, StoredTable, bucket_of, keep_latest
 from weekwave.streaming.job import StreamJob
 
 
@@ -17,7 +17,7 @@ class RevisionAlerts(StreamJob):
     with a single publication can never have had an alert, and is not written at all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, percent: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, percent: int = 10, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         self._percent = percent
         self._revised = StoredTable(
@@ -26,6 +26,7 @@ class RevisionAlerts(StreamJob):
             "country string, sex string, week_label string, first_deaths int, latest_deaths int, change bigint, "
             "revised_at timestamp_ntz, is_raised boolean",
             keep_latest(CELL_KEY),
+            bucket_of("country", buckets),
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:

@@ -16,15 +16,21 @@ from weekwave.streaming.job import StreamJob
 # A figure is late when it is published more than this many days after its week.
 LATE_AFTER_DAYS = 60
 
+# Stretches of neighbouring id words take turns among this many partitions.
+_ID_PARTITIONS = 1024
+
 
 def _merge_words(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
 
 
 class CellIngest(StreamJob):
-    """Appends every publication that has a cell to a typed table, exactly once."""
+    """Appends every publication that has a cell to a typed table, exactly once.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The seen ids are partitioned in stretches of ``2 ** stretch_bits`` words, so a late row opens one old stretch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, stretch_bits: int = 12):
         super().__init__(spark, folder)
         self._cells = StoredTable(
             spark,
@@ -32,7 +38,8 @@ class CellIngest(StreamJob):
             "cell_id bigint, country string, sex string, week_label string, published_at timestamp_ntz, "
             "deaths int, date date, month int",
         )
-        self._seen = StoredTable(spark, f"{folder}/seen_ids", "word bigint, bits bigint", _merge_words)
+        stretch = F.pmod(F.shiftright("word", stretch_bits), F.lit(_ID_PARTITIONS))
+        self._seen = StoredTable(spark, f"{folder}/seen_ids", "word bigint, bits bigint", _merge_words, stretch)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("cell_id", "country", "sex", "week_label", "published_at", "deaths", id_word())
@@ -40,8 +47,13 @@ class CellIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Rows are stored before their ids. A batch that comes again finds its rows and only redoes the ids.
         is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(id_bit()) == 0
-        seen = self._seen.read(within=batch.select("word"))
-        stored = self._cells.commit(parse_cells(batch.distinct().join(seen, "word", "left").where(is_new)), batch_id)
+        batch.persist()
+        try:
+            seen = self._seen.read(within=batch.select("word"))
+            new_rows = batch.distinct().join(seen, "word", "left").where(is_new)
+            stored = self._cells.commit(parse_cells(new_rows), batch_id)
+        finally:
+            batch.unpersist()
         self._seen.commit(_merge_words(stored.select(id_word(), id_bit().alias("bits"))))
 
     def read(self) -> DataFrame:
@@ -61,6 +73,7 @@ class DailyPublications(StreamJob):
             "published_on date, word bigint, n_rows bigint, cells bigint, unreadable bigint, undated bigint, "
             "late bigint, max_delay_days int",
             keep_latest(["published_on", "word"]),
+            F.year("published_on") * 10 + F.quarter("published_on"),
         )
         self._days = StoredTable(
             spark,

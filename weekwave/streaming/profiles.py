@@ -8,7 +8,7 @@ from weekwave.operators.reshape import parse_cells
 from weekwave.operators.series import chart_points
 from weekwave.operators.totals import COUNTRY_WEEK, readable, total_rows, with_calendar
 from weekwave.plans.results import POINT_SCHEMA, SUMMARY_SCHEMA
-from weekwave.sources.stored_table import StoredTable, keep_latest
+from weekwave.sources.stored_table import BUCKETS, StoredTable, bucket_of, keep_latest
 from weekwave.streaming.job import StreamJob
 
 _PUBLICATION_SCHEMA = "published_at timestamp_ntz, cell_id bigint"
@@ -39,13 +39,14 @@ class RunningMonthlyMeans(StreamJob):
 class LiveSeasonSummary(StreamJob):
     """The season summary over the latest weekly totals; a batch redoes only the countries in it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         self._totals = StoredTable(
             spark,
             f"{folder}/totals",
             f"country string, week_label string, deaths int, {_PUBLICATION_SCHEMA}",
             keep_latest(COUNTRY_WEEK, PUBLICATION_ORDER),
+            bucket_of("country", buckets),
         )
         self._summary = StoredTable(spark, f"{folder}/summary", SUMMARY_SCHEMA, keep_latest(["country"]))
 
@@ -64,14 +65,15 @@ class LiveSeasonSummary(StreamJob):
 class LivePanels(StreamJob):
     """The latest point of every series and day, in one folder per panel."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         self._points = StoredTable(
             spark,
             f"{folder}/panels",
             f"{POINT_SCHEMA}, {_PUBLICATION_SCHEMA}",
             keep_latest(["series", "date", "panel"], PUBLICATION_ORDER),
-            partition_by=["panel"],
+            bucket_of("series", buckets),
+            folder_per=["panel"],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

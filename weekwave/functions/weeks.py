@@ -18,6 +18,7 @@ _USUAL_WEEK_TEXTS = [f"{week:02d}" for week in WEEK_NUMBERS]
 _WELL_FORMED = r"\A\d{4}-W\d\d\z"
 _WEEK_1_TO_52 = r"\A\d{4}-W(?:[1-4]\d|0[1-9]|5[0-2])\z"
 _WEEK_53 = r"\A\d{4}-W53\z"
+_WEEK_99 = r"\A\d{4}-W99\z"
 
 
 def year_text(label: Column) -> Column:
@@ -64,6 +65,11 @@ def is_numbered_week(label: Column) -> Column:
     return label.rlike(_WEEK_1_TO_52) | label.rlike(_WEEK_53)
 
 
+def is_unknown_week(label: Column) -> Column:
+    """Whether a label is week 99 of a year, which stands for deaths whose week is not known."""
+    return label.rlike(_WEEK_99)
+
+
 def is_iso_week(label: Column) -> Column:
     """Whether a label is well formed and names a week that its ISO year has."""
     year, _ = year_and_week(label)

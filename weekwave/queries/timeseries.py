@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekwave.operators import timeseries
 from weekwave.operators.totals import weekly_totals
-from weekwave.queries.sql_parts import TOTALS, iso_label_sql
+from weekwave.operators.unknown_weeks import allocate_unknown_weeks
+from weekwave.queries.sql_parts import IS_ISO_WEEK, PARSED_FEED, TOTALS, iso_label_sql, latest_sql
 from weekwave.sources.tables import load_feed
 
 # Every Monday from a country's first total to its last, with the nearest totals at or before and at or after it.
@@ -105,3 +106,28 @@ LEVEL_SHIFT_DETECTION_SQL = f"""
     FROM cuts WHERE k >= 52 AND m >= 52
     QUALIFY row_number() OVER (
         PARTITION BY country ORDER BY (a * a * m + b * b * k) * 100000000000 // (k * m) DESC, k) = 1"""
+
+
+def unknown_week_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's deaths of unknown week, spread over its real weeks in whole deaths."""
+    return allocate_unknown_weeks(load_feed(spark, data_dir))
+
+
+_REAL_OR_UNKNOWN_WEEKS = rf"""(
+    SELECT *, week_label[7:8] = '99' AS is_unknown FROM {PARSED_FEED}
+    WHERE country IS NOT NULL AND deaths IS NOT NULL
+        AND ({IS_ISO_WEEK} OR regexp_full_match(week_label, '\d{{4}}-W99')))"""
+
+UNKNOWN_WEEK_ALLOCATION_SQL = f"""
+    WITH weighted AS (
+        SELECT *, if(deaths > 0 AND NOT is_unknown, deaths::BIGINT, NULL) AS weight,
+            sum(deaths) FILTER (deaths > 0 AND is_unknown) OVER same_year AS pool,
+            sum(deaths) FILTER (deaths > 0 AND NOT is_unknown) OVER same_year AS total
+        FROM {latest_sql(_REAL_OR_UNKNOWN_WEEKS, "country, sex, week_label")}
+        WINDOW same_year AS (PARTITION BY country, sex, week_label[1:4]))
+    SELECT *, deaths + moved AS adjusted FROM (
+        SELECT country, sex, week_label, deaths, coalesce(CASE WHEN is_unknown AND total > 0 THEN -pool
+            ELSE pool * weight // total + (
+                row_number() OVER (same_year ORDER BY pool * weight % total DESC NULLS LAST, week_label)
+                <= pool - sum(pool * weight // total) OVER same_year)::INT END, 0)::BIGINT AS moved
+        FROM weighted WINDOW same_year AS (PARTITION BY country, sex, week_label[1:4]))"""

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.llm.components import connected_components, local_roots
-from weekwave.llm.frames import lookup, tiles_of
+from weekwave.llm.frames import tiles_of
 from weekwave.models.per_series import ship_with_tasks
+from weekwave.operators.joins import lookup
 from weekwave.operators.partitioning import shuffle_partitions, spread_by
 from weekwave.workspace import checkpointed
 

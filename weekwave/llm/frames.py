@@ -1,12 +1,9 @@
 """Joins, repeats and samples that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekwave.llm.columns import uniform
-from weekwave.operators.partitioning import shuffle_partitions
 
 # So many 64-bit keys make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -15,24 +12,6 @@ _REPEAT_BLOCK = 10_000
 _SAMPLE_MARGIN = 1.25
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null is a key like any other."""
-    renamed = {key: f"right_{key}" for key in keys}
-    agree = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), agree, how).drop(*renamed.values())
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join narrow, distinct ``rows`` to a ``table`` with one row per ``key``, however many rows share a key.
-
-    The rows of a key are salted over all shuffle partitions, and its table row is copied to the salts in use.
-    ``rows`` is read twice, so it should be cheap to compute.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession))))
-    wanted = join_null_safe(salted.select(key, "salt").distinct(), table, [key])
-    return join_null_safe(salted, wanted, [key, "salt"], how).drop("salt")
-
-
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` whose key is in the stored one-column table ``keys``.
 

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from weekwave.llm.batches import of_texts, offsets_of
 from weekwave.llm.components import connected_components
-from weekwave.llm.frames import having_key, lookup, tiles_of
+from weekwave.llm.frames import having_key, tiles_of
 from weekwave.llm.shingles import MAX_ORDERS, Tile, mark_prefixes, min_overlap, shingle_sets
+from weekwave.operators.joins import lookup
 from weekwave.operators.partitioning import shuffle_partitions, spread_by
 from weekwave.workspace import checkpointed
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwave.llm.columns import count_matches, fields, let, matches, text_or_empty
-from weekwave.llm.frames import having_key, join_null_safe
+from weekwave.llm.frames import having_key
 from weekwave.llm.license_templates import TEMPLATES, Template
+from weekwave.operators.joins import join_null_safe
 from weekwave.workspace import checkpointed
 
 # Letters and digits of ASCII, and every character beyond it.

@@ -2,6 +2,7 @@
 
 A window network learns to predict a masked word from both sides. A document's score is the sum of the log
 probabilities of all its words, each masked in turn: fluent text is predictable, shuffled or garbled text is not.
+Junk that is common in the training texts becomes predictable too, so fit on trusted texts to rank by quality.
 
 The vocabulary is counted over the whole corpus, and training visits every document. Each task improves a copy of
 the network on its own partition with NumPy, and Spark averages the copies several times per epoch.

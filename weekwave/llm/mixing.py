@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.llm.columns import WORD, count_matches, fields, let, text_or_empty, uniform
-from weekwave.llm.frames import join_null_safe, lookup, repeated
+from weekwave.llm.frames import repeated
+from weekwave.operators.joins import join_null_safe, lookup
 from weekwave.workspace import checkpointed
 
 MAX_EPOCHS = 3

@@ -152,4 +152,5 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with the cleaned ``text`` and all other columns as they were."""
     assessed = docs.select(F.struct("*").alias("document"), "text").select("document", _assessment(rules))
-    return assessed.filter("kept").select(fields(F.col("document").withField("text", F.col("clean_text"))))
+    cleaned = F.col("document").withField("text", F.col("clean_text")).alias("document")
+    return assessed.filter("kept").select(cleaned).select("document.*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weekwave.llm.columns import let, matches, uniform
 from weekwave.llm.frames import sample_texts
-from weekwave.llm.secrets import KEY_CHARACTER
+from weekwave.llm.secrets import KEY_CHARACTER, KEY_CHARACTERS
 
 MAX_DOCUMENTS = 200
 GENERATED_SAMPLES = 30_000
@@ -35,7 +35,7 @@ def _one_of(choices: Column, *inputs: Column | str) -> Column:
 
 
 def _identifier(words: Column) -> Column:
-    """The words joined in one of the usual naming styles, or now and then a number or a date."""
+    """The words joined in one of the usual naming styles, or now and then a number, a date or a placeholder."""
     first, number = F.get(words, 0), F.abs(F.hash(words).cast("long"))
     capitalised = F.transform(words, lambda word: F.initcap(word))
     styles = F.array(
@@ -46,6 +46,7 @@ def _identifier(words: Column) -> Column:
         F.concat(F.concat_ws("_", words), (number % 100).cast("string")),
         F.concat_ws("-", first, F.date_from_unix_date((number % 25_000).cast("int")).cast("string")),
         number.cast("string"),
+        F.concat(first, F.repeat(_one_of(F.split(F.lit(KEY_CHARACTERS), ""), number), 8)),
     )
     return _one_of(styles, words)
 

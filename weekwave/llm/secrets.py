@@ -22,6 +22,8 @@ from weekwave.llm.batches import of_texts
 KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
 KEY_CHARACTER = r"[A-Za-z0-9+/_=-]"
 MIN_TOKEN_LENGTH = 16
+# A short pattern that repeats would add the same evidence again and again.
+MIN_DISTINCT_CHARACTERS = 6
 # An ordinary string reaches a log-likelihood ratio of t with a chance of at most exp(-t).
 MIN_LOG_RATIO = 12.0
 MIN_LOG_RATIO_PER_CHARACTER = 0.4
@@ -78,7 +80,8 @@ class SecretModel:
         return float(self.log_ratios[tuple(symbols[i : len(symbols) - _ORDER + i] for i in range(_ORDER + 1))].sum())
 
     def looks_random(self, token: str) -> bool:
-        return self.log_ratio(token) >= max(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * len(token))
+        needed = max(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * len(token))
+        return len(set(token)) >= MIN_DISTINCT_CHARACTERS and self.log_ratio(token) >= needed
 
 
 def _log_probabilities(counts: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import iso_labels, table
 from weekwave.functions import seasons, weeks
 from weekwave.functions.cells import cell_class, count_of, split_fields
-from weekwave.functions.panels import DEFAULT_LAYOUT
+from weekwave.functions.panels import DEFAULT_LAYOUT, PanelLayout
 
 batches_of_text = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -125,3 +125,9 @@ def test_series_and_panels(spark):
     assert evaluate(spark, DEFAULT_LAYOUT.series_of, series) == series
     panels = {"EU": "EU", "PL": "PL", "FR": "FR", "DE": "DE", "DE ": "reszta", "IT": "reszta"}
     assert evaluate(spark, DEFAULT_LAYOUT.panel_of, panels) == panels
+
+
+def test_a_long_featured_code_matches_in_any_case(spark):
+    layout = PanelLayout({"Österreich_und_Liechtenstein_zusammen": "ALPS"}, "rest")
+    codes = table(spark, "country string", [("öSTERREICH_UND_liechtenstein_ZUSAMMEN",), ("österreich",), (None,)])
+    assert [row[0] for row in codes.select(layout.series_of(F.col("country"))).collect()] == ["ALPS", "österreich", None]

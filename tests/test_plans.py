@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from weekwave.queries import cells, hierarchy, models, releases, seasonality, timeseries
+from weekwave.operators.series import wide_chart_points
+from weekwave.queries import cells, exports, hierarchy, models, releases, seasonality, timeseries
+from weekwave.sources.tables import load_wide
 
 
 def final_plan(df):
@@ -45,8 +47,26 @@ def test_names_are_broadcast_only_while_they_are_small(spark, configure, data_di
     assert "BroadcastHashJoin" not in final_plan(cells.country_name_lookup(spark, data_dir))
 
 
-def test_lines_meet_their_header_on_a_salted_key(spark, data_dir):
-    assert re.search(r"SortMergeJoin \[file_id#\d+L, shard#\d+L\]", final_plan(releases.csv_scan_wide(spark, data_dir)))
+def test_lines_meet_their_header_on_a_salted_key(spark, like_a_cluster, data_dir):
+    plan = final_plan(releases.csv_scan_wide(spark, data_dir))
+    assert re.search(r"SortMergeJoin \[file_id#\d+L, shard#\d+L\]", plan)
+    assert "REPARTITION" not in plan
+
+
+def test_the_panels_of_a_wide_table_take_one_shuffle(spark, data_dir):
+    assert final_plan(wide_chart_points(load_wide(spark, data_dir))).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("query", [exports.monthly_range_export, exports.seasonality_report_export])
+def test_written_rows_are_numbered_without_sorting_them_again(spark, data_dir, query):
+    plan = final_plan(query(spark, data_dir))
+    assert "FileScan" in plan and "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
+def test_a_release_diff_splits_the_lines_once(spark, data_dir):
+    plan = final_plan(releases.extract_release_diff(spark, data_dir))
+    assert "extract_lines" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 8
 
 
 @pytest.mark.parametrize(

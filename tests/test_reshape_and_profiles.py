@@ -5,9 +5,10 @@ import pytest
 from tests.support import assert_same_rows, cell, feed, rows, table
 from weekwave.operators import profiles
 from weekwave.operators.ordering import PUBLICATION_ORDER
-from weekwave.operators.report import ENGLISH, report_lines
+from weekwave.operators.report import ENGLISH
 from weekwave.operators.reshape import parse_cells, parse_wide, unpivot_weeks
-from weekwave.operators.series import chart_points
+from weekwave.operators.series import chart_points, wide_chart_points
+from weekwave.plans.results import ResultFolder
 from weekwave.sources.country_names import european_names
 from weekwave.sources.tables import load_wide
 
@@ -88,8 +89,17 @@ def test_range_of_real_monthly_means(real_monthly):
     )
 
 
-def test_report_of_real_monthly_means(spark, real_monthly):
-    lines = dict(report_lines(profiles.season_summary(real_monthly), european_names(spark), ENGLISH).collect())
+def test_wide_rows_give_the_same_points_as_their_cells(spark):
+    schema = "country string, `2021-W02` string, `2021W12` int, note string"
+    wide = table(spark, schema, [("eu", "9", 3, "1"), ("EU", "10", 11, "x"), ("", "1", 1, "1"), ("AA", ":", None, "2")])
+    assert rows(wide_chart_points(wide)) == rows(chart_points(parse_wide(wide)))
+    assert [row.deaths for row in wide_chart_points(wide).collect()] == [11]
+
+
+def test_report_of_real_monthly_means(spark, real_monthly, tmp_path):
+    results = ResultFolder(spark, str(tmp_path))
+    results.write_report(profiles.season_summary(real_monthly), european_names(spark), ENGLISH)
+    lines = dict(results.read_report().collect())
     assert sorted(lines) == list(range(1, 18))
     assert [lines[n] for n in range(3, 9)] == [
         "Country: France",

@@ -96,11 +96,21 @@ def test_an_input_without_weeks_fails_before_anything_is_written(spark, source,
     assert not (tmp_path / "out").exists()
 
 
+def test_files_may_order_their_columns_differently(spark, source, tmp_path):
+    header, *body = (HEADER + BODY).splitlines()
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/first half.csv").write_text("\n".join([header, *body[:2]]))
+    (tmp_path / "in/[rest] 50%.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in [header, *body[2:]]))
+    one, two = (run_seasonality(spark, str(path), f"{path}.out") for path in (source, tmp_path / "in"))
+    assert rows(two.read_summary()) == rows(one.read_summary())
+    assert rows(two.read_panels()) == rows(one.read_panels())
+
+
 def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("country,2021-W01\nDE,1\n")
     (tmp_path / "in/b.csv").write_text("country,2021-W30\nDE,2\n")
-    with pytest.raises((Py4JJavaError, PySparkException), match="header does not conform"):
+    with pytest.raises(ValueError, match="same columns"):
         run_seasonality(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
 

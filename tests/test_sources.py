@@ -1,25 +1,19 @@
-"""Readers, writers, the stored table and the shared folder."""
+"""Readers, writers and the shared folder."""
 
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.messy_tables import ODD_CELLS, ODD_CODES
 from tests.support import cell, feed, rows, table
 from weekwave.operators.release_checks import validate_releases
-from weekwave.operators.releases import release_cells
-from weekwave.sources.csv_files import csv_reader, csv_writer
-from weekwave.sources.replay import arrival_batches, replay_table
-from weekwave.sources.stored_table import StoredTable, keep_latest
-from weekwave.sources.tables import load_feed
+from weekwave.operators.releases import lines_near, release_cells
+from weekwave.sources.csv_files import csv_reader, csv_writer, read_wide_csv
+from weekwave.sources.replay import SNAPSHOT_CSV_OPTIONS, arrival_batches, replay_table, snapshot_as_csv
+from weekwave.sources.tables import load_feed, load_wide
 from weekwave.sources.text_lines import list_release_files, read_numbered_lines, read_release_lines
 from weekwave.workspace import new_folder, shared_folder
 
-PAIR = "key string, value int"
-
 
 def test_csv_gives_back_any_text(spark, tmp_path):
     texts = [*ODD_CODES, *ODD_CELLS, '"', '""', "\r\n", "﻿1"]
@@ -48,6 +42,14 @@ def test_a_folder_of_releases_feeds_the_release_jobs(spark, tmp_path):
     assert {row.status for row in validate_releases(files, lines).collect()} == {"ok"}
 
 
+def test_a_batch_selects_its_own_files_although_their_ids_are_hashes(spark, tmp_path):
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_text(f"{number}\n")
+    batch = list_release_files(spark, str(tmp_path)).where("file_name IN ('3.csv', '14.csv', '25.csv')")
+    near = lines_near(batch, read_release_lines(spark, str(tmp_path)))
+    assert {line.line_text for line in near.collect()} == {"3", "14", "25"}
+
+
 def test_batches_cover_the_table_once(spark, messy_dir):
     cells = load_feed(spark, messy_dir)
     batches = arrival_batches(cells, "cell_id", 3)
@@ -67,44 +69,11 @@ def test_a_table_is_replayed_in_several_batches(spark, tmp_path, n_files):
     assert (len(sizes), sum(sizes)) == (3, 240)
 
 
-def test_stored_table_upserts_and_compacts(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), PAIR, keep_latest(["key"]), compact_after=2)
-    assert rows(stored.read()) == []
-    stored.commit(table(spark, PAIR, [("a", 9), (None, 2)]))
-    pinned = stored.read()
-    stored.commit(table(spark, PAIR, []))
-    stored.commit(table(spark, PAIR, [("a", 3), ("b", 4)]))
-    assert all("-base-" in path for path in stored.read().inputFiles())
-
-    stored.commit(table(spark, PAIR, [(None, 1)]))
-    assert rows(stored.read()) == [(None, 1), ("a", 3), ("b", 4)]
-    assert rows(stored.read(within=table(spark, "key string", [(None,), ("b",)]))) == [(None, 1), ("b", 4)]
-    assert rows(pinned) == [(None, 2), ("a", 9)]
-
-
-def test_a_narrow_read_skips_the_rest_of_a_stored_table(spark, configure, tmp_path):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    stored = StoredTable(spark, str(tmp_path), "key bigint, value bigint", keep_latest(["key"]))
-    stored.commit(spark.range(400_000, numPartitions=1).selectExpr("id * 7919 % 400000 AS key", "id AS value"))
-    narrow = stored.read(within=spark.range(500, 510).toDF("key"))
-    assert len(narrow.collect()) == 10
-    scan = narrow._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 40_000
-
-
-def test_a_batch_is_committed_whole_and_at_most_once(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), PAIR)
-    stored.commit(table(spark, PAIR, [("a", 1)]), batch_id=0)
-    failing = spark.range(8, numPartitions=8).select(
-        F.lit("a").alias("key"), F.when(F.col("id") < 7, 2).otherwise(F.raise_error("lost")).alias("value")
-    )
-    with pytest.raises((Py4JJavaError, PySparkException)):
-        stored.commit(failing, batch_id=1)
-    assert rows(stored.read()) == [("a", 1)]
-
-    assert rows(stored.commit(table(spark, PAIR, [("a", 2)]), batch_id=1)) == [("a", 2)]
-    assert rows(stored.commit(table(spark, PAIR, [("a", 3)]), batch_id=1)) == [("a", 2)]
-    assert rows(stored.read()) == [("a", 1), ("a", 2)]
+def test_staged_csv_files_have_a_bounded_size(spark, data_dir):
+    wide = load_wide(spark, data_dir)
+    staged = read_wide_csv(spark, snapshot_as_csv(spark, data_dir, 10 * len(wide.columns)), **SNAPSHOT_CSV_OPTIONS)
+    sizes = [size for _, size in staged.groupBy("_metadata.file_path").count().collect()]
+    assert (max(sizes), sum(sizes)) == (10, wide.count())
 
 
 def test_new_folders_lie_in_the_configured_shared_folder(spark):

@@ -2,16 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _in_any_case(code: str) -> list[str]:
-    return ["".join(letters) for letters in product(*(sorted({char.upper(), char.lower()}) for char in code))]
-
-
 @dataclass(frozen=True)
 class PanelLayout:
     """``featured`` maps short codes to the series with a panel of their own; all other series share one."""
@@ -21,9 +16,11 @@ class PanelLayout:
 
     def series_of(self, country: Column) -> Column:
         """The featured series of a code in any letter case, else the code unchanged."""
-        # The few spellings are listed because the first upper() in a JVM spends seconds on its case tables.
-        matches = (F.when(country.isin(_in_any_case(code)), name) for code, name in self.featured.items())
-        return F.coalesce(*matches, country)
+        # Only the featured letters are folded, because the first upper() in a JVM spends seconds on its case tables.
+        capitals = "".join(sorted({char for char in "".join(self.featured).upper() if len(char.lower()) == 1}))
+        folded = F.translate(country, "".join(map(str.lower, capitals)), capitals)
+        names = F.create_map(*(F.lit(part) for code, name in self.featured.items() for part in (code.upper(), name)))
+        return F.coalesce(names.cast("map<string,string>")[folded], country)
 
     def panel_of(self, series: Column) -> Column:
         """A featured series' own panel, else the shared one."""

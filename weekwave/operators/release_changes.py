@@ -78,7 +78,7 @@ def release_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
     entries = F.transform("cells", lambda cell: F.concat_ws('"', cell["week_label"], cell["deaths"]))
     version, is_own = F.col("version"), F.col("compared_id") == F.col("file_id")
     pairs = (
-        _one_line_per_series(split_lines(lines, successors), [*successors.columns, "country", "sex"])
+        _one_line_per_series(checkpointed(split_lines(lines, successors)), [*successors.columns, "country", "sex"])
         .withColumn("version", F.struct(F.col("cells.week_label").alias("labels"), entries.alias("entries")))
         .withColumn("compared_id", F.explode(F.array_compact(F.array("file_id", "next_file_id"))))
         .groupBy("compared_id", "country", "sex")

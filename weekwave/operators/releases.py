@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import empty_as_null, split_fields
+from weekwave.operators.filtering import may_be_among
 from weekwave.operators.partitioning import spread_by
 from weekwave.operators.reshape import COUNTRY_HEADER, IDENTIFIERS
 
@@ -21,14 +22,14 @@ MAX_SHARDS = 8192
 
 
 def join_per_file(lines: DataFrame, per_file: DataFrame) -> DataFrame:
-    """Give each line its file's row of ``per_file``, which grows with the data, by a shuffle join.
+    """Give each line its file's row of ``per_file``, which grows with the data; Spark picks the join by size.
 
     The join key is salted by line number, so a huge file spreads over many tasks, and a file's row is
     copied only to the shards that it really has.
     """
     sharded = lines.withColumn("shard", F.pmod(F.floor(F.col("line_no") / LINES_PER_SHARD), F.lit(MAX_SHARDS)))
     copies = per_file.join(sharded.select("file_id", "shard").distinct(), "file_id")
-    return spread_by(sharded, "file_id", "shard").join(copies.hint("merge"), ["file_id", "shard"]).drop("shard")
+    return spread_by(sharded.join(copies, ["file_id", "shard"]), "file_id", "shard").drop("shard")
 
 
 def _index_of(names: Column, name: str) -> Column:
@@ -37,12 +38,8 @@ def _index_of(names: Column, name: str) -> Column:
 
 
 def lines_near(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines within the id range of a batch of ``files``.
-
-    Ids are given on arrival, so the range is narrow, and the scan skips the rest of the archive.
-    """
-    lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-    return lines.where(F.col("file_id").between(lowest, highest))
+    """The lines of a batch of ``files``, and for a large batch some others; the scan skips the rest of the archive."""
+    return lines.where(may_be_among(files.select("file_id")))
 
 
 def release_headers(lines: DataFrame) -> DataFrame:

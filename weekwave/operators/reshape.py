@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwave.functions.cells import count_of, empty_as_null
@@ -27,6 +27,18 @@ def _text_array(columns: Sequence[tuple[str, str]]) -> str:
     return f"array({', '.join(name if kind == 'string' else f'string({name})' for name, kind in quoted)})"
 
 
+def _week_columns(wide: DataFrame, not_weeks: Sequence[str]) -> list[tuple[str, str]]:
+    weeks = [(name, kind) for name, kind in wide.dtypes if name not in not_weeks]
+    if not weeks:
+        raise ValueError(f"No week column: the table has only the identifiers {wide.columns}")
+    return weeks
+
+
+def _label_table(spark: SparkSession, weeks: Sequence[tuple[str, str]]) -> DataFrame:
+    names = F.from_json(F.lit(json.dumps([name for name, _ in weeks])), "array<string>")
+    return spark.range(1, numPartitions=1).select(F.posexplode(names).alias("column_no", "week_label"))
+
+
 def _explode_weeks(
     wide: DataFrame, keys: Sequence[str], identifiers: Sequence[str], columnar: bool
 ) -> tuple[DataFrame, DataFrame]:
@@ -34,10 +46,7 @@ def _explode_weeks(
 
     With hundreds of columns, exploding an array is nearly twice as fast as ``stack``, which beats ``unpivot``.
     """
-    types = dict(wide.dtypes)
-    weeks = [(name, kind) for name, kind in types.items() if name not in (*identifiers, *keys)]
-    if not weeks:
-        raise ValueError(f"No week column: the table has only the identifiers {wide.columns}")
+    types, weeks = dict(wide.dtypes), _week_columns(wide, (*identifiers, *keys))
     step = _WEEKS_PER_SCAN if columnar else len(weeks)
     scans = (
         wide.select(*keys, F.lit(start).alias("start"), F.expr(_text_array(weeks[start : start + step])).alias("cells"))
@@ -51,9 +60,7 @@ def _explode_weeks(
         .where(F.col("deaths") != "")
         .select(*keys, (F.col("start") + F.col("offset")).alias("column_no"), "deaths")
     )
-    names = F.from_json(F.lit(json.dumps([name for name, _ in weeks])), "array<string>")
-    labels = wide.sparkSession.range(1, numPartitions=1).select(F.posexplode(names).alias("column_no", "week_label"))
-    return cells, labels
+    return cells, _label_table(wide.sparkSession, weeks)
 
 
 def unpivot_weeks(
@@ -103,3 +110,22 @@ def parse_wide(
     cells, labels = _explode_weeks(wide, keys, identifiers, columnar)
     dated = cells.join(F.broadcast(with_week_parts(labels)), "column_no").drop("column_no")
     return dated.withColumn("deaths", count_of(F.col("deaths")))
+
+
+def largest_counts(wide: DataFrame, key: Column, identifiers: Sequence[str] = IDENTIFIERS) -> DataFrame:
+    """The largest readable count of each week column per non-null ``key``, dated and partitioned by that key.
+
+    The rows are combined while they are still wide, so each task shuffles one row per key instead of its cells.
+    """
+    weeks = _week_columns(wide, identifiers)
+    counts = F.transform(F.expr(_text_array(weeks)), lambda cell: count_of(cell))
+    largest = F.expr(f"array({', '.join(f'max(counts[{i}])' for i in range(len(weeks)))})")
+    return (
+        having(wide.select(key.alias("key"), counts.alias("counts")), "key")
+        .groupBy("key")
+        .agg(largest.alias("counts"))
+        .select("key", F.posexplode_outer("counts").alias("column_no", "deaths"))
+        .where(F.col("deaths").isNotNull())
+        .join(F.broadcast(with_week_parts(_label_table(wide.sparkSession, weeks))), "column_no")
+        .drop("column_no")
+    )

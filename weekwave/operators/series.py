@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekwave.functions.cells import empty_as_null
 from weekwave.functions.panels import DEFAULT_LAYOUT, PanelLayout
 from weekwave.operators.filtering import computed_once, having
 from weekwave.operators.ordering import latest
+from weekwave.operators.reshape import largest_counts
 
 
 def plottable(parsed: DataFrame) -> DataFrame:
@@ -34,6 +36,14 @@ def chart_points(parsed: DataFrame, order: Sequence[str] = (), layout: PanelLayo
     return unique.select(layout.panel_of(F.col("series")).alias("panel"), "*")
 
 
+def wide_chart_points(wide: DataFrame, layout: PanelLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """``chart_points`` of a wide table in a single shuffle, which leaves them partitioned by series."""
+    largest = largest_counts(wide, layout.series_of(empty_as_null(F.col("country").cast("string"))))
+    # Differently written labels can stand for the same day.
+    unique = having(largest, "date").groupBy(F.col("key").alias("series"), "date").agg(F.max("deaths").alias("deaths"))
+    return unique.select(layout.panel_of(F.col("series")).alias("panel"), "*")
+
+
 def collect_series(points: DataFrame) -> DataFrame:
     """One row per series with its points in date order.
 

@@ -12,7 +12,7 @@ from weekwave.functions.seasons import ANOMALY_THRESHOLD, SEASONS, SeasonCalenda
 from weekwave.operators.profiles import monthly_means, season_summary
 from weekwave.operators.report import POLISH, Wording
 from weekwave.operators.reshape import parse_wide
-from weekwave.operators.series import chart_points
+from weekwave.operators.series import wide_chart_points
 from weekwave.plans.results import ResultFolder
 from weekwave.sources.country_names import european_names
 from weekwave.sources.csv_files import read_wide_csv
@@ -55,7 +55,8 @@ def run_seasonality(
     """
     results = ResultFolder(spark, output_dir, settings.panel_format, settings.single_report_file)
     names = european_names(spark) if names is None else names
-    cells = parse_wide(read_wide_csv(spark, input_path, **settings.csv_options))
+    wide = read_wide_csv(spark, input_path, **settings.csv_options)
+    cells = parse_wide(wide)
 
     def write_tables_and_report() -> None:
         monthly = checkpointed(monthly_means(cells))
@@ -67,6 +68,5 @@ def run_seasonality(
             lambda: results.write_report(summary, names, settings.wording),
         )
 
-    points = chart_points(cells, layout=settings.layout)
-    _side_by_side(spark, write_tables_and_report, lambda: results.write_panels(points))
+    _side_by_side(spark, write_tables_and_report, lambda: results.write_panels(wide_chart_points(wide, settings.layout)))
     return results

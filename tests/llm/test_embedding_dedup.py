@@ -56,7 +56,8 @@ def test_links_and_components_agree_with_brute_force(spark, like_a_cluster):
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300]), (23, [1.0, 2.0, 0.0])]
-    result = rows(near_duplicate_vectors(table(spark, VECTORS, [*enumerate(unusable * 2), *usable, (None, [1.0, 2.0])])))
+    embeddings = table(spark, VECTORS, [*enumerate(unusable * 2), *usable, (None, [1.0, 2.0])])
+    result = rows(near_duplicate_vectors(embeddings))
     assert result == [
         (None, 0, None, True),
         *((i, 0, i, True) for i in range(14)),

@@ -48,7 +48,8 @@ def test_distant_and_letterless_texts_are_rejected(spark, model):
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
-    assert identify_languages(documents(spark, ["1 " * 3_000_000 + prose(1, 50, HARD)]), model).first().lang_pred == "hard"
+    docs = documents(spark, ["la " * 1_000_000 + prose(1, 500, HARD)])
+    assert identify_languages(docs, model).first().lang_pred == "hard"
 
 
 def test_the_sampled_model_does_not_depend_on_partitioning_or_copies(training):

@@ -44,7 +44,7 @@ def test_edits_move_votes_to_neighbouring_diagonals_that_are_merged(spark):
     reordered = [word for start in (4, 0, 12, 8, 20, 16, 28, 24, 36, 32) for word in NOTICE[start : start + 4]]
     texts = [["intro", *edited, "outro"], NOTICE * 2, NOTICE[:20], scattered, reordered, NOTICE[:28]]
     docs = documents(spark, [" ".join(words) for words in texts])
-    found = license_spans(docs, [Template("own", " ".join(NOTICE), 0.7)]).select("doc_id", "start", "stop", "similarity")
+    found = license_spans(docs, [Template("own", " ".join(NOTICE), 0.7)]).drop("label", "template")
     assert rows(found) == [(0, 1, 42, 37 / 41), (1, 0, 40, 1.0), (1, 40, 80, 1.0), (5, 0, 28, 0.7)]
 
 

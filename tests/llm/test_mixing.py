@@ -84,7 +84,8 @@ def test_odd_and_repeated_rows_are_planned_and_mixed(spark):
 
 def test_the_stored_documents_share_all_their_words(spark, data_dir, stored_documents):
     plan = by_id(source_mix(spark, data_dir))
-    assert {key: row.size for key, row in plan.items()} == {k: len(words_of(d["text"])) for k, d in stored_documents.items()}
+    sizes = {key: len(words_of(row["text"])) for key, row in stored_documents.items()}
+    assert {key: row.size for key, row in plan.items()} == sizes
     assert sum({row.source: row.target for row in plan.values()}.values()) == pytest.approx(
         sum(row.size for row in plan.values())
     )

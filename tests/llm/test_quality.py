@@ -33,7 +33,7 @@ def test_counts_agree_with_brute_force(spark):
 
 def test_bad_lines_go_and_the_article_stays(spark):
     article = [prose(1, 60), prose(2, 60)]
-    junk = ["Home | News | Contact", " Read more > ", "© Example. All Rights Reserved.", "BUY!! NOW!! CHEAP!!", "no end"]
+    junk = ["Home | News | Contact", " Read more > ", "© Example. All Rights Reserved.", "BUY!! NOW!!", "no end"]
     docs = documents(spark, ["\n".join([*junk[:2], article[0], "", *junk[2:], article[1], junk[0]])])
     docs = docs.withColumns({"kept": F.lit(False), "clean_text": F.lit(1)})
     row = assess_quality(docs).first()

@@ -78,7 +78,7 @@ def test_the_histogram_of_the_stored_documents(spark, data_dir, stored_documents
 
 
 def test_long_windows_are_filled_from_shorter_tiers():
-    planned = [(tier, [tuple(piece) for piece in pieces]) for tier, pieces in plan_sequences([21, 11, 7, 3, 2], [4, 8, 16])]
+    planned = list(plan_sequences([21, 11, 7, 3, 2], [4, 8, 16]))
     assert planned == [
         (16, [(16, 0, 0)]),
         (16, [(11, 1, 0), (5, 0, 16)]),
@@ -105,7 +105,8 @@ def test_odd_and_repeated_rows_come_back_from_their_sequences(spark, configure,
     assert all(len(row.ids) == 4 * row.tier for row in sequences.values())
 
     def tokens(piece):
-        return np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset : piece.offset + piece.length].tolist()
+        sequence = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
+        return sequence[piece.offset : piece.offset + piece.length].tolist()
 
     restored = grouped(packed.collect(), "row_id", "start").values()
     assert Counter((own[0].doc_id, *(i for piece in own for i in tokens(piece))) for own in restored) == Counter(
@@ -132,6 +133,7 @@ def test_the_stored_documents_fill_balanced_steps(spark, data_dir, stored_docume
     steps = grouped((own[0] for own in sequences), "step", "device")
     assert per_tier.keys() == {512, 1024, 2048}
     assert sorted(steps) == list(range(sum(math.ceil(n / 8) for n in per_tier.values())))
-    assert all([(row.device, row.tier) for row in own] == [(i, own[0].tier) for i in range(len(own))] for own in steps.values())
+    for own in steps.values():
+        assert [(row.device, row.tier) for row in own] == [(i, own[0].tier) for i in range(len(own))]
     waited = sum(len(own) * max(row.attention_cost for row in own) for own in steps.values())
     assert waited < 1.02 * sum(piece.length**2 for piece in pieces)

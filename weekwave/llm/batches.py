@@ -57,7 +57,8 @@ def of_texts(compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Co
 
     @F.arrow_udf(from_arrow_type(result))
     def from_text(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([compute(texts[rows]).cast(result) for rows in chunks_of(texts)], result).combine_chunks()
+        computed = [compute(texts[rows]).cast(result) for rows in chunks_of(texts)]
+        return pa.chunked_array(computed, result).combine_chunks()
 
     ship_with_tasks()
     # The result is deterministic; saying otherwise stops Spark from computing it again for a filter.

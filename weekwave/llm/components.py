@@ -44,7 +44,8 @@ def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node at the lowest parent of each of its parents."""
-    return lookup(edges, _lowest_parents(edges, "parent"), "parent", "left").select("node", F.coalesce("lowest", "parent"))
+    onward = lookup(edges, _lowest_parents(edges, "parent"), "parent", "left")
+    return onward.select("node", F.coalesce("lowest", "parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ CENTROIDS_PER_LANGUAGE = 4
 TOLERANCE = 0.5
 
 _LONGEST_GRAM = 4
+_LETTERS_PER_PASS = 1 << 20
 _FEATURE_BITS = 14
 _N_FEATURES = 1 << _FEATURE_BITS
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -45,10 +46,14 @@ def _count_grams(text: str, letters: np.ndarray) -> tuple[int, np.ndarray, np.nd
     points = letters.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
     is_letter = points != _SPACE
     points = points[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
-    grams = [points * _GOLDEN_RATIO]
-    for shorter in range(1, _LONGEST_GRAM):
-        grams.append((grams[-1][:-1] ^ points[shorter:]) * _GOLDEN_RATIO)
-    counts = np.bincount(np.concatenate(grams) >> (32 - _FEATURE_BITS))
+    counts = np.zeros(_N_FEATURES, np.int64)
+    for start in range(0, len(points), _LETTERS_PER_PASS):
+        stretch = points[start : start + _LETTERS_PER_PASS + _LONGEST_GRAM - 1]
+        grams = [stretch * _GOLDEN_RATIO]
+        for shorter in range(1, _LONGEST_GRAM):
+            grams.append((grams[-1][:-1] ^ stretch[shorter:]) * _GOLDEN_RATIO)
+        starting_here = np.concatenate([hashes[:_LETTERS_PER_PASS] for hashes in grams])
+        counts += np.bincount(starting_here >> (32 - _FEATURE_BITS), minlength=_N_FEATURES)
     terms = np.flatnonzero(counts > 0)
     return np.count_nonzero(is_letter), terms, counts[terms]
 
@@ -71,7 +76,10 @@ class LanguageModel:
     languages: list[str]
     typical: dict[str, tuple[list[float], list[float]]]
 
-    def predict(self, n_letters: int, terms: np.ndarray, counts: np.ndarray, tolerance: float) -> tuple[str, float, bool]:
+    def predict(
+        self, n_letters: int, terms: np.ndarray, counts: np.ndarray, tolerance: float
+    ) -> tuple[str, float, bool]:
+        """The nearest language, its cosine, and whether that is too low."""
         if not n_letters or not self.languages:
             return UNDETERMINED, 0.0, not n_letters
         cosines = _unit_weights(terms, counts, self.idf) @ self.centroids.take(terms, axis=0)

@@ -45,7 +45,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     """A row per template with its ``words``, gram size ``k``, allowed ``drift`` and the votes that a band needs."""
     lengths = [len(re.findall(WORD, template.text)) for template in templates]
     if not lengths or min(lengths) < SHORT_GRAM or max(lengths) > MAX_TEMPLATE_WORDS or sum(lengths) > MAX_TOTAL_WORDS:
-        raise ValueError(f"Give templates of {SHORT_GRAM} to {MAX_TEMPLATE_WORDS} words, {MAX_TOTAL_WORDS} at most in all")
+        raise ValueError(f"Give templates of {SHORT_GRAM} to {MAX_TEMPLATE_WORDS} words and {MAX_TOTAL_WORDS} in all")
     rows = []
     for number, (template, n_words) in enumerate(zip(templates, lengths)):
         is_exact, n_grams = template.min_similarity >= 1, n_words - _gram_size(n_words) + 1

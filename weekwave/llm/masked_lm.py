@@ -148,7 +148,8 @@ def _average(copies: DataFrame) -> np.ndarray:
     """The mean of all copies, weighted by their examples, through a tree of two levels. Empty if there is none."""
     for parent in (F.floor(F.col("copy") / _FAN_IN), F.lit(0).cast("long")):
         copies = copies.withColumn("copy", parent).groupBy("copy", "block").applyInArrow(_average_block, copies.schema)
-    return np.frombuffer(b"".join(values for _, values in sorted(copies.select("block", "values").collect())), np.float32)
+    blocks = sorted(copies.select("block", "values").collect())
+    return np.frombuffer(b"".join(values for _, values in blocks), np.float32)
 
 
 def fit_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> MaskedModel:

@@ -65,7 +65,9 @@ def _random_key(seed: Column) -> Column:
     return F.substring(_one_of(encodings, seed), 1, 32)
 
 
-def labelled_samples(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, generated: int = GENERATED_SAMPLES) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, max_documents: int = MAX_DOCUMENTS, generated: int = GENERATED_SAMPLES
+) -> DataFrame:
     """Rows of ``token`` and ``is_secret`` for ``fit_secret_model``.
 
     The secrets are ``generated`` random keys. The ordinary tokens are as many identifiers made of ``NAME_WORDS``,

@@ -130,4 +130,5 @@ def test_series_and_panels(spark):
 def test_a_long_featured_code_matches_in_any_case(spark):
     layout = PanelLayout({"Österreich_und_Liechtenstein_zusammen": "ALPS"}, "rest")
     codes = table(spark, "country string", [("öSTERREICH_UND_liechtenstein_ZUSAMMEN",), ("österreich",), (None,)])
-    assert [row[0] for row in codes.select(layout.series_of(F.col("country"))).collect()] == ["ALPS", "österreich", None]
+    series = [name for (name,) in codes.select(layout.series_of(F.col("country"))).collect()]
+    assert series == ["ALPS", "österreich", None]

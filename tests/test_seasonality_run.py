@@ -100,7 +100,8 @@ def test_files_may_order_their_columns_differently(spark, source, tmp_path):
     header, *body = (HEADER + BODY).splitlines()
     (tmp_path / "in").mkdir()
     (tmp_path / "in/first half.csv").write_text("\n".join([header, *body[:2]]))
-    (tmp_path / "in/[rest] 50%.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in [header, *body[2:]]))
+    mirrored = (",".join(line.split(",")[::-1]) for line in [header, *body[2:]])
+    (tmp_path / "in/[rest] 50%.csv").write_text("\n".join(mirrored))
     one, two = (run_seasonality(spark, str(path), f"{path}.out") for path in (source, tmp_path / "in"))
     assert rows(two.read_summary()) == rows(one.read_summary())
     assert rows(two.read_panels()) == rows(one.read_panels())

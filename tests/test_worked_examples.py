@@ -16,7 +16,8 @@ def answer(spark, tmp_path):
     def run(query, weeks="", **tables):
         wide_schema = ", ".join(f"{name} string" for name in ["geo_time_period", "sex", *weeks.split()])
         for name, records in tables.items():
-            pq.write_table(arrow_table(wide_schema if name == "weekly_wide" else name, records), tmp_path / f"{name}.parquet")
+            schema = wide_schema if name == "weekly_wide" else name
+            pq.write_table(arrow_table(schema, records), tmp_path / f"{name}.parquet")
         return rows(query(spark, str(tmp_path)))
 
     return run
@@ -103,7 +104,8 @@ def test_each_release_is_summarised_under_its_own_header(answer):
 
 
 def test_iso_dating_moves_the_first_week_of_2020_to_december(answer):
-    cells = published(("10", "AA", "2020-W01"), (":", "AA", "2020-W01"), ("30", "AA", "2020-W02"), ("9", "AA", "2021-W53"))
+    weeks = [("10", "2020-W01"), (":", "2020-W01"), ("30", "2020-W02"), ("9", "2021-W53")]
+    cells = published(*((deaths, "AA", week) for deaths, week in weeks))
     assert answer(comparisons.monthly_avg_iso_weeks, weekly_cells=cells) == [
         ("AA", 1, 20.0, 30.0, 2),
         ("AA", 12, None, 10.0, 0),
@@ -205,12 +207,17 @@ def test_a_release_is_compared_with_the_last_usable_one(answer):
         ("north", 3, "w4,w3,w2,country", "4,9,2,AA", ",3, 2,AA"),
         ("north", 4, "country,w1"),
     )
-    assert answer(releases.extract_release_diff, **tables) == [(1, None, 3, 0, 0, 0), (3, 1, 1, 1, 1, 1), (4, 3, 0, 3, 0, 0)]
+    assert answer(releases.extract_release_diff, **tables) == [
+        (1, None, 3, 0, 0, 0),
+        (3, 1, 1, 1, 1, 1),
+        (4, 3, 0, 3, 0, 0),
+    ]
 
 
 def test_unknown_weeks_go_to_the_largest_remainders_and_then_the_earliest(answer):
     # Seven deaths over 10, 10 and 30 are 1.4, 1.4 and 4.2.
-    weeks = {"2021-W01": 10, "2021-W02": 10, "2021-W03": 30, "2021-W04": -1, "2021-W53": 9, "2021-W99": 7, "2022-W99": 5}
+    weeks = {"2021-W01": 10, "2021-W02": 10, "2021-W03": 30, "2021-W04": -1, "2021-W53": 9}
+    weeks |= {"2021-W99": 7, "2022-W99": 5}
     cells = published(*((str(deaths), "AA", week, None) for week, deaths in weeks.items()))
     assert [row[2:] for row in answer(timeseries.unknown_week_allocation, weekly_cells=cells * 2)] == [
         ("2021-W01", 10, 2, 12),

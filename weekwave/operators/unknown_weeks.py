@@ -24,7 +24,8 @@ def allocate_unknown_weeks(feed: DataFrame) -> DataFrame:
     positive = F.when(F.col("deaths") > 0, F.col("deaths").cast("long"))
     by_remainder = year.orderBy((F.col("pool") * F.col("weight") % F.col("total")).desc_nulls_last(), label)
     gets_one_more = F.row_number().over(by_remainder) <= F.col("pool") - F.sum("share").over(year)
-    moved = F.when(is_unknown & (F.col("total") > 0), -F.col("pool")).otherwise(F.col("share") + gets_one_more.cast("int"))
+    gained = F.col("share") + gets_one_more.cast("int")
+    moved = F.when(is_unknown & (F.col("total") > 0), -F.col("pool")).otherwise(gained)
     return (
         cells.withColumns({"year": year_text(label), "weight": F.when(~is_unknown, positive)})
         .withColumns({"pool": F.max(F.when(is_unknown, positive)).over(year), "total": F.sum("weight").over(year)})

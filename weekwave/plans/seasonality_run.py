@@ -68,5 +68,8 @@ def run_seasonality(
             lambda: results.write_report(summary, names, settings.wording),
         )
 
-    _side_by_side(spark, write_tables_and_report, lambda: results.write_panels(wide_chart_points(wide, settings.layout)))
+    def write_panels() -> None:
+        results.write_panels(wide_chart_points(wide, settings.layout))
+
+    _side_by_side(spark, write_tables_and_report, write_panels)
     return results

@@ -6,11 +6,11 @@ and each inserted or deleted word moves the rest to the next, so neighbouring di
 The span of a band with enough votes is then verified against the template by word edit distance.
 """
 
+import json
 import re
 import string
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +31,9 @@ MAX_DRIFT = 8
 MIN_VOTE_SHARE = 0.2
 
 _TEXT_KEY = ["doc_id", "text_hash"]
+_TEMPLATE_ROWS = (
+    "array<struct<label string, text string, min_similarity double, template int, k int, drift int, min_votes double>>"
+)
 
 
 def _gram_size(n_words: int) -> int:
@@ -58,7 +61,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
                 "min_votes": n_grams * (1.0 if is_exact else MIN_VOTE_SHARE),
             }
         )
-    return spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("words", _words(F.col("text"))).drop("text")
+    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), _TEMPLATE_ROWS)))
+    return table.withColumn("words", _words(F.col("text"))).drop("text")
 
 
 def _grams(df: DataFrame) -> DataFrame:

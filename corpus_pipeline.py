@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 read back as the next stage's documents, so a lost executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from weekwave.llm.packing import pack_documents, with_step_groups
 from weekwave.llm.queries import load_documents, rotating_weights
 from weekwave.llm.secret_samples import labelled_samples
 from weekwave.llm.secrets import fit_secret_model, redact_secrets
+from weekwave.session import get_session
 from weekwave.workspace import written
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

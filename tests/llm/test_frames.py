@@ -37,9 +37,8 @@ def test_a_sample_is_bounded_per_group_and_not_crowded_out_by_copies(spark):
 
 
 @pytest.mark.parametrize("lengths", [[], [0], [0, 0], [3, 0, 50, 0, 2, 9, 9, 0], [10, 10]])
-def test_chunks_cover_every_text_once(monkeypatch, lengths):
-    monkeypatch.setattr(batches, "CHUNK_BYTES", 10)
-    chunks = [lengths[rows] for rows in batches.chunks_of(pa.array(["x" * n for n in lengths], pa.string()))]
+def test_chunks_cover_every_text_once(lengths):
+    chunks = [lengths[rows] for rows in batches.chunks_of(pa.array(["x" * n for n in lengths], pa.string()), 10)]
     assert [n for chunk in chunks for n in chunk] == lengths
     assert all(chunk and sum(chunk) - max(chunk) <= 10 for chunk in chunks)
 

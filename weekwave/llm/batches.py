@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from weekwave.llm.columns import text_or_empty
 from weekwave.models.per_series import ship_with_tasks
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 class Words(NamedTuple):
@@ -44,12 +46,27 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[places]
 
 
-def chunks_of(texts: pa.Array) -> Iterator[slice]:
-    """Slices of similar size, about ``CHUNK_BYTES`` at most, that cover ``texts``. No text is cut."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package with each task, and send Python small batches unless the session has chosen a size."""
+    ship_with_tasks()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep each operator's peak."""
+    pa.default_memory_pool().release_unused()
+    # Arrow and NumPy then reuse each other's freed blocks, and one call releases those of both.
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def chunks_of(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of similar size, about ``max_bytes`` at most, that cover ``texts``. No text is cut."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    marks = np.linspace(0, offsets[-1], offsets[-1] // CHUNK_BYTES + 1, endpoint=False)
-    cuts = sorted({*np.searchsorted(offsets, marks).tolist(), len(texts)})
-    return (slice(start, stop) for start, stop in pairwise(cuts))
+    marks = np.linspace(0, offsets[-1], offsets[-1] // max_bytes + 1, endpoint=False)
+    for start, stop in pairwise(sorted({*np.searchsorted(offsets, marks).tolist(), len(texts)})):
+        _release_memory()
+        yield slice(start, stop)
 
 
 def of_texts(compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
@@ -60,7 +77,7 @@ def of_texts(compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Co
         computed = [compute(texts[rows]).cast(result) for rows in chunks_of(texts)]
         return pa.chunked_array(computed, result).combine_chunks()
 
-    ship_with_tasks()
+    prepare_workers(SparkSession.active())
     # The result is deterministic; saying otherwise stops Spark from computing it again for a filter.
     return from_text.asNondeterministic()(valid_text())
 

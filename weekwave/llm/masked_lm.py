@@ -18,12 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwave.llm.batches import Words, chunks_of, hash_words, of_texts, split_words, valid_text
+from weekwave.llm.batches import Words, chunks_of, hash_words, of_texts, prepare_workers, split_words, valid_text
 from weekwave.llm.window_network import Adagrad, WindowNetwork
-from weekwave.models.per_series import ship_with_tasks
 from weekwave.workspace import checkpointed
 
-_STEPS_PER_CHUNK = 32
+# About 3,000 masked words to a step.
+_CHUNK_BYTES, _STEPS_PER_CHUNK = 4 << 20, 32
 _TOKENS_PER_CALL = 2048
 # Copies of the network are averaged in so many blocks, and so many copies at a time.
 _BLOCKS, _FAN_IN = 64, 512
@@ -86,7 +86,7 @@ class MaskedModel:
 
 
 def _text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    return (batch["text"][rows] for batch in batches for rows in chunks_of(batch["text"]))
+    return (batch["text"][rows] for batch in batches for rows in chunks_of(batch["text"], _CHUNK_BYTES))
 
 
 def _count_vocabulary(texts: DataFrame, settings: TrainingSettings) -> Vocabulary:
@@ -158,7 +158,7 @@ def fit_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSetti
     Only the vocabulary and one averaged copy of the parameters are collected, and ``settings`` bounds both. Words
     that tie in frequency enter the vocabulary by their hash. A table without words gives an untrained model.
     """
-    ship_with_tasks()
+    prepare_workers(docs.sparkSession)
     vocabulary = _count_vocabulary(docs.select(valid_text()), settings)
     network = WindowNetwork(len(vocabulary.counts), settings.radius)
     model = MaskedModel(vocabulary, network, network.initial_parameters(vocabulary.counts, settings.seed))

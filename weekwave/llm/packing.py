@@ -5,7 +5,7 @@
 3. Fill: its gap is filled from the shorter tiers, and what no whole piece fits is closed by cutting one.
 4. Balance: sequences of one tier and similar attention cost form a training step, so no device waits for another.
 
-Steps 1 to 3 run where the texts are read, on a few thousand documents at a time, so no token is shuffled for
+Steps 1 to 3 run where the texts are read, on a few megabytes of them at a time, so no token is shuffled for
 them. Step 4 sorts one small row per sequence across the whole corpus.
 """
 
@@ -20,9 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwave.llm.batches import chunks_of, valid_text
+from weekwave.llm.batches import chunks_of, prepare_workers, valid_text
 from weekwave.llm.tokenizing import shared_encoder
-from weekwave.models.per_series import ship_with_tasks
 from weekwave.operators.ordering import with_position
 from weekwave.workspace import written
 
@@ -114,12 +113,12 @@ def pack_documents(
         for batch in batches:
             for rows in chunks_of(batch["text"]):
                 ids, offsets = encoder().encode(batch["text"][rows])
-                ended = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False)
+                ended = np.insert(ids.astype(_ID_TYPE), offsets[1:], end_id)
                 pieces = _pack_chunk(batch[rows], ended, offsets + np.arange(len(offsets)), tiers, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    ship_with_tasks()
+    prepare_workers(docs.sparkSession)
     return (
         docs.select(F.col("doc_id").cast("long"), valid_text(), F.xxhash64("doc_id", "text").alias("order"))
         .sortWithinPartitions("order")

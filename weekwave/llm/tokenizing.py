@@ -1,8 +1,8 @@
 """Encoding texts with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +15,8 @@ from weekwave.llm.batches import gather_runs, offsets_of, per_worker, split_word
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_MEMO_BYTES = 48 << 20
-_TEXTS_PER_CALL = 10_000
+_MEMO_BYTES = 40 << 20
+_TEXTS_PER_CALL = 256
 _PROBE = " It's  3.14,\tisn't it?\r\n\nNew York \x0b\x0c café "
 
 
@@ -33,6 +33,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         whole, by_word = (self._tokenize(pa.array(parts))[0] for parts in ([_PROBE], _PROBE.split()))
         self._encodes_by_word = np.array_equal(whole, by_word)
         self._forget()
@@ -49,17 +50,17 @@ class Encoder:
         return gather_runs(self._ids, starts, lengths), offsets_of(lengths)[words.offsets]
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            encoding.ids
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts.slice(start, _TEXTS_PER_CALL).to_pylist(), add_special_tokens=False
-            )
-        ]
-        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+        ids, lengths = array("I"), array("q")
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, self._id_type), np.array(lengths, np.int64)
 
     def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._words = pa.chunked_array([], pa.string())
+        self._ids, self._offsets = np.empty(0, self._id_type), np.zeros(1, np.int32)
 
     def _memorise(self, words: pa.Array) -> np.ndarray:
         """The memo entry of each of these distinct words, after encoding those that it lacks."""
@@ -74,8 +75,8 @@ class Encoder:
 
         new_words = words.take(unknown)
         ids, lengths = self._tokenize(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths, dtype=np.int32)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 

@@ -22,6 +22,7 @@ from weekwave.llm.batches import Words, chunks_of, hash_words, of_texts, prepare
 from weekwave.llm.window_network import Adagrad, WindowNetwork
 from weekwave.workspace import checkpointed
 
+_LEVELS_PER_DOUBLING = 8
 # About 3,000 masked words to a step.
 _CHUNK_BYTES, _STEPS_PER_CHUNK = 4 << 20, 32
 _TOKENS_PER_CALL = 2048
@@ -89,6 +90,17 @@ def _text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (batch["text"][rows] for batch in batches for rows in chunks_of(batch["text"], _CHUNK_BYTES))
 
 
+def _most_used(counted: DataFrame, n_words: int) -> DataFrame:
+    """The top words. A histogram of the counts finds their floor first, or every partition would send its own top."""
+    level = F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING)
+    floor, n_above = 0, 0
+    for floor, size in sorted(counted.groupBy(level).count().collect(), reverse=True):
+        n_above += size
+        if n_above >= n_words:
+            break
+    return counted.filter(level >= floor).orderBy(F.desc("uses"), "word").limit(n_words)
+
+
 def _count_vocabulary(texts: DataFrame, settings: TrainingSettings) -> Vocabulary:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _text_chunks(batches):
@@ -98,7 +110,7 @@ def _count_vocabulary(texts: DataFrame, settings: TrainingSettings) -> Vocabular
     uses = F.sum("uses").alias("uses")
     partial = texts.mapInArrow(count_words, "word long, ending long, uses long")
     counted = checkpointed(partial.groupBy("word", "ending").agg(uses))
-    frequent = counted.orderBy(F.desc("uses"), "word").limit(settings.n_words).toArrow()
+    frequent = _most_used(counted, settings.n_words).toArrow()
     by_ending = counted.groupBy("ending").agg(uses, F.count("*").alias("words")).toArrow()
 
     def per_ending(table: pa.Table, column: str | None) -> np.ndarray:

@@ -47,7 +47,7 @@ def test_the_gradient_matches_finite_differences():
     tokens, weights = np.array([3, 0, 10, 4, 4, 1, 9, 2]), parameters()
     padded, places = NETWORK.pad(tokens, np.array([0, 5, 8]))
     places, gradient = places[np.argsort(tokens)], np.zeros_like(weights)
-    NETWORK.log_probabilities(weights, padded, places, gradient)
+    NETWORK.add_gradient(weights, padded, places, gradient)
 
     def loss(shift):
         return -NETWORK.log_probabilities(weights + shift, padded, places).sum()

@@ -138,7 +138,7 @@ def _train_copies(texts: DataFrame, model: MaskedModel, settings: TrainingSettin
             examples += len(masked)
             for step in filter(len, np.array_split(masked, _STEPS_PER_CHUNK)):
                 by_token = step[np.argsort(padded[step])]
-                model.network.log_probabilities(descent.parameters, padded, by_token, descent.gradient)
+                model.network.add_gradient(descent.parameters, padded, by_token, descent.gradient)
                 descent.step()
         if examples:
             blocks = enumerate(np.array_split(descent.parameters, _BLOCKS))

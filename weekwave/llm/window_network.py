@@ -1,6 +1,7 @@
 """A small neural network that predicts a masked token from the tokens on both sides of it."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,14 +18,35 @@ class Layers(NamedTuple):
     tokens: np.ndarray
 
 
-def _log_softmax(weights: np.ndarray, states: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log P(chosen) for each state, and all probabilities with a column per state."""
+def _log_softmax(weights: np.ndarray, states: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log P(chosen) for each state."""
     scores = weights @ states.T
     scores -= scores.max(axis=0)
     picked = scores[chosen, np.arange(len(states))]
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    scores /= totals
-    return picked - np.log(totals), scores
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _softmax_slopes(weights: np.ndarray, states: np.ndarray, chosen: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """The gradient of minus log P(chosen) by the states; that by the weights is added to ``slopes``."""
+    errors = weights @ states.T
+    errors -= np.maximum.reduce(errors)
+    np.exp(errors, out=errors)
+    errors /= np.add.reduce(errors)
+    errors[chosen, np.arange(len(states))] -= 1
+    slopes += errors @ states
+    return errors.T @ weights
+
+
+def _class_and_place(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    classes = np.sqrt(tokens).astype(int)
+    return classes, tokens - classes**2
+
+
+def _runs_by_class(classes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """For each run of one class, its rows and the ids of that class's tokens."""
+    bounds = [0, *(np.flatnonzero(np.diff(classes)) + 1).tolist(), len(classes)]
+    for (start, stop), number in zip(pairwise(bounds), classes[bounds[:-1]].tolist()):
+        yield slice(start, stop), slice(number**2, (number + 1) ** 2)
 
 
 @dataclass(frozen=True)
@@ -58,7 +80,7 @@ class WindowNetwork:
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         layers, smoothed = self.layers(parameters), counts + 0.5
         layers.tokens[:, 0] = np.log(smoothed)
-        layers.classes[:, 0] = np.log(np.bincount(np.sqrt(np.arange(self.n_tokens)).astype(int), smoothed))
+        layers.classes[:, 0] = np.log(np.bincount(_class_and_place(np.arange(self.n_tokens))[0], smoothed))
         return parameters
 
     def pad(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,42 +90,35 @@ class WindowNetwork:
         padded[places] = tokens
         return padded, places
 
-    def log_probabilities(
-        self, parameters: np.ndarray, padded: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None
-    ) -> np.ndarray:
-        """Log P(token | its window) at ``places``, which must be ordered by token id.
-
-        If ``gradient`` is given, that of the negative sum is added to it.
-        """
-        layers, targets = self.layers(parameters), padded[places]
+    def _read_windows(self, layers: Layers, padded: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The tokens around each place, their joined embeddings, and the hidden state."""
         windows = padded[places[:, None] + np.delete(np.arange(-self.radius, self.radius + 1), self.radius)]
         inputs = layers.embeddings.take(windows, axis=0).reshape(len(places), -1)
         states = np.tanh(inputs @ layers.hidden)
         states[:, 0] = 1
-
-        classes = np.sqrt(targets).astype(int)
-        choices = [("classes", slice(None), slice(None), classes)]
-        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(classes)) + 1).tolist(), len(places)]):
-            members = slice(classes[start] ** 2, (classes[start] + 1) ** 2)
-            choices.append(("tokens", members, slice(start, stop), targets[start:stop] - members.start))
-
-        result, state_slopes = np.zeros(len(places), parameters.dtype), np.zeros_like(states)
-        slopes = None if gradient is None else self.layers(gradient)
-        for layer, members, rows, chosen in choices:
-            weights = getattr(layers, layer)[members]
-            log_chances, errors = _log_softmax(weights, states[rows], chosen)
-            result[rows] += log_chances
-            if slopes:
-                errors[chosen, np.arange(len(chosen))] -= 1
-                getattr(slopes, layer)[members] += errors @ states[rows]
-                state_slopes[rows] += errors.T @ weights
-        if slopes:
-            state_slopes *= 1 - states * states
-            slopes.hidden[:] += inputs.T @ state_slopes
-            cells = (windows[..., None] * self.embedding_size + np.arange(self.embedding_size)).ravel()
-            np.add.at(slopes.embeddings.reshape(-1), cells, (state_slopes @ layers.hidden.T).ravel())
+        return windows, inputs, states
+
+    def log_probabilities(self, parameters: np.ndarray, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Log P(token | its window) at ``places``, which should be ordered by token id."""
+        layers, (classes, within) = self.layers(parameters), _class_and_place(padded[places])
+        _, _, states = self._read_windows(layers, padded, places)
+        result = _log_softmax(layers.classes, states, classes)
+        for rows, members in _runs_by_class(classes):
+            result[rows] += _log_softmax(layers.tokens[members], states[rows], within[rows])
         return result
 
+    def add_gradient(self, parameters: np.ndarray, padded: np.ndarray, places: np.ndarray, to: np.ndarray) -> None:
+        """Add the gradient of minus the sum of ``log_probabilities`` to a vector shaped like ``parameters``."""
+        layers, slopes, (classes, within) = self.layers(parameters), self.layers(to), _class_and_place(padded[places])
+        windows, inputs, states = self._read_windows(layers, padded, places)
+        by_state = _softmax_slopes(layers.classes, states, classes, slopes.classes)
+        for rows, own in _runs_by_class(classes):
+            by_state[rows] += _softmax_slopes(layers.tokens[own], states[rows], within[rows], slopes.tokens[own])
+        by_state *= 1 - states * states
+        slopes.hidden[:] += inputs.T @ by_state
+        cells = (windows[..., None] * self.embedding_size + np.arange(self.embedding_size)).ravel()
+        np.add.at(slopes.embeddings.reshape(-1), cells, (by_state @ layers.hidden.T).ravel())
+
 
 class Adagrad:
     """Gradient descent in place, with a step size per parameter, so that rare tokens learn from few examples."""

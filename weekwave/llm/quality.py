@@ -50,15 +50,21 @@ def _any_of(phrases: tuple[str, ...]) -> str:
     return f"(?:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
 
 
-def _broken_rule(line: Column, n_words: Column, rules: QualityRules) -> Column:
+def _is_full_of(line: Column, mark: str, max_per_word: float) -> Column:
+    """Most lines have no such mark at all, and their words need not be counted."""
+    return line.rlike(mark) & (count_matches(line, mark) > count_matches(line, WORD) * max_per_word)
+
+
+def _broken_rule(line: Column, rules: QualityRules) -> Column:
     """The first of ``LINE_RULES`` that a line with words breaks, or null."""
-    is_menu = count_matches(line, _MENU_SEPARATOR) > n_words * rules.max_separators_per_word
+    is_menu = _is_full_of(line, _MENU_SEPARATOR, rules.max_separators_per_word)
     is_link = line.rlike(rf"(?i)\A[\s\p{{Punct}}]*{_any_of(rules.navigation_labels)}[\s\p{{Punct}}]*\z")
+    is_long = line.rlike(rf"\A\s*+(?:\S++\s++){{{rules.max_boilerplate_words}}}+\S")
     is_notice = line.rlike(rf"(?i)\b{_any_of(rules.boilerplate_phrases)}\b")
-    is_noisy = count_matches(line, _PUNCTUATION_RUN) > n_words * rules.max_punctuation_runs_per_word
+    is_noisy = _is_full_of(line, _PUNCTUATION_RUN, rules.max_punctuation_runs_per_word)
     return (
         F.when(is_menu | is_link, "navigation")
-        .when((n_words <= rules.max_boilerplate_words) & is_notice, "boilerplate")
+        .when(~is_long & is_notice, "boilerplate")
         .when(is_noisy | ~line.rlike(_SENTENCE_END), "punctuation")
     )
 
@@ -90,8 +96,7 @@ def _measures(text: Column, lines: Column, rules: QualityRules) -> Column:
     """The counts of a text and its distinct ``lines``, each with the rule that it breaks."""
 
     def judge(line: Column) -> Column:
-        rule = let(count_matches(line, WORD), lambda n_words: _broken_rule(line, n_words, rules))
-        return F.struct(line.alias("line"), rule.alias("rule"))
+        return F.struct(line.alias("line"), _broken_rule(line, rules).alias("rule"))
 
     return let(
         matches(text, WORD),

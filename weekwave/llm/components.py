@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekwave.llm.steps import finish_step
 from weekwave.models.per_series import ship_with_tasks
 from weekwave.operators.joins import lookup
-from weekwave.workspace import checkpointed
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -35,7 +35,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stored(edges: DataFrame) -> DataFrame:
     ship_with_tasks()
     distinct = edges.toDF("node", "parent").filter(F.col("node") != F.col("parent")).distinct()
-    return checkpointed(distinct.sortWithinPartitions("parent").mapInArrow(_contract, "node long, parent long"))
+    return finish_step(distinct.sortWithinPartitions("parent").mapInArrow(_contract, "node long, parent long"))
 
 
 def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from weekwave.llm.components import connected_components, local_roots
 from weekwave.llm.frames import tiles_of
+from weekwave.llm.steps import finish_step
 from weekwave.models.per_series import ship_with_tasks
 from weekwave.operators.joins import lookup
 from weekwave.operators.partitioning import shuffle_partitions, spread_by
-from weekwave.workspace import checkpointed
 
 MIN_COSINE = 0.95
 RECALL = 0.99
@@ -101,7 +101,7 @@ def _bucket_rows(vectors: DataFrame, family: HashFamily) -> DataFrame:
                     yield pa.record_batch({"vec_id": batch["vec_id"].take(rows), "buckets": buckets})
 
     hashed = vectors.select("vec_id", "embedding").mapInArrow(hash_partition, "vec_id long, buckets array<long>")
-    return checkpointed(hashed).select("vec_id", F.posexplode("buckets").alias("table", "bucket"))
+    return finish_step(hashed).select("vec_id", F.posexplode("buckets").alias("table", "bucket"))
 
 
 def _tiles(buckets: DataFrame, chunk_vectors: int) -> DataFrame:
@@ -113,7 +113,7 @@ def _tiles(buckets: DataFrame, chunk_vectors: int) -> DataFrame:
     n_chunks, chunk, pair = F.col("n_chunks"), F.col("chunk"), F.col("pair")
     sizes = shared.select("bucket", F.ceil(F.col("count") / chunk_vectors).alias("n_chunks"))
     side = F.when(pair == chunk * n_chunks + chunk, 0).when(pair % n_chunks == chunk, 1).otherwise(2)
-    return checkpointed(
+    return finish_step(
         lookup(buckets, sizes, "bucket")
         .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), n_chunks))
         .withColumn("pair", F.explode(tiles_of(chunk, n_chunks, n_chunks)))
@@ -162,7 +162,7 @@ def _link(vectors: DataFrame, min_cosine: float, recall: float, seed: int, chunk
     tiles = _tiles(_bucket_rows(vectors, family), chunk_vectors)
     # Most tiles hold two or three vectors, so Python gets them in bundles.
     n_bundles = max(shuffle_partitions(vectors.sparkSession), tiles.count() * dimension // _COMPONENTS_PER_BUNDLE)
-    return checkpointed(
+    return finish_step(
         tiles.join(vectors.drop("key"), "vec_id")
         .withColumn("bundle", F.pmod("tile", F.lit(n_bundles)))
         .groupBy("bundle")
@@ -192,9 +192,9 @@ def near_duplicate_vectors(
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     key = F.when(F.col("vec_id").isNotNull() & _has_direction(vector), digest).alias("key")
     rows = embeddings.select(F.col("vec_id").cast("long"), key, vector)
-    members = checkpointed(rows.select("vec_id", "key").distinct())
+    members = finish_step(rows.select("vec_id", "key").distinct())
     classes = members.dropna().groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    vectors = checkpointed(spread_by(rows.drop("vec_id").dropDuplicates(["key"]).join(classes, "key"), "vec_id"))
+    vectors = finish_step(spread_by(rows.drop("vec_id").dropDuplicates(["key"]).join(classes, "key"), "vec_id"))
 
     found = _link(vectors, min_cosine, recall, seed, chunk_vectors)
     components = connected_components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")

@@ -26,9 +26,9 @@ from weekwave.llm.batches import of_texts, offsets_of
 from weekwave.llm.components import connected_components
 from weekwave.llm.frames import having_key, tiles_of
 from weekwave.llm.shingles import MAX_ORDERS, Tile, mark_prefixes, min_overlap, shingle_sets
+from weekwave.llm.steps import finish_step
 from weekwave.operators.joins import lookup
 from weekwave.operators.partitioning import shuffle_partitions, spread_by
-from weekwave.workspace import checkpointed
 
 # The screen lengthens each prefix by one shingle in so many, and may then ask for that many shared ones.
 _SCREEN_STEP = 12
@@ -75,7 +75,7 @@ def _hash_prefixes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
 
     described = docs.select(F.col("doc_id").cast("long"), of_texts(describe_all, _SCREENED).alias("set"))
     can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    return checkpointed(described.select("doc_id", "set.*").withColumn("key", F.when(can_link, F.col("key"))))
+    return finish_step(described.select("doc_id", "set.*").withColumn("key", F.when(can_link, F.col("key"))))
 
 
 def _distinct_sets(prefixes: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def _distinct_sets(prefixes: DataFrame) -> DataFrame:
     )
     sets = owned.groupBy("key", "owner", "spare").agg(F.min("doc_id").alias("set_id"))
     may_link = (F.zeroifnull("unshared") <= F.col("spare")).alias("may_link")
-    return checkpointed(sets.join(unshared, "owner", "left").select("key", "set_id", may_link))
+    return finish_step(sets.join(unshared, "owner", "left").select("key", "set_id", may_link))
 
 
 def _mark_shard(sets: pa.Table, counts: pa.Table, settings: JaccardSettings) -> pa.Table:
@@ -121,7 +121,7 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, settings: JaccardSettings) -
     shingles = of_texts(lambda texts: pa.array(list(shingle_sets(texts, settings.n_words)), hashes), hashes)
     texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text")
     chosen = spread_by(having_key(texts, sets.filter("may_link").select("set_id")).distinct(), "set_id")
-    whole = checkpointed(chosen.select("set_id", shingles.alias("shingles")).filter(F.size("shingles") > 0))
+    whole = finish_step(chosen.select("set_id", shingles.alias("shingles")).filter(F.size("shingles") > 0))
 
     n_shingles = whole.agg(F.zeroifnull(F.sum(F.size("shingles")))).first()[0]
     n_shards = max(shuffle_partitions(docs.sparkSession), n_shingles // _SHINGLES_PER_SHARD)
@@ -133,7 +133,7 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, settings: JaccardSettings) -
         .filter(F.col("n_sets") >= _COMMON_FROM)
         .select(F.explode("shards").alias("shard"), "shingle", "n_sets")
     )
-    return checkpointed(
+    return finish_step(
         whole.select(shard, "*")
         .groupBy("shard")
         .cogroup(counts.groupBy("shard"))
@@ -155,7 +155,7 @@ def _groups(ordered: DataFrame, settings: JaccardSettings) -> DataFrame:
     pivot = F.max_by("set_id", F.struct("commonness", "set_id")).alias("pivot")
     pivots = postings.groupBy("shingle").agg(pivot, F.count("*").alias("holders")).filter(F.col("holders") > 1)
     members = lookup(postings.drop("commonness"), pivots.drop("holders"), "shingle")
-    return checkpointed(members.select("pivot", "set_id", "load").distinct())
+    return finish_step(members.select("pivot", "set_id", "load").distinct())
 
 
 def _chunk(n_chunks: Column) -> Column:
@@ -225,7 +225,7 @@ def _spanning_links(ordered: DataFrame, settings: JaccardSettings) -> DataFrame:
     """
 
     def connect(tiles: DataFrame) -> DataFrame:
-        return checkpointed(
+        return finish_step(
             tiles.join(ordered.select("set_id", "shingles", "marks"), "set_id")
             .groupBy("pivot", "tile")
             .applyInArrow(

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwave.llm.batches import Words, chunks_of, hash_words, of_texts, prepare_workers, split_words, valid_text
+from weekwave.llm.steps import finish_step
 from weekwave.llm.window_network import Adagrad, WindowNetwork
-from weekwave.workspace import checkpointed
 
 _LEVELS_PER_DOUBLING = 8
 # About 3,000 masked words to a step.
@@ -109,7 +109,7 @@ def _count_vocabulary(texts: DataFrame, settings: TrainingSettings) -> Vocabular
 
     uses = F.sum("uses").alias("uses")
     partial = texts.mapInArrow(count_words, "word long, ending long, uses long")
-    counted = checkpointed(partial.groupBy("word", "ending").agg(uses))
+    counted = finish_step(partial.groupBy("word", "ending").agg(uses))
     frequent = _most_used(counted, settings.n_words).toArrow()
     by_ending = counted.groupBy("ending").agg(uses, F.count("*").alias("words")).toArrow()
 

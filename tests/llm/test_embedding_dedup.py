@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import smallest_reachable
 from tests.support import rows, table
-from weekwave.llm.embedding_dedup import HashFamily, near_duplicate_vectors
+from weekwave.llm.embedding_dedup import HashFamily, near_duplicate_vectors, plan_comparisons
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -23,6 +23,12 @@ def turned(units, cosine, random):
     return cosine * units + math.sqrt(1 - cosine**2) * across
 
 
+def brute_force(vectors):
+    linked = normalised(vectors) @ normalised(vectors).T >= 0.95
+    components = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    return [(i, linked[i].sum() - 1, components[i], components[i] == i) for i in range(len(vectors))]
+
+
 @pytest.mark.parametrize("n_vectors", [100, 10**5, 10**8])
 def test_recall_at_the_threshold_holds_at_every_size(n_vectors):
     random, family = np.random.default_rng(0), HashFamily.for_recall(n_vectors, 0.95, 0.99)
@@ -42,9 +48,7 @@ def test_links_and_components_agree_with_brute_force(spark, like_a_cluster):
     close, almost = turned(loners[2:40], 0.9501, random), turned(loners[40:80], 0.9499, random)
     vectors = random.permutation(np.vstack([loners, chain, crowd, crowd[:30], 7 * crowd[:5], close, almost]))
 
-    linked = normalised(vectors) @ normalised(vectors).T >= 0.95
-    components = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    expected = [(i, linked[i].sum() - 1, components[i], components[i] == i) for i in range(len(vectors))]
+    expected = brute_force(vectors)
     embeddings = table(spark, VECTORS, enumerate(vectors.tolist()))
     assert rows(near_duplicate_vectors(embeddings, recall=0.999999, chunk_vectors=25)) == expected
 
@@ -53,6 +57,28 @@ def test_links_and_components_agree_with_brute_force(spark, like_a_cluster):
     assert sum(row[1] for row in found) >= 0.97 * sum(true[1] for true in expected)
 
 
+def test_cores_and_their_fringes_count_every_link_once(spark, like_a_cluster):
+    random = np.random.default_rng(2)
+    first = normalised(random.standard_normal(8))
+    second = turned(first, 0.94, random)
+    shells = [(first, 0.999, 90), (first, 0.9875, 40), (first, 0.96, 20), (second, 0.998, 60), (-first, 0.995, 50)]
+    crowds = np.vstack([turned(np.tile(centre, (n, 1)), cosine, random) for centre, cosine, n in shells])
+    vectors = random.permutation(np.vstack([crowds, crowds[::7], 1e-30 * crowds[::11]]))
+    embeddings = table(spark, VECTORS, enumerate(vectors.tolist()))
+    assert rows(near_duplicate_vectors(embeddings, recall=0.999999, chunk_vectors=20)) == brute_force(vectors)
+
+
+def test_the_work_for_a_tight_crowd_follows_its_size(spark):
+    random, n_crowd = np.random.default_rng(3), 3000
+    centre = normalised(random.standard_normal(32))
+    units = np.vstack([turned(np.tile(centre, (n_crowd, 1)), 0.995, random), turned(centre, 0.96, random)])
+    vectors = table(spark, f"{VECTORS}, copies long", [(i, unit, 1) for i, unit in enumerate(units.tolist())])
+    family = HashFamily.for_recall(len(units), 0.95, 0.99)
+    tiles, cores = plan_comparisons(vectors, family, 0.95, chunk_vectors=20)
+    assert [size for _, size in cores.groupBy("core").count().collect()] == [n_crowd]
+    assert tiles.count() <= 1.1 * family.n_tables * len(units)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300]), (23, [1.0, 2.0, 0.0])]

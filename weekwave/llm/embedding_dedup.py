@@ -3,6 +3,8 @@
 For unit vectors a high cosine is a small Euclidean distance. Each hash projects a vector on a Gaussian direction
 and quantises the result, a table combines several hashes into a bucket, and vectors that share a bucket in any
 table get an exact cosine check. Large buckets are cut into tiles, and a tile returns a row per vector, not per pair.
+A large bucket is mostly one crowd of near copies. Those in its core (see ``vector_cores``) are proven to link with
+each other and meet only the rest of the bucket, so the work for a tight crowd follows its size.
 """
 
 import math
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from weekwave.llm.components import connected_components, local_roots
 from weekwave.llm.frames import tiles_of
 from weekwave.llm.steps import finish_step
+from weekwave.llm.vector_cores import find_cores, links_within_cores
 from weekwave.models.per_series import ship_with_tasks
 from weekwave.operators.joins import lookup
 from weekwave.operators.partitioning import shuffle_partitions, spread_by
@@ -104,28 +107,68 @@ def _bucket_rows(vectors: DataFrame, family: HashFamily) -> DataFrame:
     return finish_step(hashed).select("vec_id", F.posexplode("buckets").alias("table", "bucket"))
 
 
-def _tiles(buckets: DataFrame, chunk_vectors: int) -> DataFrame:
+def _shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of the buckets that hold several vectors, with the bucket's ``size`` and a hash of its ``leader``."""
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("vec_id")).alias("leader"))
+    return finish_step(lookup(buckets, sizes.filter(F.col("size") > 1), "bucket"))
+
+
+def _crowds(large: DataFrame) -> DataFrame:
+    """The ``crowd`` of each ``vec_id`` in large buckets: the first of their leaders.
+
+    The first of a group of near copies shares some bucket with nearly every other, so they all name the same.
+    """
+    return large.groupBy("vec_id").agg(F.min("leader").alias("crowd"))
+
+
+def _split_into_tiles(large: DataFrame, cores: DataFrame, chunk_vectors: int) -> DataFrame:
     """``vec_id``, ``table``, ``tile`` and ``side``, such that two vectors of a bucket meet in exactly one tile.
 
-    Side 0 is compared with itself. A tile of two chunks has sides 1 and 2, which are compared with each other.
+    Only the members of the bucket's largest core do not meet each other. Side 0 is compared with itself. A tile
+    of two chunks has sides 1 and 2, which are compared with each other.
     """
-    shared = buckets.groupBy("bucket").count().filter(F.col("count") > 1)
-    n_chunks, chunk, pair = F.col("n_chunks"), F.col("chunk"), F.col("pair")
-    sizes = shared.select("bucket", F.ceil(F.col("count") / chunk_vectors).alias("n_chunks"))
+    members = finish_step(large.select("vec_id", "table", "bucket").join(cores.drop("copies"), "vec_id", "left"))
+    core_size = F.when(F.col("core").isNotNull(), F.col("count")).otherwise(0).alias("size")
+    sizes = (
+        members.groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("size"), F.max(F.struct(core_size, "core")).alias("largest"))
+        .select(
+            "bucket",
+            F.col("largest.core").alias("settled_core"),
+            F.ceil(F.col("largest.size") / chunk_vectors).alias("n_settled"),
+            F.ceil((F.col("size") - F.col("largest.size")) / chunk_vectors).alias("n_open"),
+        )
+    )
+    n_open, n_settled, chunk, pair = F.col("n_open"), F.col("n_settled"), F.col("chunk"), F.col("pair")
+    n_chunks, draw = n_open + n_settled, F.xxhash64("vec_id")
+    settled_chunk = F.when(F.col("core") == F.col("settled_core"), n_open + F.pmod(draw, n_settled))
     side = F.when(pair == chunk * n_chunks + chunk, 0).when(pair % n_chunks == chunk, 1).otherwise(2)
     return finish_step(
-        lookup(buckets, sizes, "bucket")
-        .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), n_chunks))
-        .withColumn("pair", F.explode(tiles_of(chunk, n_chunks, n_chunks)))
+        lookup(members, sizes.filter(n_open > 0), "bucket")
+        .withColumn("chunk", settled_chunk.otherwise(F.pmod(draw, n_open)))
+        .withColumn("pair", F.explode(tiles_of(chunk, n_open, n_chunks)))
         .select("vec_id", "table", F.xxhash64("bucket", pair).alias("tile"), side.alias("side"))
     )
 
 
+def plan_comparisons(
+    vectors: DataFrame, family: HashFamily, min_cosine: float, chunk_vectors: int = CHUNK_VECTORS
+) -> tuple[DataFrame, DataFrame]:
+    """The tiles that each of the distinct ``vectors`` must visit, and the cores that spare it the others."""
+    shared = _shared_buckets(_bucket_rows(vectors, family))
+    small, large = shared.filter(F.col("size") <= chunk_vectors), shared.filter(F.col("size") > chunk_vectors)
+    cores = find_cores(vectors.join(_crowds(large), "vec_id"), min_cosine)
+    whole = small.select("vec_id", "table", F.col("bucket").alias("tile"), F.lit(0).alias("side"))
+    return whole.union(_split_into_tiles(large, cores, chunk_vectors)), cores
+
+
 def _links_in_tile(
-    units: np.ndarray, sides: np.ndarray, table: int, family: HashFamily, min_cosine: float
+    units: np.ndarray, sides: np.ndarray, cores: np.ndarray, table: int, family: HashFamily, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of rows. A pair is left to the first table in which it shares a bucket, so it counts once."""
-    is_compared = (sides[:, None] != sides) | (sides == 0)
+    """The linked pairs of rows. So that it counts once, a pair is left to its core or to its first shared bucket."""
+    is_compared = ((sides[:, None] != sides) | (sides == 0)) & (cores[:, None] != cores)
     left, right = np.nonzero(is_compared & (units @ units.T >= min_cosine))
     left, right = left[left < right], right[left < right]
     if len(left):
@@ -145,7 +188,7 @@ def _link_bundle(bundle: pa.Table, family: HashFamily, min_cosine: float) -> pa.
     tiles = columns["tile"][by_tile]
     for rows in np.split(by_tile, np.flatnonzero(tiles[1:] != tiles[:-1]) + 1):
         units, table = _units(columns["embedding"][rows]), columns["table"][rows[0]]
-        left, right = _links_in_tile(units, columns["side"][rows], table, family, min_cosine)
+        left, right = _links_in_tile(units, columns["side"][rows], columns["core"][rows], table, family, min_cosine)
         if len(left):
             np.add.at(n_links, rows[left], columns["copies"][rows[right]])
             np.add.at(n_links, rows[right], columns["copies"][rows[left]])
@@ -159,15 +202,20 @@ def _link_bundle(bundle: pa.Table, family: HashFamily, min_cosine: float) -> pa.
 def _link(vectors: DataFrame, min_cosine: float, recall: float, seed: int, chunk_vectors: int) -> DataFrame:
     n_vectors, dimension = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
     family = HashFamily.for_recall(n_vectors, min_cosine, recall, seed)
-    tiles = _tiles(_bucket_rows(vectors, family), chunk_vectors)
+    tiles, cores = plan_comparisons(vectors, family, min_cosine, chunk_vectors)
+    in_cores = finish_step(links_within_cores(cores))
+    labelled = vectors.join(in_cores, "vec_id", "left").select(
+        "vec_id", "embedding", "copies", F.coalesce("root", "vec_id").alias("core")
+    )
     # Most tiles hold two or three vectors, so Python gets them in bundles.
     n_bundles = max(shuffle_partitions(vectors.sparkSession), tiles.count() * dimension // _COMPONENTS_PER_BUNDLE)
-    return finish_step(
-        tiles.join(vectors.drop("key"), "vec_id")
+    in_tiles = finish_step(
+        tiles.join(labelled, "vec_id")
         .withColumn("bundle", F.pmod("tile", F.lit(n_bundles)))
         .groupBy("bundle")
         .applyInArrow(lambda bundle: _link_bundle(bundle, family, min_cosine), "vec_id long, n_links long, root long")
     )
+    return in_tiles.union(in_cores)
 
 
 def near_duplicate_vectors(

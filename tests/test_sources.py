@@ -1,5 +1,6 @@
 """Readers, writers and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import cell, feed, rows, table
 from weekwave.operators.release_checks import validate_releases
 from weekwave.operators.releases import lines_near, release_cells
 from weekwave.sources.csv_files import csv_reader, csv_writer, read_wide_csv
+from weekwave.sources.file_system import replacing
 from weekwave.sources.replay import SNAPSHOT_CSV_OPTIONS, arrival_batches, replay_table, snapshot_as_csv
 from weekwave.sources.tables import load_feed, load_wide
 from weekwave.sources.text_lines import list_release_files, read_numbered_lines, read_release_lines
@@ -22,6 +24,27 @@ def test_csv_gives_back_any_text(spark, tmp_path):
     assert rows(csv_reader(spark, "a string, b string").load(str(tmp_path / "t"))) == rows(original)
 
 
+def test_a_replaced_result_is_kept_and_may_feed_its_successor(spark, tmp_path):
+    with replacing(spark, str(tmp_path), "ids") as path:
+        spark.range(3).write.parquet(path)
+    with replacing(spark, str(tmp_path), "ids") as path:
+        spark.read.parquet(str(tmp_path / "ids")).where("id = 1").write.parquet(path)
+    (earlier,) = (tmp_path / "_earlier").iterdir()
+    assert rows(spark.read.parquet(str(tmp_path / "ids"))) == [(1,)]
+    assert rows(spark.read.parquet(str(earlier))) == [(0,), (1,), (2,)]
+    assert not any((tmp_path / "_drafts").iterdir())
+
+
+def test_a_failed_write_leaves_the_earlier_result_in_place(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report/part-0").write_text("good")
+    with pytest.raises(RuntimeError, match="planned stop"), replacing(spark, str(tmp_path), "report") as path:
+        Path(path).mkdir(parents=True)
+        Path(path, "part-0").write_text("half")
+        raise RuntimeError("planned stop")
+    assert (tmp_path / "report/part-0").read_text() == "good"
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
     for name, count in (("long", 2000), ("short", 3), ("tiny", 1)):

@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="analyse a wide CSV and write tables, report and chart data")
     run.add_argument("input", help="a wide CSV file, or a folder of files with the same columns")
-    run.add_argument("output", help="the folder whose results are replaced")
+    run.add_argument("output", help="the folder for the results; earlier ones move to _earlier/ in it")
     run.add_argument("--names", help="a Parquet table of country and country_name")
     run.add_argument("--threshold", type=float, default=ANOMALY_THRESHOLD, help="flag an index above this")
     run.add_argument("--language", choices=WORDINGS, default="pl", help="the language of the report")

@@ -1,6 +1,6 @@
 """Batch jobs that rebuild a stored output from the feed or the releases.
 
-Each writes subfolders of its own in ``output_dir``. A rerun replaces those and touches nothing else there.
+Each writes subfolders of its own in ``output_dir``. A rerun replaces those, and keeps the old ones in ``_earlier/``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,14 +19,16 @@ from weekwave.operators.reshape import COUNTRY_HEADER, parse_cells
 from weekwave.operators.revisions import revision_history
 from weekwave.operators.totals import CELL_KEY
 from weekwave.sources.csv_files import csv_reader, csv_writer
+from weekwave.sources.file_system import replacing
 
 _WEEK_COLUMNS = [f"w{week:02d}" for week in WEEK_NUMBERS]
 _EXTRACT_COLUMNS = ["freq", "sex", "unit", "country", *_WEEK_COLUMNS]
 
 
-def _replace(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path, mode="overwrite")
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def _replace(table: DataFrame, output_dir: str, name: str) -> DataFrame:
+    with replacing(table.sparkSession, output_dir, name) as path:
+        table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(f"{output_dir}/{name}")
 
 
 def split_feed(feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,28 +40,29 @@ def split_feed(feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     accepted = judged.where(F.col("reason").isNull()).drop("reason").withColumn("deaths", count_of(F.col("deaths")))
     refused = judged.where(F.col("reason").isNotNull())
     return (
-        _replace(accepted.distinct(), f"{output_dir}/accepted"),
-        _replace(refused.distinct(), f"{output_dir}/quarantine"),
+        _replace(accepted.distinct(), output_dir, "accepted"),
+        _replace(refused.distinct(), output_dir, "quarantine"),
     )
 
 
 def store_revision_history(feed: DataFrame, output_dir: str) -> DataFrame:
     """Write the version history of every cell to ``revision_history/`` and return the stored table."""
-    return _replace(revision_history(feed), f"{output_dir}/revision_history")
+    return _replace(revision_history(feed), output_dir, "revision_history")
 
 
 def screen_releases(files: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the lines that cannot be loaded to ``line_quarantine/`` and return the verdict on each file."""
-    _replace(refused_lines(files, lines), f"{output_dir}/line_quarantine")
+    _replace(refused_lines(files, lines), output_dir, "line_quarantine")
     return validate_releases(files, lines)
 
 
 def summarise_releases(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write a season summary per release and country to ``release_summaries/`` as CSV and return it."""
-    keys, path = ("file_id", "country"), f"{output_dir}/release_summaries"
+    keys = ("file_id", "country")
     summaries = season_summary(monthly_means(parse_cells(release_cells(lines)), keys), keys)
-    csv_writer(summaries).save(path)
-    return csv_reader(lines.sparkSession, summaries.schema).load(path)
+    with replacing(lines.sparkSession, output_dir, "release_summaries") as path:
+        csv_writer(summaries).save(path)
+    return csv_reader(lines.sparkSession, summaries.schema).load(f"{output_dir}/release_summaries")
 
 
 def _extract_lines() -> Column:
@@ -96,9 +99,8 @@ def publish_yearly_extracts(feed: DataFrame, output_dir: str) -> None:
         .sortWithinPartitions("ref_year", "row_no", "place")
         .selectExpr("ref_year", *(f"fields[{i}] AS {name}" for i, name in enumerate(_EXTRACT_COLUMNS)))
     )
-    csv_writer(lines).options(header=False, maxRecordsPerFile=0).save(
-        f"{output_dir}/yearly_extracts", partitionBy="ref_year"
-    )
+    with replacing(feed.sparkSession, output_dir, "yearly_extracts") as path:
+        csv_writer(lines).options(header=False, maxRecordsPerFile=0).save(path, partitionBy="ref_year")
 
 
 def read_yearly_extracts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any storage that Spark can reach."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,32 @@ def count_files(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, located = _locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if not file_system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """An unused path to write to, whose content is the whole of ``folder/name`` once the block has ended.
+
+    Nothing is deleted. An earlier result stays in place until the new one is complete in ``_drafts/``, and is then
+    kept in ``_earlier/``. A write that fails therefore costs no result, and neither does a mistaken ``folder``.
+    """
+    path = f"{folder}/{name}"
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        yield path
+        return
+    stamped = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    draft = f"{folder}/_drafts/{stamped}"
+    yield draft
+    _move(spark, path, f"{folder}/_earlier/{stamped}")
+    _move(spark, draft, path)
+
+
 def create_marker(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all; it is an error if there already is one."""
     file_system, located = _locate(spark, path)

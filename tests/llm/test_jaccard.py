@@ -80,14 +80,14 @@ def test_every_further_order_removes_candidates_but_no_link():
 
 
 def test_a_crowd_of_near_copies_costs_work_in_proportion(spark, monkeypatch):
-    placed, store = [], jaccard.checkpointed
+    placed, store = [], jaccard.finish_step
 
     def count_tile_rows(df):
         stored = store(df)
         placed.extend([stored.count()] if "root" in df.columns else [])
         return stored
 
-    monkeypatch.setattr(jaccard, "checkpointed", count_tile_rows)
+    monkeypatch.setattr(jaccard, "finish_step", count_tile_rows)
     docs = documents(spark, [f"{prose(1, 100)} visitor{i}" for i in range(2000)])
     assert {row.component_id for row in near_duplicate_classes(docs, JaccardSettings(chunk_sets=20)).collect()} == {0}
     assert 2000 <= sum(placed) < 2500

@@ -64,3 +64,9 @@ def test_rows_with_null_or_repeated_ids_keep_their_own_spans(spark):
 def test_a_template_of_one_word_is_refused(spark):
     with pytest.raises(ValueError, match="templates of"):
         scan_licenses(documents(spark, ["text"]), [Template("short", "license")])
+
+
+def test_copies_keep_their_spans_when_candidates_are_too_many_to_broadcast(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("weekwave.llm.frames.MAX_BROADCAST_KEYS", 0)
+    found = by_id(scan_licenses(documents(spark, ["Under the MIT License."] * 50 + ["No terms here."])))
+    assert [[span.label for span in found[i].spans] for i in range(51)] == [["mit"]] * 50 + [[]]

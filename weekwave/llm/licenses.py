@@ -30,7 +30,7 @@ SHORT_GRAM, LONG_GRAM = 2, 4
 MAX_DRIFT = 8
 MIN_VOTE_SHARE = 0.2
 
-_TEXT_KEY = ["doc_id", "text_hash"]
+_TEXT_KEY = ["doc_id", "row_hash"]
 _TEMPLATE_ROWS = (
     "array<struct<label string, text string, min_similarity double, template int, k int, drift int, min_votes double>>"
 )
@@ -117,14 +117,15 @@ def _similarity(passage: Column, template: Column) -> Column:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty().alias("text"))
+    """``row_hash`` covers the id as well as the text, so that copies of one text are not a hot key in a join."""
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), text_or_empty().alias("text"))
 
 
 def _verified_spans(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     texts, table = _texts(docs), _template_table(docs.sparkSession, templates)
     spans = F.collect_list(F.struct("template", "start", "stop")).alias("spans")
     candidates = checkpointed(_voted_spans(texts, table).groupBy(*_TEXT_KEY).agg(spans))
-    suspects = having_key(texts, candidates.select("text_hash")).dropDuplicates(_TEXT_KEY)
+    suspects = having_key(texts, candidates.select("row_hash")).dropDuplicates(_TEXT_KEY)
 
     def with_passages(words: Column) -> Column:
         return F.transform(
@@ -149,7 +150,7 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     good matches are all reported. Null and empty texts have no span, texts of any length are searched whole, and
     repeated rows report their spans once. A null id is an id like any other; other columns are ignored.
     """
-    return _verified_spans(docs, templates).drop("text_hash")
+    return _verified_spans(docs, templates).drop("row_hash")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:

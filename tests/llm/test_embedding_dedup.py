@@ -92,3 +92,12 @@ def test_odd_vectors(spark):
         (22, 2, 20, False),
         (23, 0, 23, True),
     ]
+
+
+def test_an_id_with_several_vectors_stands_for_one_of_them(spark):
+    short, long = [1.0, 2.0], [3.0, 1.0, 2.0]
+    embeddings = table(spark, VECTORS, [(1, None), (1, short), (1, long), (2, [1.0, 2.01]), (3, [3.0, 1.0, 2.01])])
+    assert rows(near_duplicate_vectors(embeddings)) in (
+        [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)],
+        [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False)],
+    )

@@ -233,14 +233,15 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and vectors of
     different lengths never link. A row with a null id has no link and a null component, and is kept. Repeated rows
-    are one vector. An empty table gives no row, and other columns are ignored.
+    are one vector. An id with several usable vectors has one row, for the one with the smallest hash. An empty
+    table gives no row, and other columns are ignored.
     """
     ship_with_tasks()
     vector = F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     key = F.when(F.col("vec_id").isNotNull() & _has_direction(vector), digest).alias("key")
     rows = embeddings.select(F.col("vec_id").cast("long"), key, vector)
-    members = finish_step(rows.select("vec_id", "key").distinct())
+    members = finish_step(rows.groupBy("vec_id").agg(F.min("key").alias("key")))
     classes = members.dropna().groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     vectors = finish_step(spread_by(rows.drop("vec_id").dropDuplicates(["key"]).join(classes, "key"), "vec_id"))
 

@@ -79,20 +79,36 @@ def test_every_further_order_removes_candidates_but_no_link():
     assert all(tile.similar_to(0, np.ones(41, bool))[0].tolist() == [1] for tile in tiles)
 
 
-def test_a_crowd_of_near_copies_costs_work_in_proportion(spark, monkeypatch):
-    placed, store = [], jaccard.finish_step
+@pytest.fixture
+def placed(monkeypatch):
+    """How many sets each pass of a join puts into tiles."""
+    counts, store = [], jaccard.finish_step
 
     def count_tile_rows(df):
         stored = store(df)
-        placed.extend([stored.count()] if "root" in df.columns else [])
+        counts.extend([stored.count()] if "root" in df.columns else [])
         return stored
 
     monkeypatch.setattr(jaccard, "finish_step", count_tile_rows)
+    return counts
+
+
+def test_a_crowd_of_near_copies_costs_work_in_proportion(spark, placed):
     docs = documents(spark, [f"{prose(1, 100)} visitor{i}" for i in range(2000)])
     assert {row.component_id for row in near_duplicate_classes(docs, JaccardSettings(chunk_sets=20)).collect()} == {0}
     assert 2000 <= sum(placed) < 2500
 
 
+@pytest.mark.parametrize("own_words", [range(13, 24), range(8, 24)])
+def test_pages_of_one_template_that_are_too_different_do_not_meet(spark, placed, own_words):
+    """With 96 shingles in common, two pages link if they have at most 24 words of their own between them."""
+    lengths = [own_words[page % len(own_words)] for page in range(1200)]
+    texts = [" ".join([prose(1, 100), *(f"p{page}w{i}" for i in range(n))]) for page, n in enumerate(lengths)]
+    classes = rows(near_duplicate_classes(documents(spark, texts), JaccardSettings(chunk_sets=20)))
+    assert [row[2] for row in classes] == [0 if n + lengths[0] <= 24 else page for page, n in enumerate(lengths)]
+    assert sum(placed) < len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     texts = ["a b c", "a b c", "A  b\nc", "other", "other", None, None, "a b c"]
     docs = documents(spark, texts, [5, -3, 9, 7, 7, 1, 2, None]).withColumn("component_id", F.lit("own"))

@@ -7,8 +7,8 @@ therefore a filter that loses no link, and a pair is verified only if it passes
 2. The first order is the plain hash order, which needs no statistics. It screens out the bulk of a corpus: the
    sets whose prefix has too few shingles that another prefix has as well.
 3. The shingles of the remaining sets are counted, which gives several rarest-first orders.
-4. The sets that share a prefix shingle under the first of these gather around a pivot, and each such group is cut
-   into bounded tiles. There the filters are intersected and the candidates verified.
+4. The sets that share a prefix shingle under the first of these, early enough to leave room for a link, gather around
+   a pivot. Each such group is cut into bounded tiles, where the filters are intersected and the candidates verified.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from weekwave.llm.batches import of_texts, offsets_of
 from weekwave.llm.components import connected_components
 from weekwave.llm.frames import having_key, tiles_of
-from weekwave.llm.shingles import MAX_ORDERS, Tile, mark_prefixes, min_overlap, shingle_sets
+from weekwave.llm.shingles import MAX_ORDERS, Tile, first_prefix, mark_prefixes, min_overlap, shingle_sets
 from weekwave.llm.steps import finish_step
 from weekwave.operators.joins import lookup
 from weekwave.operators.partitioning import shuffle_partitions, spread_by
@@ -106,7 +106,7 @@ def _mark_shard(sets: pa.Table, counts: pa.Table, settings: JaccardSettings) ->
             "set_id": sets["set_id"],
             "shingles": sets["shingles"],
             "marks": pa.array([each.tobytes() for each in marks], pa.binary()),
-            "prefix": pa.array([own[each & 1 > 0] for own, each in zip(each_set, marks)], pa.list_(pa.int64())),
+            "prefix": pa.array(list(map(first_prefix, each_set, commonness, marks)), pa.list_(pa.int64())),
             "commonness": pa.array([each.mean() for each in commonness], pa.float64()),
         }
     )
@@ -149,13 +149,24 @@ def _groups(ordered: DataFrame, settings: JaccardSettings) -> DataFrame:
 
     A prefix shingle sends its holders to the most ordinary of them, the likely original. Near copies share many
     shingles but few pivots, so they meet only a few times.
+
+    Two sets need to meet only at the first shingle that they share, and overlap at most in what follows it. A holder
+    for which that is too little even beside the smallest holder stays away (the positional filter of Xiao et al.,
+    2008). Pages of one template that have too many words of their own thus form no group.
     """
-    load = F.least(F.greatest(F.size("shingles") / settings.chunk_shingles, F.lit(1 / settings.chunk_sets)), F.lit(1.0))
-    postings = ordered.select("set_id", "commonness", load.alias("load"), F.explode("prefix").alias("shingle"))
-    pivot = F.max_by("set_id", F.struct("commonness", "set_id")).alias("pivot")
-    pivots = postings.groupBy("shingle").agg(pivot, F.count("*").alias("holders")).filter(F.col("holders") > 1)
-    members = lookup(postings.drop("commonness"), pivots.drop("holders"), "shingle")
-    return finish_step(members.select("pivot", "set_id", "load").distinct())
+    size, percent = F.col("size"), settings.percent
+    sized = ordered.withColumn("size", F.size("shingles").cast("long"))
+    postings = sized.select("set_id", "commonness", size, F.posexplode("prefix").alias("place", "shingle"))
+    pivots = postings.groupBy("shingle").agg(
+        F.max_by("set_id", F.struct("commonness", "set_id")).alias("pivot"),
+        F.min(size).alias("smallest"),
+        F.count("*").alias("holders"),
+    )
+    holders = lookup(postings.drop("commonness"), pivots.filter(F.col("holders") > 1).drop("holders"), "shingle")
+    has_room = (100 + percent) * (size - F.col("place")) >= percent * (size + F.col("smallest"))
+    members = holders.filter(has_room | (F.col("set_id") == F.col("pivot")))
+    load = F.least(F.greatest(size / settings.chunk_shingles, F.lit(1 / settings.chunk_sets)), F.lit(1.0))
+    return finish_step(members.select("pivot", "set_id", load.alias("load")).distinct())
 
 
 def _chunk(n_chunks: Column) -> Column:

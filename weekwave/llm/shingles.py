@@ -57,6 +57,13 @@ def mark_prefixes(shingles: np.ndarray, commonness: np.ndarray, percent: int, n_
     return marks
 
 
+def first_prefix(shingles: np.ndarray, commonness: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The shingles that ``mark_prefixes`` marked for the first global order, in that order."""
+    places = np.flatnonzero(marks & 1)
+    prefix = shingles[places]
+    return prefix[np.lexsort((_mix(prefix.view(np.uint64)), commonness[places]))]
+
+
 def _share_a_shingle(rows: np.ndarray, shingles: np.ndarray, n_rows: int) -> np.ndarray:
     """Which sets share one of these shingles, through a bit set of holders per shingle. ``rows`` ascend."""
     distinct, codes = np.unique(shingles, return_inverse=True)

@@ -117,6 +117,12 @@ def test_one_row_of_each_class_stays(spark):
     assert rows(kept.select("doc_id", "component_id")) == [(key, "own") for key in (None, -3, 1, 2, 7)]
 
 
+def test_an_id_with_several_texts_keeps_those_that_copy_no_other(spark):
+    texts = ["a b c", "a b c", "own text", "second own text", "second own text", "third", "a b c"]
+    kept = drop_near_duplicates(documents(spark, texts, [1, 2, 2, 2, 2, 3, 3])).select("doc_id", "text")
+    assert rows(kept) == [(1, "a b c"), (2, "own text"), (2, "second own text"), (3, "third")]
+
+
 def test_the_stored_documents_agree_with_brute_force(spark, data_dir, stored_documents):
     expected = true_classes({key: true_set(row["text"]) for key, row in stored_documents.items()})
     assert [row[:3] for row in rows(text_duplicates(spark, data_dir))] == expected

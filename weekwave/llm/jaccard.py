@@ -35,6 +35,7 @@ _SCREEN_STEP = 12
 # Shingles held by fewer sets count as equally rare, so their counts need not be sent back to the sets.
 _COMMON_FROM = 4
 _SHINGLES_PER_SHARD = 500_000
+_ROW_KEY = ["doc_id", "text_hash"]
 _SCREENED = pa.struct({"key": pa.binary(), "size": pa.int64(), "spare": pa.int64(), "prefix": pa.list_(pa.int64())})
 
 
@@ -57,6 +58,10 @@ class JaccardSettings:
             raise ValueError(f"Need at least one word, a percent from 1 to 100 and 1 to {MAX_ORDERS} orders")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _hash_prefixes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Per row: the ``key`` and ``size`` of its set, and a lengthened ``prefix`` in hash order.
 
@@ -73,9 +78,9 @@ def _hash_prefixes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     def describe_all(texts: pa.Array) -> pa.Array:
         return pa.array([describe(shingles) for shingles in shingle_sets(texts, settings.n_words)], _SCREENED)
 
-    described = docs.select(F.col("doc_id").cast("long"), of_texts(describe_all, _SCREENED).alias("set"))
-    can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    return finish_step(described.select("doc_id", "set.*").withColumn("key", F.when(can_link, F.col("key"))))
+    described = docs.select(F.col("doc_id").cast("long"), _text_hash(), of_texts(describe_all, _SCREENED).alias("set"))
+    key = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("key"))
+    return finish_step(described.select("doc_id", "text_hash", "set.*").withColumn("key", key))
 
 
 def _distinct_sets(prefixes: DataFrame) -> DataFrame:
@@ -266,6 +271,22 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
     )
 
 
+def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The rows of ``near_duplicate_classes``, each with the ``text_hash`` of one text that it stands for."""
+    prefixes = _hash_prefixes(docs, settings)
+    sets = _distinct_sets(prefixes)
+    components = connected_components(_spanning_links(_ordered_sets(docs, sets, settings), settings))
+    labelled = sets.drop("may_link").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    documents = prefixes.groupBy("doc_id", "key", "size").agg(F.min("text_hash").alias("text_hash"))
+    return lookup(documents, labelled, "key", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "set_id", "doc_id").alias("component_id"),
+        F.coalesce("set_id", "doc_id").alias("set_id"),
+        "text_hash",
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``set_id``.
 
@@ -276,24 +297,17 @@ def near_duplicate_classes(docs: DataFrame, settings: JaccardSettings = JaccardS
     id, whose component is null. Repeated rows are one document. An id with several texts has a row for each, and
     may connect their components. An empty table gives no row, and other columns are ignored.
     """
-    prefixes = _hash_prefixes(docs, settings)
-    sets = _distinct_sets(prefixes)
-    components = connected_components(_spanning_links(_ordered_sets(docs, sets, settings), settings))
-    labelled = sets.drop("may_link").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return lookup(prefixes.select("doc_id", "key", "size").distinct(), labelled, "key", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "set_id", "doc_id").alias("component_id"),
-        F.coalesce("set_id", "doc_id").alias("set_id"),
-    )
+    return _classes(docs, settings).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row of ``docs``, the one with the smallest id, of each class of ``near_duplicate_classes``.
 
-    Rows with a null id belong to no class and all stay.
+    Rows with a null id belong to no class and all stay. An id with several texts keeps, once each, those that lead
+    to no smaller id.
     """
-    classes = near_duplicate_classes(docs, settings)
-    firsts = classes.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.dropDuplicates(["doc_id"]).join(firsts.distinct(), "doc_id")
-    return docs.filter(F.col("doc_id").isNull()).unionByName(kept)
+    firsts = _classes(docs, settings).filter(F.col("doc_id") == F.col("component_id")).select(*_ROW_KEY)
+    has_id = F.col("doc_id").isNotNull()
+    keyed = docs.filter(has_id).select(F.col("doc_id").cast("long"), _text_hash(), F.struct("*").alias("document"))
+    kept = keyed.join(firsts, _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY)
+    return docs.filter(~has_id).union(kept.select("document.*"))

@@ -5,6 +5,7 @@ if the cleaning took too much of it. A good article keeps its text and loses its
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ LINE_RULES = ("navigation", "boilerplate", "punctuation")
 _SENTENCE_END = r"[.!?…:][\"'”’»)\]]*(?:\s|$)|[。！？।؟]"
 _PUNCTUATION_RUN = r"[!?]{2,}|[#*$%&<>=~^]{2,}"
 _MENU_SEPARATOR = r"[|›•·]|\s>\s"
+# Enough for any index into a Spark array.
+_START_BITS = 31
 
 # Link texts that make up a whole line of a page's navigation.
 NAVIGATION_LABELS = (
@@ -69,27 +72,39 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
     )
 
 
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they sort first, with another. Sorting keeps this n log n."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return let(F.sort_array(items), among)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting the windows keeps this n log n."""
+    """How many words lie in a window that occurs twice or more.
+
+    Numbers sort much faster than phrases, so only the windows that share their hash are compared by their words.
+    """
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    windows = F.transform(
-        F.sequence(F.lit(0), n_windows - 1),
-        lambda start: F.struct(
-            F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW))).alias("phrase"), start.alias("start")
-        ),
-    )
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (window["phrase"] == before["phrase"]) | (window["phrase"] == after["phrase"])
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + i] for i in range(1, REPEAT_WINDOW))]
+
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def phrase_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    return F.when(n_windows > 1, let(let(F.sort_array(windows), starts_of_repeats), covered)).otherwise(0)
+    hashed = F.transform(F.sequence(F.lit(0), n_windows - 1), hash_and_start)
+    suspects = _with_twin(hashed, lambda packed: F.shiftright(packed, _START_BITS))
+    repeats = _with_twin(F.transform(suspects, phrase_and_start), lambda suspect: suspect["phrase"])
+    return F.when(n_windows > 1, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
 
 
 def _measures(text: Column, lines: Column, rules: QualityRules) -> Column:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.messy_tables import write_messy_tables
+from weekwave.operators import partitioning
 from weekwave.session import get_session
 from weekwave.sources import file_system, stored_table
 
@@ -68,6 +69,12 @@ def like_a_cluster(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a task hold 1,000 rows, so that a few thousand make a large table."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1000, raising=False)
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make the n-th table commit from now raise, with its files written, before or after it takes effect."""

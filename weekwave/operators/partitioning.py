@@ -1,7 +1,12 @@
-"""Partitioning for steps whose cost has little to do with the size of their input."""
+"""Partitioning for steps whose cost has little to do with the bytes that they shuffle."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+# This many narrow rows take a few hundred MB to sort.
+ROWS_PER_TASK = 2_000_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -14,3 +19,13 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     or to feed a model. An explicit partition count switches that off.
     """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks keep every core busy and hold ``ROWS_PER_TASK`` each at most; ``None`` if any number does.
+
+    Spark sizes a task by its compressed bytes, and never makes more tasks than there are shuffle partitions.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return None
+    return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)

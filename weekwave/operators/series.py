@@ -37,10 +37,9 @@ def chart_points(parsed: DataFrame, order: Sequence[str] = (), layout: PanelLayo
 
 
 def wide_chart_points(wide: DataFrame, layout: PanelLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """``chart_points`` of a wide table in a single shuffle, which leaves them partitioned by series."""
+    """``chart_points`` of a wide table, partitioned by series. Only whole series are shuffled, never their points."""
     largest = largest_counts(wide, layout.series_of(empty_as_null(F.col("country").cast("string"))))
-    # Differently written labels can stand for the same day.
-    unique = having(largest, "date").groupBy(F.col("key").alias("series"), "date").agg(F.max("deaths").alias("deaths"))
+    unique = largest.withColumnRenamed("key", "series")
     return unique.select(layout.panel_of(F.col("series")).alias("panel"), "*")
 
 

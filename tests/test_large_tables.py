@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.support import rows, table
 from weekwave.operators.series import wide_chart_points
+from weekwave.plans.seasonality_run import run_seasonality
 
 WEEKS = [f"2021-W{week:02d}" for week in range(1, 51)]
 
@@ -27,3 +29,12 @@ def test_columns_of_the_same_day_give_one_point(spark):
     wide = table(spark, schema, [("eu", "5", "99", ":"), ("EU27_2020", "1", None, "7"), ("AA", None, "3", None)])
     assert rows(wide_chart_points(wide)) == [("EU", "EU", date(2021, 1, 8), 7)]
     assert rows(wide_chart_points(wide.select("country", "note"))) == []
+
+
+def test_the_whole_run_writes_its_panels_in_bounded_ordered_files(spark, small_tasks, tmp_path):
+    lines = [["country", *reversed(WEEKS)], *([f"C{i}", *map(str, range(len(WEEKS)))] for i in range(400))]
+    (tmp_path / "weekly.csv").write_text("\n".join(map(",".join, lines)))
+    run_seasonality(spark, str(tmp_path / "weekly.csv"), str(tmp_path / "out"))
+    files = [pq.ParquetFile(path).read() for path in tmp_path.glob("out/panels/panel=reszta/part-*")]
+    assert sum(map(len, files)) == 20_000 and max(map(len, files)) <= 1200
+    assert all(points == points.sort_by([("series", "ascending"), ("date", "ascending")]) for points in files)

@@ -1,13 +1,16 @@
 """Tables larger than one task: how much a task holds, and how often rows are shuffled."""
 
+import uuid
 from datetime import date
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.support import rows, table
+from tests.support import cell, feed, rows, table
+from weekwave.operators.repeats import distinct_publications, thin_hot_keys
 from weekwave.operators.series import wide_chart_points
 from weekwave.plans.seasonality_run import run_seasonality
+from weekwave.streaming.ingest import CellIngest
 
 WEEKS = [f"2021-W{week:02d}" for week in range(1, 51)]
 
@@ -16,6 +19,27 @@ def rows_per_task(df):
     return [n_rows for _, n_rows in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def whole_shuffles(spark, action):
+    """How many shuffles of ``action`` move most of a ``panel``, or more."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first.
+    known = [stage for stage in stages if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks]
+    store = context._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() > 4500 for stage in known)
+
+
+def panel(first_id, deaths):
+    """One publication of each of 5,000 cells."""
+    return [cell(first_id + i, deaths, f"C{i % 100}", WEEKS[i // 100]) for i in range(5000)]
+
+
 def test_chart_points_are_dealt_out_by_their_number_in_whole_series(spark, small_tasks):
     wide = spark.range(400, numPartitions=1).selectExpr("string(id) AS country", *(f"id AS `{w}`" for w in WEEKS))
     points = wide_chart_points(wide)
@@ -38,3 +62,18 @@ def test_the_whole_run_writes_its_panels_in_bounded_ordered_files(spark, small_t
     files = [pq.ParquetFile(path).read() for path in tmp_path.glob("out/panels/panel=reszta/part-*")]
     assert sum(map(len, files)) == 20_000 and max(map(len, files)) <= 1200
     assert all(points == points.sort_by([("series", "ascending"), ("date", "ascending")]) for points in files)
+
+
+def test_ingest_shuffles_a_batch_once(spark, small_tasks, like_a_cluster, tmp_path):
+    job = CellIngest(spark, str(tmp_path))
+    job.apply(job.changes(feed(spark, panel(0, "5")[:100])), 0)
+    batch = job.changes(feed(spark, panel(0, "5") + panel(0, "5")[-100:]))
+    assert whole_shuffles(spark, lambda: job.apply(batch, 1)) == 1
+    assert rows(job.read().select("cell_id", "deaths")) == [(i, 5) for i in range(5000)]
+
+
+def test_the_copies_of_one_publication_do_not_meet_in_one_task(spark, small_tasks):
+    cells = panel(0, "5")
+    repeated = feed(spark, cells + cells[:1] * 5000)
+    assert thin_hot_keys(repeated, ["cell_id"], lambda hot: hot.distinct(), 10_000).count() == 5000
+    assert rows(distinct_publications(repeated, 10_000).drop("word")) == cells

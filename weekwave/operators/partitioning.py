@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # This many narrow rows take a few hundred MB to sort.
 ROWS_PER_TASK = 2_000_000
@@ -29,3 +29,9 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
     if n_rows <= ROWS_PER_TASK:
         return None
     return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def gather_by(df: DataFrame, key: Column | str, n_rows: int) -> DataFrame:
+    """Partition about ``n_rows`` rows into tasks of bounded size, by a ``key`` whose groups are small."""
+    n_tasks = tasks_for(df.sparkSession, n_rows)
+    return df.repartition(n_tasks, key) if n_tasks else df.repartition(key)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from weekwave.operators.filtering import may_be_among
 from weekwave.operators.ordering import latest, matching
 from weekwave.sources.file_system import create_marker, exists, read_marker
+from weekwave.sources.tables import COMPACT_PARQUET
 
 # Reduces the rows of consecutive commits to what they amount to. Its input has a ``commit`` column that sorts by age.
 Merge = Callable[[DataFrame], DataFrame]
@@ -114,14 +115,15 @@ class StoredTable:
         layered = [folders for folders in partitions if len(folders) > 1]
         return settled.union(self._merged(rows_of(layered))) if layered else settled
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def commit(self, rows: DataFrame, batch_id: int | None = None, rebalance: bool = True) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored, so that a next step need not compute them again.
 
         ``rows`` must be merged among themselves. Nothing is added if ``batch_id`` is that of the last commit.
+        Without ``rebalance`` the rows are not shuffled, and each task writes a file to each partition that it holds.
         """
         version = self._current()
         if batch_id is None or batch_id != version.batch_id:
-            added = self._write(rows, version.number + 1)
+            added = self._write(self._placed(rows, rebalance), version.number + 1)
             version = self._publish(Version(version.number + 1, [*version.folders, *added], batch_id, added))
         self._compact(version)
         return self._scan(version.batch_folders).select(self._columns)
@@ -141,17 +143,21 @@ class StoredTable:
         crowded = [folders for folders in version.partitions() if len(folders) > self.compact_after]
         replaced = {folder for folders in crowded for folder in _newest_of_like_size(folders)}
         if replaced:
-            rewritten = self._write(self._merged(self._scan(sorted(replaced))), version.number + 1)
+            rewritten = self._write(self._placed(self._merged(self._scan(sorted(replaced)))), version.number + 1)
             untouched = [folder for folder in version.folders if folder not in replaced]
             self._publish(version._replace(number=version.number + 1, folders=[*untouched, *rewritten]))
 
-    def _write(self, rows: DataFrame, number: int) -> list[Folder]:
+    def _placed(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        placed = rows.select(*self._columns, self._part)
+        return placed.hint("rebalance", "part") if rebalance else placed
+
+    def _write(self, placed: DataFrame, number: int) -> list[Folder]:
         # The random part keeps the files of a failed attempt apart from those of its retry.
         commit = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         levels = [*self.folder_per, "commit", "part"]
-        stamped = rows.select(*self._columns, F.lit(commit).alias("commit"), self._part)
-        arranged = stamped.hint("rebalance", "part").sortWithinPartitions(*levels, self._columns[0])
-        arranged.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.path, "append", levels)
+        stamped = placed.select(*self._columns, F.lit(commit).alias("commit"), "part")
+        writer = stamped.sortWithinPartitions(*levels, self._columns[0]).write.options(**COMPACT_PARQUET)
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.path, "append", levels)
         if not exists(self.spark, self._pattern(commit)):
             return []
         sizes = self._load([self._pattern(commit)]).groupBy("part").count().collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weekwave.functions.cells import count_of
 from weekwave.functions.id_bits import id_bit, id_word
 from weekwave.functions.weeks import week_date
+from weekwave.operators.repeats import distinct_publications
 from weekwave.operators.reshape import parse_cells
 from weekwave.sources.stored_table import StoredTable, keep_latest
 from weekwave.streaming.job import StreamJob
@@ -50,8 +51,10 @@ class CellIngest(StreamJob):
         batch.persist()
         try:
             seen = self._seen.read(within=batch.select("word"))
-            new_rows = batch.distinct().join(seen, "word", "left").where(is_new)
-            stored = self._cells.commit(parse_cells(new_rows), batch_id)
+            # One shuffle by word serves the removal of repeats, the join and the files.
+            unique = distinct_publications(batch, batch.count())
+            new_rows = unique.join(seen.hint("shuffle_hash"), "word", "left").where(is_new)
+            stored = self._cells.commit(parse_cells(new_rows), batch_id, rebalance=False)
         finally:
             batch.unpersist()
         self._seen.commit(_merge_words(stored.select(id_word(), id_bit().alias("bits"))))

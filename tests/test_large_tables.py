@@ -4,12 +4,15 @@ import uuid
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import cell, feed, rows, table
 from weekwave.operators.repeats import distinct_publications, thin_hot_keys
 from weekwave.operators.series import wide_chart_points
+from weekwave.plans.incremental import CurrentMonthlyMeans
 from weekwave.plans.seasonality_run import run_seasonality
+from weekwave.sources import stored_table
 from weekwave.streaming.ingest import CellIngest
 
 WEEKS = [f"2021-W{week:02d}" for week in range(1, 51)]
@@ -77,3 +80,16 @@ def test_the_copies_of_one_publication_do_not_meet_in_one_task(spark, small_task
     repeated = feed(spark, cells + cells[:1] * 5000)
     assert thin_hot_keys(repeated, ["cell_id"], lambda hot: hot.distinct(), 10_000).count() == 5000
     assert rows(distinct_publications(repeated, 10_000).drop("word")) == cells
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_monthly_means_shuffle_the_batch_and_the_stored_cells_once_each(
+    spark, small_tasks, like_a_cluster, monkeypatch, tmp_path, broadcast_keys
+):
+    monkeypatch.setattr(stored_table, "_MAX_BROADCAST_KEYS", broadcast_keys, raising=False)
+    means = CurrentMonthlyMeans(spark, str(tmp_path))
+    means.apply(feed(spark, [*panel(0, "5"), cell(-1, "1", None, None), cell(-2, "3", "UNTOUCHED")]))
+    batch = feed(spark, [*panel(5000, "7"), cell(10_000, "9", None, None)])
+    assert whole_shuffles(spark, lambda: means.apply(batch)) == 2
+    assert rows(means.read().groupBy("avg_deaths").sum("n_counts")) == [(3.0, 1), (7.0, 5000), (9.0, 1)]
+    assert spark.read.parquet(str(max(tmp_path.glob("monthly/commit=*")))).where("country = 'UNTOUCHED'").isEmpty()

@@ -1,6 +1,7 @@
 """Partitioning for steps whose cost has little to do with the bytes that they shuffle."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -35,3 +36,9 @@ def gather_by(df: DataFrame, key: Column | str, n_rows: int) -> DataFrame:
     """Partition about ``n_rows`` rows into tasks of bounded size, by a ``key`` whose groups are small."""
     n_tasks = tasks_for(df.sparkSession, n_rows)
     return df.repartition(n_tasks, key) if n_tasks else df.repartition(key)
+
+
+def gather_in_ranges(df: DataFrame, order: Sequence[Column | str], n_rows: int) -> DataFrame:
+    """``gather_by`` with consecutive ranges of ``order``, which Spark finds in one more pass over ``df``."""
+    n_tasks = tasks_for(df.sparkSession, n_rows)
+    return df.repartitionByRange(n_tasks, *order) if n_tasks else df.repartitionByRange(*order)

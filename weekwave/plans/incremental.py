@@ -53,7 +53,9 @@ class CurrentMonthlyMeans:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 4):
         bucket = bucket_of("country", buckets)
         part = F.zeroifnull("month") * buckets + bucket
-        self._cells = StoredTable(spark, f"{folder}/cells", f"{_PUBLISHED_CELL_SCHEMA}, month int", _LATEST_WINS, part)
+        self._cells = StoredTable(
+            spark, f"{folder}/cells", f"{_PUBLISHED_CELL_SCHEMA}, month int", _LATEST_WINS, part, key=CELL_KEY
+        )
         self._means = StoredTable(
             spark,
             f"{folder}/monthly",
@@ -64,7 +66,7 @@ class CurrentMonthlyMeans:
 
     def apply(self, batch: DataFrame) -> None:
         month = F.month(week_date(F.col("week_label")))
-        written = self._cells.commit(_latest_cells(batch).withColumn("month", month))
+        written = self._cells.upsert(batch.withColumn("month", month))
         count = count_of(F.col("deaths"))
         self._means.commit(
             self._cells.read(within=written.select(*self._KEY))

@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from weekwave.operators.filtering import may_be_among
 from weekwave.operators.ordering import latest, matching
+from weekwave.operators.partitioning import gather_by, gather_in_ranges, tasks_for
+from weekwave.operators.repeats import thin_hot_keys
 from weekwave.sources.file_system import create_marker, exists, read_marker
 from weekwave.sources.tables import COMPACT_PARQUET
 
@@ -37,6 +39,10 @@ BUCKETS = 16
 _ROWS_PER_PAGE = 1000
 # An older folder joins a rewrite if it has at most this many times the rows of the newer ones.
 _SIZE_RATIO = 2
+# Up to this many wanted keys are sent to the scan of a large table; more meet its rows after their shuffle.
+_MAX_BROADCAST_KEYS = 50_000
+# Columns that follow from the key and by which the input of a merge may be partitioned already.
+_PLACEMENT = ("part", "wanted")
 
 
 class Folder(NamedTuple):
@@ -64,7 +70,13 @@ class Version(NamedTuple):
 
 def keep_latest(keys: Sequence[str], order: Sequence[str] = ("commit",)) -> Merge:
     """One row per key: the last by ``order``, which by default is the one written last."""
-    return lambda rows: latest(rows, keys, [name for name in rows.columns if name not in (*keys, "commit")], order)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        # Grouping by the placement as well tells Spark that no further shuffle is needed.
+        groups = [*(name for name in _PLACEMENT if name in rows.columns), *keys]
+        return latest(rows, groups, [name for name in rows.columns if name not in (*groups, "commit")], order)
+
+    return merge
 
 
 def bucket_of(column: str, buckets: int) -> Column:
@@ -78,12 +90,24 @@ def _newest_of_like_size(folders: list[Folder]) -> list[Folder]:
     return folders[first:]
 
 
+def _gather_matching(rows: DataFrame, keys: DataFrame, n_rows: int) -> DataFrame:
+    """``matching`` in one shuffle, after which the rows of a key lie together by their ``wanted`` column."""
+    key = F.struct(*keys.columns).alias("wanted")
+    rows, wanted = rows.select(key, *rows.drop(*keys.columns).columns), keys.select(key)
+    if wanted.count() <= _MAX_BROADCAST_KEYS:
+        found = gather_by(rows.join(F.broadcast(wanted), "wanted", "left_semi"), "wanted", n_rows)
+    else:
+        found = gather_by(rows, "wanted", n_rows).join(wanted.hint("shuffle_hash"), "wanted")
+    return found.select("*", "wanted.*")
+
+
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """Rows of ``schema`` under ``path``. Without a ``merge`` rule the table is append-only.
 
     ``part`` numbers a row's partition from its key columns and has at most a few thousand values.
     ``folder_per`` names columns that also get a top-level folder for each of their values.
+    ``key`` names the columns by which ``merge`` groups, the table's first column first; ``upsert`` needs it.
     """
 
     spark: SparkSession
@@ -93,6 +117,7 @@ class StoredTable:
     part: Column | None = None
     folder_per: Sequence[str] = ()
     compact_after: int = 8
+    key: Sequence[str] = ()
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The table as of this call; later commits do not change the returned DataFrame.
@@ -108,8 +133,13 @@ class StoredTable:
             is_near = may_be_among(within.select(self._columns[0]))
 
         def rows_of(chosen: list[list[Folder]]) -> DataFrame:
-            rows = self._scan([folder for folders in chosen for folder in folders])
-            return rows if keys is None else matching(rows.where(is_near), keys)
+            live = [folder for folders in chosen for folder in folders]
+            rows, n_rows = self._scan(live), sum(folder.n_rows for folder in live)
+            is_large_merge = len(live) > len(chosen) and tasks_for(self.spark, n_rows)
+            if keys is None:
+                return rows
+            near = rows.where(is_near)
+            return _gather_matching(near, keys, n_rows) if is_large_merge else matching(near, keys)
 
         settled = rows_of([folders for folders in partitions if len(folders) == 1]).select(self._columns)
         layered = [folders for folders in partitions if len(folders) > 1]
@@ -121,9 +151,22 @@ class StoredTable:
         ``rows`` must be merged among themselves. Nothing is added if ``batch_id`` is that of the last commit.
         Without ``rebalance`` the rows are not shuffled, and each task writes a file to each partition that it holds.
         """
+        return self._commit(self._placed(rows, rebalance), batch_id)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """``commit`` for rows that have yet to be merged, by a rule that does not use ``commit``.
+
+        One shuffle serves the merge and the files. ``rows`` is read several times, so it should be cheap to compute.
+        """
+        n_rows = rows.count()
+        rows = thin_hot_keys(rows.select(self._columns), self.key, self._merged, n_rows)
+        ranges = gather_in_ranges(self._placed(rows, rebalance=False), ["part", *self.key], n_rows)
+        return self._commit(self.merge(ranges), None)
+
+    def _commit(self, placed: DataFrame, batch_id: int | None) -> DataFrame:
         version = self._current()
         if batch_id is None or batch_id != version.batch_id:
-            added = self._write(self._placed(rows, rebalance), version.number + 1)
+            added = self._write(placed, version.number + 1)
             version = self._publish(Version(version.number + 1, [*version.folders, *added], batch_id, added))
         self._compact(version)
         return self._scan(version.batch_folders).select(self._columns)

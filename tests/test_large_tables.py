@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import cell, feed, rows, table
 from weekwave.operators.repeats import distinct_publications, thin_hot_keys
 from weekwave.operators.series import wide_chart_points
-from weekwave.plans.incremental import CurrentMonthlyMeans
+from weekwave.plans.incremental import CurrentCells, CurrentMonthlyMeans
 from weekwave.plans.seasonality_run import run_seasonality
 from weekwave.sources import stored_table
 from weekwave.streaming.ingest import CellIngest
@@ -93,3 +93,13 @@ def test_monthly_means_shuffle_the_batch_and_the_stored_cells_once_each(
     assert whole_shuffles(spark, lambda: means.apply(batch)) == 2
     assert rows(means.read().groupBy("avg_deaths").sum("n_counts")) == [(3.0, 1), (7.0, 5000), (9.0, 1)]
     assert spark.read.parquet(str(max(tmp_path.glob("monthly/commit=*")))).where("country = 'UNTOUCHED'").isEmpty()
+
+
+def test_current_cells_shuffle_a_batch_once_and_are_merged_in_key_ranges(spark, small_tasks, like_a_cluster, tmp_path):
+    current = CurrentCells(spark, str(tmp_path))
+    assert whole_shuffles(spark, lambda: current.apply(feed(spark, panel(5000, "7")))) == 1
+    resent = [cell(10_000 + i, str(i), "EU", sex=None) for i in range(3000)]
+    current.apply(feed(spark, [*panel(0, "5"), *resent, cell(20_000, None, "C0")]))
+    assert rows(current.read().groupBy("deaths").count()) == [("2999", 1), ("7", 4999)]
+    countries = [row.country for row in current.read().collect()]
+    assert countries == sorted(countries)

@@ -21,10 +21,6 @@ _PUBLISHED_CELL_SCHEMA = f"{_CELL_SCHEMA}, cell_id bigint, published_at timestam
 _LATEST_WINS = keep_latest(CELL_KEY, PUBLICATION_ORDER)
 
 
-def _latest_cells(batch: DataFrame) -> DataFrame:
-    return latest(batch, CELL_KEY, ["deaths", *PUBLICATION_ORDER])
-
-
 class CurrentCells:
     """The current text of every cell of the feed.
 
@@ -33,10 +29,12 @@ class CurrentCells:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self._cells = StoredTable(spark, folder, _PUBLISHED_CELL_SCHEMA, _LATEST_WINS, bucket_of("country", buckets))
+        self._cells = StoredTable(
+            spark, folder, _PUBLISHED_CELL_SCHEMA, _LATEST_WINS, bucket_of("country", buckets), key=CELL_KEY
+        )
 
     def apply(self, batch: DataFrame) -> None:
-        self._cells.commit(_latest_cells(having(batch, *COUNTRY_WEEK)))
+        self._cells.upsert(having(batch, *COUNTRY_WEEK))
 
     def read(self) -> DataFrame:
         return having(self._cells.read(), "deaths")

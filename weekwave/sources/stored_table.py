@@ -137,7 +137,7 @@ class StoredTable:
             rows, n_rows = self._scan(live), sum(folder.n_rows for folder in live)
             is_large_merge = len(live) > len(chosen) and tasks_for(self.spark, n_rows)
             if keys is None:
-                return rows
+                return gather_in_ranges(rows, self.key, n_rows) if is_large_merge and self.key else rows
             near = rows.where(is_near)
             return _gather_matching(near, keys, n_rows) if is_large_merge else matching(near, keys)
 

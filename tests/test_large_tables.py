@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import cell, feed, rows, table
-from weekwave.operators.repeats import distinct_publications, thin_hot_keys
+from weekwave.operators.repeats import distinct_publications, thin_hot_keys, without_repeats
 from weekwave.operators.series import wide_chart_points
 from weekwave.plans.incremental import CurrentCells, CurrentMonthlyMeans
+from weekwave.plans.publishing import split_feed
 from weekwave.plans.seasonality_run import run_seasonality
 from weekwave.sources import stored_table
 from weekwave.streaming.ingest import CellIngest
@@ -103,3 +104,17 @@ def test_current_cells_shuffle_a_batch_once_and_are_merged_in_key_ranges(spark,
     assert rows(current.read().groupBy("deaths").count()) == [("2999", 1), ("7", 4999)]
     countries = [row.country for row in current.read().collect()]
     assert countries == sorted(countries)
+
+
+def test_splitting_the_feed_shuffles_only_its_repeats(spark, tmp_path):
+    cells = [*panel(0, "5"), cell(5000, "-1")]
+    assert whole_shuffles(spark, lambda: split_feed(feed(spark, cells + cells[::100]), str(tmp_path))) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "accepted")).select("cell_id")) == [(i,) for i in range(5000)]
+    assert rows(spark.read.parquet(str(tmp_path / "quarantine")).select("cell_id", "reason")) == [(5000, "negative")]
+
+
+@pytest.mark.parametrize("max_broadcast_words", [0, 100])
+def test_repeats_go_however_often_they_come(spark, max_broadcast_words):
+    copies = {None: 2, -(2**63): 2, -1: 2, 0: 1, 1: 2, 64: 3, 65: 1, 128: 4, 192: 2, 193: 5, 256: 1, 2**63 - 1: 3}
+    cells = feed(spark, [cell(cell_id, "5", day=0) for cell_id, n in copies.items() for _ in range(n)])
+    assert rows(without_repeats(cells, max_broadcast_words)) == [cell(cell_id, "5", day=0) for cell_id in copies]

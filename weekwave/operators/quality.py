@@ -18,14 +18,15 @@ def refusal_reason() -> Column:
     """The first rule that a feed row breaks, or null if it is fit for analysis."""
     count = count_of(F.col("deaths"))
     rules = {
-        "no_country": F.col("country").rlike(r"\S"),
+        # All white space sorts before "!", so nearly every code is spared the pattern.
+        "no_country": (F.col("country") >= "!") | F.col("country").rlike(r"\S"),
         "bad_sex": F.col("sex").isin(*SEXES),
         "bad_week": is_iso_week(F.col("week_label")),
         "no_value": F.col("deaths").isNotNull(),
-        "unreadable": count.isNotNull(),
-        "negative": count >= 0,
     }
-    return F.coalesce(*(F.when(~holds.eqNullSafe(True), reason) for reason, holds in rules.items()))
+    # Tested in this order, a good count is read only once.
+    bad_count = F.when(count >= 0, None).when(count.isNull(), "unreadable").otherwise("negative")
+    return F.coalesce(*(F.when(~holds.eqNullSafe(True), reason) for reason, holds in rules.items()), bad_count)
 
 
 def quality_profile(feed: DataFrame) -> DataFrame:

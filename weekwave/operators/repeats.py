@@ -1,17 +1,21 @@
-"""Removing repeated rows within a shuffle that also serves the steps after it."""
+"""Removing repeated rows with as little shuffling as possible."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekwave.functions.id_bits import id_word
+from weekwave.functions.id_bits import id_bit, id_word
 from weekwave.operators.ordering import matching
 from weekwave.operators.partitioning import gather_by, tasks_for
+from weekwave.workspace import written
 
 # The sample is sized so that a key on the limit is drawn this often on average.
 _DRAWS_PER_HOT_KEY = 50
 
+# The most id words with a repeat that are broadcast, at two longs each.
+MAX_BROADCAST_WORDS = 4_000_000
+
 
 def thin_hot_keys(
     rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], n_rows: int
@@ -41,3 +45,27 @@ def distinct_publications(rows: DataFrame, n_rows: int) -> DataFrame:
     copies = Window.partitionBy("cell_id", *(name for name in rows.columns if name != "cell_id")).orderBy("cell_id")
     numbered = gather_by(rows, "word", n_rows).withColumn("copy_no", F.row_number().over(copies))
     return numbered.where(F.col("copy_no") == 1).drop("copy_no")
+
+
+def _repeated_ids(feed: DataFrame) -> DataFrame:
+    """``(word, repeated)`` rows whose bits include every id that occurs more than once."""
+    present = F.bit_or(id_bit())
+    even = present.bitwiseXOR(F.bit_xor(id_bit()))
+    n_repeats = F.count("*") - F.bit_count(present)
+    # Unless the ids with an even count explain all repeats of a word, any of its ids may be the repeated one.
+    repeated = F.when(n_repeats == F.bit_count(even), even).otherwise(present)
+    return feed.groupBy(id_word()).agg(repeated.alias("repeated")).where(F.col("repeated") != 0)
+
+
+def without_repeats(feed: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+    """``distinct`` for feed rows, which finds the repeats by their ids alone and shuffles only those rows.
+
+    A feed with too many repeats to broadcast is shuffled whole, with the same result.
+    """
+    words = written(_repeated_ids(feed), "repeated-ids")
+    if words.count() > max_broadcast_words:
+        return written(distinct_publications(feed, feed.count()).select(feed.columns), "distinct-feed")
+    marked = feed.withColumn("word", id_word()).join(F.broadcast(words), "word", "left")
+    is_single = F.zeroifnull("repeated").bitwiseAND(id_bit()).eqNullSafe(0)
+    once_each = written(marked.where(~is_single).select(feed.columns).distinct(), "repeated-rows")
+    return marked.where(is_single).select(feed.columns).union(once_each)

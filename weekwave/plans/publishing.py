@@ -15,6 +15,7 @@ from weekwave.operators.profiles import monthly_means, season_summary
 from weekwave.operators.quality import refusal_reason
 from weekwave.operators.release_checks import refused_lines, validate_releases
 from weekwave.operators.releases import release_cells
+from weekwave.operators.repeats import without_repeats
 from weekwave.operators.reshape import COUNTRY_HEADER, parse_cells
 from weekwave.operators.revisions import revision_history
 from weekwave.operators.totals import CELL_KEY
@@ -36,13 +37,10 @@ def split_feed(feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
 
     Returns the two stored tables.
     """
-    judged = feed.withColumn("reason", refusal_reason())
+    judged = without_repeats(feed).withColumn("reason", refusal_reason())
     accepted = judged.where(F.col("reason").isNull()).drop("reason").withColumn("deaths", count_of(F.col("deaths")))
     refused = judged.where(F.col("reason").isNotNull())
-    return (
-        _replace(accepted.distinct(), output_dir, "accepted"),
-        _replace(refused.distinct(), output_dir, "quarantine"),
-    )
+    return _replace(accepted, output_dir, "accepted"), _replace(refused, output_dir, "quarantine")
 
 
 def store_revision_history(feed: DataFrame, output_dir: str) -> DataFrame:

@@ -38,6 +38,13 @@ def test_sorting_spreads_a_hot_value(spark):
     assert ordered.task.value_counts().max() < 20_000
 
 
+def test_a_large_sort_takes_more_tasks_than_there_are_shuffle_partitions(spark, small_tasks):
+    values = spark.range(40_000).selectExpr("id * 7919 % 40000 AS v")
+    ordered = sorted_evenly(values, ["v"]).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert list(ordered.v) == list(range(40_000))
+    assert ordered.task.value_counts().max() < 1500
+
+
 def test_points_are_delivered_by_country_then_date(spark, messy_dir):
     keys = [(row.country, row.date) for row in series_points(spark, messy_dir).collect()]
     assert keys == sorted(keys)

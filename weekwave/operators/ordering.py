@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekwave.operators.partitioning import gather_in_ranges
 from weekwave.workspace import checkpointed
 
 # Of several publications of a cell, the one that sorts last by these columns is the latest.
@@ -36,9 +37,15 @@ def matching(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFram
     return df.join(wanted, agree, how)
 
 
-def sorted_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``orderBy`` for data in which many rows tie: the input task breaks ties, so a range can end among them."""
-    return df.withColumn("source_task", F.spark_partition_id()).orderBy(*order, "source_task").drop("source_task")
+def sorted_evenly(df: DataFrame, order: Sequence[Column | str], max_rows: int | None = None) -> DataFrame:
+    """``orderBy`` in tasks of bounded size. The input task breaks ties, so a range can end among rows that tie.
+
+    ``max_rows`` is a bound on the rows of ``df``, which spares counting them.
+    """
+    untied = [*order, "source_task"]
+    n_rows = df.count() if max_rows is None else max_rows
+    ranges = gather_in_ranges(df.withColumn("source_task", F.spark_partition_id()), untied, n_rows)
+    return ranges.sortWithinPartitions(*order).drop("source_task")
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:

@@ -14,8 +14,9 @@ _LATEST_POINTS = latest_sql(points_sql(PARSED_FEED), "series, date")
 
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plottable observation of the feed, ordered by country and date."""
-    points = plottable(parse_cells(load_feed(spark, data_dir))).select("country", "date", "deaths")
-    return sorted_evenly(points, ["country", "date"])
+    feed = load_feed(spark, data_dir)
+    points = plottable(parse_cells(feed)).select("country", "date", "deaths")
+    return sorted_evenly(points, ["country", "date"], max_rows=feed.count())
 
 
 SERIES_POINTS_SQL = f"SELECT country, date, deaths FROM {points_sql(PARSED_FEED)}"

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import cell, feed, rows, table
+from tests.support import arrow_table, cell, feed, rows, table
 from weekwave.operators.repeats import distinct_publications, thin_hot_keys, without_repeats
 from weekwave.operators.series import wide_chart_points
 from weekwave.plans.incremental import CurrentCells, CurrentMonthlyMeans
 from weekwave.plans.publishing import split_feed
 from weekwave.plans.seasonality_run import run_seasonality
 from weekwave.sources import stored_table
+from weekwave.sources.tables import load_feed
 from weekwave.streaming.ingest import CellIngest
 
 WEEKS = [f"2021-W{week:02d}" for week in range(1, 51)]
@@ -23,8 +24,8 @@ def rows_per_task(df):
     return [n_rows for _, n_rows in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
-def whole_shuffles(spark, action):
-    """How many shuffles of ``action`` move most of a ``panel``, or more."""
+def stages_of(spark, action):
+    """Spark's counters for each stage that ``action`` runs."""
     context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -36,7 +37,22 @@ def whole_shuffles(spark, action):
     # Spark forgets skipped stages first.
     known = [stage for stage in stages if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks]
     store = context._jsc.sc().statusStore()
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() > 4500 for stage in known)
+    return [store.lastStageAttempt(stage) for stage in known]
+
+
+def whole_shuffles(spark, action):
+    """How many shuffles of ``action`` move most of a ``panel``, or more."""
+    return sum(stage.shuffleWriteRecords() > 4500 for stage in stages_of(spark, action))
+
+
+def whole_scans(spark, action):
+    """How many stages of ``action`` read most of a ``panel``, or more, from files."""
+    return sum(stage.inputRecords() > 4500 for stage in stages_of(spark, action))
+
+
+def feed_in_file(spark, folder, cells):
+    pq.write_table(arrow_table("weekly_cells", cells), folder / "weekly_cells.parquet")
+    return load_feed(spark, str(folder))
 
 
 def panel(first_id, deaths):
@@ -96,6 +112,30 @@ def test_monthly_means_shuffle_the_batch_and_the_stored_cells_once_each(
     assert spark.read.parquet(str(max(tmp_path.glob("monthly/commit=*")))).where("country = 'UNTOUCHED'").isEmpty()
 
 
+def test_monthly_means_find_the_touched_months_in_one_scan(spark, small_tasks, tmp_path):
+    means, current = CurrentMonthlyMeans(spark, str(tmp_path / "means")), CurrentCells(spark, str(tmp_path / "cells"))
+    keys = [(f"C{i}", week) for i in range(500) for week in WEEKS[:10]]
+    means.apply(feed(spark, [cell(i, "5", *key) for i, key in enumerate(keys)]))
+    batch = feed_in_file(spark, tmp_path, [cell(5000 + i, "7", *key) for i, key in enumerate(keys)])
+    n_cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    # Beyond storing the cells, one scan finds the touched months and one recomputes them.
+    assert whole_scans(spark, lambda: means.apply(batch)) == whole_scans(spark, lambda: current.apply(batch)) + 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= n_cached
+    assert rows(means.read().groupBy("avg_deaths").sum("n_counts")) == [(7.0, 5000)]
+
+
+def test_monthly_means_of_many_countries_keep_null_keys_through_repeats_and_empty_batches(spark, tmp_path):
+    means = CurrentMonthlyMeans(spark, str(tmp_path))
+    means.apply(feed(spark, []))
+    means.apply(feed(spark, [cell(-1, "1", None), cell(-2, "2", "", None), cell(-3, "3", "C1 untouched")]))
+    odd = [cell(300, "9", None, sex=None), cell(301, "", "", None)]
+    means.apply(feed(spark, [*(cell(i, "7", f"C{i}") for i in range(300)), *odd] * 2))
+    means.apply(feed(spark, []))
+    assert means.read().where("n_counts = 1 AND avg_deaths = 7").count() == 300
+    others = [(None, 1, 2, 5.0), ("", None, 0, None), ("C1 untouched", 1, 1, 3.0)]
+    assert rows(means.read().where("NOT avg_deaths <=> 7")) == others
+
+
 def test_current_cells_shuffle_a_batch_once_and_are_merged_in_key_ranges(spark, small_tasks, like_a_cluster, tmp_path):
     current = CurrentCells(spark, str(tmp_path))
     assert whole_shuffles(spark, lambda: current.apply(feed(spark, panel(5000, "7")))) == 1

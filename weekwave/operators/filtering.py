@@ -31,13 +31,15 @@ def _is_any_of(column: Column, values: Sequence[object]) -> Column:
     return _is_any_of(column, values[:middle]) | _is_any_of(column, values[middle:])
 
 
-def may_be_among(keys: DataFrame) -> Column:
+def may_be_among(keys: DataFrame, span: Sequence[object] | None = None) -> Column:
     """A condition that every value of a one-column table meets, and by which a scan can skip files and pages.
 
     It names up to a few hundred values one by one, and more by their range. An exact join has to follow.
+    ``span`` is the lowest and the highest value, which spares a pass to find them.
     """
     column = F.col(keys.columns[0])
     values = [value for (value,) in keys.distinct().take(_MAX_NAMED_KEYS + 1)]
     if len(values) <= _MAX_NAMED_KEYS:
         return _is_any_of(column, values)
-    return column.between(*keys.agg(F.min(column), F.max(column)).first()) | column.isNull()
+    lowest, highest = span or keys.agg(F.min(column), F.max(column)).first()
+    return column.between(lowest, highest) | column.isNull()

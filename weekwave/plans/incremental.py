@@ -15,6 +15,7 @@ from weekwave.operators.ordering import PUBLICATION_ORDER, latest
 from weekwave.operators.releases import PLACE_IN_FILE, RELEASE_ORDER, lines_near, release_cells
 from weekwave.operators.totals import CELL_KEY, COUNTRY_WEEK
 from weekwave.sources.stored_table import BUCKETS, StoredTable, bucket_of, keep_latest
+from weekwave.workspace import persisted
 
 _CELL_SCHEMA = "country string, sex string, week_label string, deaths string"
 _PUBLISHED_CELL_SCHEMA = f"{_CELL_SCHEMA}, cell_id bigint, published_at timestamp_ntz"
@@ -66,11 +67,10 @@ class CurrentMonthlyMeans:
         month = F.month(week_date(F.col("week_label")))
         written = self._cells.upsert(batch.withColumn("month", month))
         count = count_of(F.col("deaths"))
-        self._means.commit(
-            self._cells.read(within=written.select(*self._KEY))
-            .groupBy(*self._KEY)
-            .agg(F.count("deaths").alias("n_cells"), F.count(count).alias("n_counts"), F.avg(count).alias("avg_deaths"))
-        )
+        figures = F.count("deaths").alias("n_cells"), F.count(count).alias("n_counts"), F.avg(count).alias("avg_deaths")
+        # At most 13 rows per country, however large the batch is.
+        with persisted(written.select(*self._KEY).distinct()) as touched:
+            self._means.commit(self._cells.read(within=touched).groupBy(*self._KEY).agg(*figures))
 
     def read(self) -> DataFrame:
         return self._means.read().where(F.col("n_cells") > 0).drop("n_cells")

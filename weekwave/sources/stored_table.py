@@ -90,11 +90,11 @@ def _newest_of_like_size(folders: list[Folder]) -> list[Folder]:
     return folders[first:]
 
 
-def _gather_matching(rows: DataFrame, keys: DataFrame, n_rows: int) -> DataFrame:
+def _gather_matching(rows: DataFrame, keys: DataFrame, n_rows: int, n_keys: int) -> DataFrame:
     """``matching`` in one shuffle, after which the rows of a key lie together by their ``wanted`` column."""
     key = F.struct(*keys.columns).alias("wanted")
     rows, wanted = rows.select(key, *rows.drop(*keys.columns).columns), keys.select(key)
-    if wanted.count() <= _MAX_BROADCAST_KEYS:
+    if n_keys <= _MAX_BROADCAST_KEYS:
         found = gather_by(rows.join(F.broadcast(wanted), "wanted", "left_semi"), "wanted", n_rows)
     else:
         found = gather_by(rows, "wanted", n_rows).join(wanted.hint("shuffle_hash"), "wanted")
@@ -123,14 +123,16 @@ class StoredTable:
         """The table as of this call; later commits do not change the returned DataFrame.
 
         ``within`` holds values of key columns, among them the table's first and those that ``part`` uses. Only
-        their partitions are opened, and only the rows that match are merged and returned.
+        their partitions are opened, and only the rows that match are merged and returned. ``within`` is read
+        several times, so reduce a large one to its distinct rows and persist those.
         """
         partitions, keys = self._current().partitions(), None
         if within is not None and partitions:
-            keys = within.distinct()
-            touched = {part for (part,) in within.select(self._part).distinct().collect()}
+            keys, first = within.distinct(), self._columns[0]
+            parts, n_keys, *span = keys.agg(F.collect_set(self._part), F.count("*"), F.min(first), F.max(first)).first()
+            touched = set(parts)
             partitions = [folders for folders in partitions if folders[0].part in touched]
-            is_near = may_be_among(within.select(self._columns[0]))
+            is_near = may_be_among(within.select(first), span)
 
         def rows_of(chosen: list[list[Folder]]) -> DataFrame:
             live = [folder for folders in chosen for folder in folders]
@@ -139,7 +141,7 @@ class StoredTable:
             if keys is None:
                 return gather_in_ranges(rows, self.key, n_rows) if is_large_merge and self.key else rows
             near = rows.where(is_near)
-            return _gather_matching(near, keys, n_rows) if is_large_merge else matching(near, keys)
+            return _gather_matching(near, keys, n_rows, n_keys) if is_large_merge else matching(near, keys)
 
         settled = rows_of([folders for folders in partitions if len(folders) == 1]).select(self._columns)
         layered = [folders for folders in partitions if len(folders) > 1]

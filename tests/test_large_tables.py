@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, cell, feed, rows, table
+from weekwave.operators import repeats
 from weekwave.operators.repeats import distinct_publications, thin_hot_keys, without_repeats
 from weekwave.operators.series import wide_chart_points
 from weekwave.plans.incremental import CurrentCells, CurrentMonthlyMeans
@@ -146,6 +147,37 @@ def test_current_cells_shuffle_a_batch_once_and_are_merged_in_key_ranges(spark,
     assert countries == sorted(countries)
 
 
+def test_current_cells_scan_a_batch_for_its_counts_ranges_and_rows_only(spark, small_tasks, monkeypatch, tmp_path):
+    # Small tasks need a denser sample.
+    monkeypatch.setattr(repeats, "_FIRST_FRACTION", 1.0, raising=False)
+    current, batch = CurrentCells(spark, str(tmp_path / "cells")), feed_in_file(spark, tmp_path, panel(0, "5"))
+    assert whole_scans(spark, lambda: current.apply(batch)) == 3
+    assert rows(current.read().select("cell_id")) == [(i,) for i in range(5000)]
+
+
+def test_current_cells_ignore_rows_without_a_key_repeats_and_empty_batches(spark, tmp_path):
+    current = CurrentCells(spark, str(tmp_path))
+    for cells in [], [cell(1, "1", None), cell(2, "2", week=None)], [cell(3, "", "", "", None)] * 2, []:
+        current.apply(feed(spark, cells))
+    assert rows(current.read().drop("published_at")) == [("", None, "", "", 3)]
+
+
+def test_keys_are_sampled_but_rows_are_counted_exactly(spark):
+    skewed = spark.range(1_000_003, numPartitions=4).selectExpr("if(id % 5 = 0, NULL, id) AS key", "'T' AS sex")
+    n_rows, fraction, frequent = repeats.count_keys(skewed, ["key", "sex"])
+    assert n_rows == 1_000_003
+    assert frequent.select(["key", "sex"]).to_pylist() == [{"key": None, "sex": "T"}]
+    assert frequent["draws"].to_pylist() == [pytest.approx(200_000 * fraction, rel=0.3)]
+    assert [repeats.count_keys(skewed.limit(n), ["key"]).n_rows for n in (0, 3)] == [0, 3]
+
+
+@pytest.mark.parametrize("fraction", [0.001, 1.0])
+def test_a_hot_null_key_is_thinned_whatever_sample_is_at_hand(spark, small_tasks, fraction):
+    skewed = spark.range(10_000).selectExpr("if(id % 5 = 0, NULL, id DIV 5) AS key")
+    counts = repeats.count_keys(skewed, ["key"], fraction)
+    assert thin_hot_keys(skewed, ["key"], lambda hot: hot.distinct(), counts.n_rows, counts).count() == 8001
+
+
 def test_splitting_the_feed_shuffles_only_its_repeats(spark, tmp_path):
     cells = [*panel(0, "5"), cell(5000, "-1")]
     assert whole_shuffles(spark, lambda: split_feed(feed(spark, cells + cells[::100]), str(tmp_path))) == 0

@@ -1,7 +1,10 @@
 """Removing repeated rows with as little shuffling as possible."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,26 +13,60 @@ from weekwave.operators.ordering import matching
 from weekwave.operators.partitioning import gather_by, tasks_for
 from weekwave.workspace import written
 
-# The sample is sized so that a key on the limit is drawn this often on average.
+# The sample is sized so that a key on the limit is drawn at least this often on average.
 _DRAWS_PER_HOT_KEY = 50
+# The share that is drawn from a table of unknown size. It is enough for tasks of 100,000 rows or more.
+_FIRST_FRACTION = 0.001
 
 # The most id words with a repeat that are broadcast, at two longs each.
 MAX_BROADCAST_WORDS = 4_000_000
 
 
+class KeyCounts(NamedTuple):
+    """The exact number of rows of a table, and the keys with many ``draws`` in a sample of ``fraction`` of them."""
+
+    n_rows: int
+    fraction: float
+    frequent: pa.Table
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str], fraction: float | None = None) -> KeyCounts:
+    """Count all rows and sample their keys in one pass: only drawn rows keep their key, and a rollup adds the total."""
+    fraction = fraction or _FIRST_FRACTION
+    is_frequent = F.col("key").isNotNull() & (F.col("draws") >= _DRAWS_PER_HOT_KEY)
+    counts = (
+        rows.select(F.when(F.rand(seed=0) < fraction, F.struct(*keys)).alias("key"))
+        .rollup("key")
+        .agg(F.count("*").alias("draws"), (F.grouping("key") == 1).alias("is_total"))
+        .where(F.col("is_total") | is_frequent)
+        .select("key.*", "draws", "is_total")
+        .toArrow()
+    )
+    is_total = pc.field("is_total")
+    n_rows = sum(counts.filter(is_total)["draws"].to_pylist())
+    return KeyCounts(n_rows, fraction, counts.filter(~is_total))
+
+
 def thin_hot_keys(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], n_rows: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    n_rows: int,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Apply ``reduce``, an aggregate that may be repeated, to the keys that would fill half of a task or more.
 
     Such keys are found on a sample, about two per task at most. A wrong guess changes a key's route, not its result.
+    ``counts`` is the result of ``count_keys``, which spares a pass unless its sample is too thin for so many tasks.
     """
     n_tasks = tasks_for(rows.sparkSession, n_rows)
     if not n_tasks:
         return rows
-    fraction = min(1.0, 2 * n_tasks * _DRAWS_PER_HOT_KEY / n_rows)
-    drawn = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    found = drawn.where(F.col("count") >= _DRAWS_PER_HOT_KEY).select(*keys).toArrow()
+    half_a_task = n_rows / n_tasks / 2
+    fraction = min(1.0, _DRAWS_PER_HOT_KEY / half_a_task)
+    if counts is None or counts.fraction < fraction:
+        counts = count_keys(rows, keys, fraction)
+    found = counts.frequent.filter(pc.field("draws") >= half_a_task * counts.fraction).select(keys)
     if not found.num_rows:
         return rows
     hot = F.broadcast(rows.sparkSession.createDataFrame(found))

@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 from weekwave.operators.filtering import may_be_among
 from weekwave.operators.ordering import latest, matching
 from weekwave.operators.partitioning import gather_by, gather_in_ranges, tasks_for
-from weekwave.operators.repeats import thin_hot_keys
-from weekwave.sources.file_system import create_marker, exists, read_marker
+from weekwave.operators.repeats import count_keys, thin_hot_keys
+from weekwave.sources.file_system import create_marker, exists, read_marker, rows_per_folder
 from weekwave.sources.tables import COMPACT_PARQUET
 
 # Reduces the rows of consecutive commits to what they amount to. Its input has a ``commit`` column that sorts by age.
@@ -160,9 +160,9 @@ class StoredTable:
 
         One shuffle serves the merge and the files. ``rows`` is read several times, so it should be cheap to compute.
         """
-        n_rows = rows.count()
-        rows = thin_hot_keys(rows.select(self._columns), self.key, self._merged, n_rows)
-        ranges = gather_in_ranges(self._placed(rows, rebalance=False), ["part", *self.key], n_rows)
+        counts = count_keys(rows, self.key)
+        rows = thin_hot_keys(rows.select(self._columns), self.key, self._merged, counts.n_rows, counts)
+        ranges = gather_in_ranges(self._placed(rows, rebalance=False), ["part", *self.key], counts.n_rows)
         return self._commit(self.merge(ranges), None)
 
     def _commit(self, placed: DataFrame, batch_id: int | None) -> DataFrame:
@@ -205,8 +205,8 @@ class StoredTable:
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.path, "append", levels)
         if not exists(self.spark, self._pattern(commit)):
             return []
-        sizes = self._load([self._pattern(commit)]).groupBy("part").count().collect()
-        return [Folder(part, commit, n_rows) for part, n_rows in sizes]
+        sizes = rows_per_folder(self.spark, f"{self._pattern(commit)}/part=*")
+        return [Folder(int(name.removeprefix("part=")), commit, n_rows) for name, n_rows in sizes.items()]
 
     def _pattern(self, commit: str) -> str:
         return f"{self.path}{'/*' * len(self.folder_per)}/commit={commit}"

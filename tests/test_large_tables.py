@@ -93,6 +93,25 @@ def test_ingest_shuffles_a_batch_once(spark, small_tasks, like_a_cluster, tmp_pa
     assert rows(job.read().select("cell_id", "deaths")) == [(i, 5) for i in range(5000)]
 
 
+def test_ingest_scans_a_batch_once_and_does_not_read_back_what_it_stores(spark, small_tasks, tmp_path):
+    job = CellIngest(spark, str(tmp_path / "job"))
+    job.apply(job.changes(feed(spark, panel(0, "5")[:100])), 0)
+    batch = job.changes(feed_in_file(spark, tmp_path, panel(0, "5")))
+    n_cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert whole_scans(spark, lambda: job.apply(batch, 1)) == 1
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= n_cached
+    assert rows(job.read().select("cell_id")) == [(i,) for i in range(5000)]
+
+
+def test_ingest_remembers_only_the_ids_that_it_stores(spark, tmp_path):
+    job = CellIngest(spark, str(tmp_path))
+    first = [cell(None, "1", day=0), cell(1, None), cell(2, "", None, None, None), cell(-1, "3"), cell(-1, "3")]
+    for batch_id, cells in enumerate([[], first, [cell(64, None)], [*first, cell(1, "4"), cell(64, "5")], []]):
+        job.apply(job.changes(feed(spark, cells)), batch_id)
+    stored = job.read().select("cell_id", "country", "deaths")
+    assert rows(stored) == [(-1, "AA", 3), (1, "AA", 4), (2, None, None), (64, "AA", 5)]
+
+
 def test_the_copies_of_one_publication_do_not_meet_in_one_task(spark, small_tasks):
     cells = panel(0, "5")
     repeated = feed(spark, cells + cells[:1] * 5000)

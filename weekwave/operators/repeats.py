Collect the ids of each stream_cell_ingest batch once

Symptom: stream_cell_ingest read 31.9 million rows for a feed of 10.7 million.
Evidence: Each batch was reduced to its id words up to four times to look up earlier ids, was counted apart from its sample, and had every stored row read back to record its id.
Fix: Reduce a batch to its id words once, and use them both to look up and to record the ids. Count the batch while sampling it. Rows are still stored before their ids, so a restart stays safe.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1510 -> 1560 s, shuffle 2.60 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 15.15 -> 8.67 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7402 -> 6800 s, shuffle 15.51 -> 15.50 GB, spill 0.00 -> 0.00 GB, read 75.86 -> 46.37 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1574 -> 1595 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 15.10 -> 8.63 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -73,12 +73,13 @@ def thin_hot_keys(
     return matching(rows, hot, "left_anti").unionByName(reduce(matching(rows, hot)))
 
 
-def distinct_publications(rows: DataFrame, n_rows: int) -> DataFrame:
+def distinct_publications(rows: DataFrame, n_rows: int, counts: KeyCounts | None = None) -> DataFrame:
     """``distinct`` for at most ``n_rows`` feed rows. They get their id ``word`` and are partitioned by it, in id order.
 
     Neighbouring ids stay together, which compresses far better than rows scattered by the hash of all their columns.
+    ``counts`` is the result of ``count_keys`` by ``cell_id``, if the caller has it.
     """
-    rows = thin_hot_keys(rows, ["cell_id"], lambda hot: hot.distinct(), n_rows).withColumn("word", id_word())
+    rows = thin_hot_keys(rows, ["cell_id"], lambda hot: hot.distinct(), n_rows, counts).withColumn("word", id_word())
     copies = Window.partitionBy("cell_id", *(name for name in rows.columns if name != "cell_id")).orderBy("cell_id")
     numbered = gather_by(rows, "word", n_rows).withColumn("copy_no", F.row_number().over(copies))
     return numbered.where(F.col("copy_no") == 1).drop("copy_no")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from weekwave.functions.cells import count_of
 from weekwave.functions.id_bits import id_bit, id_word
 from weekwave.functions.weeks import week_date
-from weekwave.operators.repeats import distinct_publications
+from weekwave.operators.filtering import having
+from weekwave.operators.repeats import count_keys, distinct_publications
 from weekwave.operators.reshape import parse_cells
 from weekwave.sources.stored_table import StoredTable, keep_latest
 from weekwave.streaming.job import StreamJob
+from weekwave.workspace import persisted
 
 # A figure is late when it is published more than this many days after its week.
 LATE_AFTER_DAYS = 60
@@ -48,16 +50,16 @@ class CellIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Rows are stored before their ids. A batch that comes again finds its rows and only redoes the ids.
         is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(id_bit()) == 0
-        batch.persist()
-        try:
-            seen = self._seen.read(within=batch.select("word"))
+        ids = having(parse_cells(batch), "cell_id").select("word", id_bit().alias("bits"))
+        with persisted(batch), persisted(_merge_words(ids)) as words:
+            seen = self._seen.read(within=words.select("word"))
+            counts = count_keys(batch, ["cell_id"])
             # One shuffle by word serves the removal of repeats, the join and the files.
-            unique = distinct_publications(batch, batch.count())
+            unique = distinct_publications(batch, counts.n_rows, counts)
             new_rows = unique.join(seen.hint("shuffle_hash"), "word", "left").where(is_new)
-            stored = self._cells.commit(parse_cells(new_rows), batch_id, rebalance=False)
-        finally:
-            batch.unpersist()
-        self._seen.commit(_merge_words(stored.select(id_word(), id_bit().alias("bits"))))
+            self._cells.commit(parse_cells(new_rows), batch_id, rebalance=False)
+            # Each of these ids is stored by now, and setting a bit again changes nothing.
+            self._seen.commit(words)
 
     def read(self) -> DataFrame:
         return self._cells.read()
